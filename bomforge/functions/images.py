@@ -10,13 +10,18 @@ files must have a frame header and end with the end-of-image marker.
 from __future__ import annotations
 
 import struct
+import sys
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 # Adam7 passes: (x start, y start, x step, y step).

@@ -132,7 +132,11 @@ class BomBuild:
     @cached_property
     def page_outcomes(self) -> DataFrame:
         """Outcome of every listed page, before lines are counted."""
-        pages = self.page_dirs.select("page_id", "batch", "ocr_done")
+        if self.page_dirs is None:
+            pages = self.detections.select("page_id", "batch").distinct().withColumn(
+                "ocr_done", F.lit(True))
+        else:
+            pages = self.page_dirs.select("page_id", "batch", "ocr_done")
         p = pages.join(self.page_facts, "page_id", "left")
         status = (F.when(~F.col("ocr_done"), F.lit(config.OCR_MISSING))
                   .when(~(F.coalesce("has_type1", F.lit(False)) & F.coalesce("has_title", F.lit(False))),
@@ -250,3 +254,57 @@ class BomBuild:
             "page_id", "status",
             F.coalesce("type2_status", F.lit(config.ABSENT)).alias("type2_status"),
             F.when(F.col("status") == config.OK, n).otherwise(F.lit(0)).cast("long").alias("n_lines"))
+
+    # -- every table, not only the first per page and class ------------------
+    @cached_property
+    def all_type1_rows(self) -> DataFrame:
+        """Loaded rows of every accepted Type 1 table, with the row rules."""
+        ok1 = self.tables.where((F.col("label_id") == config.TYPE1_CLASS)
+                                & (F.col("fact_status") == config.OK))
+        return type1.with_row_rules(self._rows(ok1, ()))
+
+    @cached_property
+    def all_type1_lines(self) -> DataFrame:
+        return type1.lines_from_rows(self.all_type1_rows.where("kept"), self.glossary, self.tokens)
+
+    @cached_property
+    def all_type2_body(self) -> DataFrame:
+        todo = self.tables.where((F.col("label_id") == config.TYPE2_CLASS)
+                                 & F.col("fact_status").isNull())
+        return type2.scan_body(self._rows(todo, ("type2_start",)), self.max_gap)
+
+    @cached_property
+    def all_type2_status(self) -> DataFrame:
+        t2 = self.tables.where(F.col("label_id") == config.TYPE2_CLASS)
+        flags = type2.body_flags(self.all_type2_body, self.max_gap)
+        t = t2.join(flags, TK, "left")
+        status = type2.status_from_flags(F.col("fact_status"))
+        return t.select("page_id", "det_idx", "label_name", "n_loaded_rows",
+                        status.alias("status"),
+                        F.when(status == config.OK, F.col("n_items")).alias("n_items"))
+
+    @cached_property
+    def all_type2_lines(self) -> DataFrame:
+        ok = (self.all_type2_status.where(F.col("status") == config.OK)
+              .select(*TK, "n_loaded_rows"))
+        by_chunk = ok.withColumn("_chunk", F.explode(F.sequence(
+            F.lit(0), ch.chunk_of(F.greatest(F.col("n_loaded_rows") - 1, F.lit(0)))))).drop(
+            "n_loaded_rows")
+        body = self.all_type2_body.join(by_chunk, [*TK, "_chunk"], "inner")
+        return type2.lines_from_items(type2.numbered_items(body), self.glossary)
+
+    @cached_property
+    def table_status(self) -> DataFrame:
+        """Outcome and line count of every Type 1, Type 2 and title table."""
+        t = self.tables
+        n1 = self.all_type1_lines.groupBy(*TK).agg(F.count(F.lit(1)).alias("_n1"))
+        t2 = self.all_type2_status.select(*TK, F.col("status").alias("_s2"), "n_items")
+        j = t.join(n1, TK, "left").join(t2, TK, "left")
+        label = F.col("label_id")
+        status = F.when(label == config.TYPE2_CLASS, F.col("_s2")).otherwise(F.col("fact_status"))
+        lines = (F.when(label == config.TYPE1_CLASS, F.coalesce("_n1", F.lit(0)))
+                 .when(label == config.TYPE2_CLASS, F.coalesce(F.col("n_items").cast("long"), F.lit(0)))
+                 .otherwise(F.lit(0)))
+        return j.select("page_id", "det_idx", "label_name", status.alias("status"),
+                        F.when(status == config.OK, lines).otherwise(F.lit(0)).cast("long")
+                        .alias("n_lines"))
