@@ -49,12 +49,17 @@ LINE_COLUMNS = (
 )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the session's checkpoint folder and continue from the stored copy."""
-    from bomforge.session import checkpoint_root
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a table in the session's checkpoint folder and read it back.
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    This cuts the lineage (a lost executor never recomputes the stages
+    before it) and computes ``df`` once for all its later uses.
+    """
+    from bomforge.session import work_folder
+
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class BomBuild:
@@ -79,7 +84,7 @@ class BomBuild:
     @cached_property
     def cells(self) -> DataFrame:
         cells = assemble_cell_text(self.ocr_reads)
-        return materialize(cells) if self.materialize_cells else cells
+        return materialize(cells, "cells") if self.materialize_cells else cells
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -101,8 +106,10 @@ class BomBuild:
                   .otherwise(tb.title_status(t)))
         # Detections per page are few (bounded by the detector's output).
         first = Window.partitionBy("page_id", "label_id").orderBy("det_idx")
-        return t.select("*", status.alias("fact_status"),
-                        (F.row_number().over(first) == 1).alias("is_first"))
+        out = t.select("*", status.alias("fact_status"),
+                       (F.row_number().over(first) == 1).alias("is_first"))
+        # One row per table, used by every later stage: stored once.
+        return materialize(out) if self.materialize_cells else out
 
     # -- title and page outcome ---------------------------------------------
     @cached_property
@@ -145,57 +152,89 @@ class BomBuild:
                   .when(F.col("title_status") == config.UNREADABLE, F.lit(config.TITLE_UNREADABLE))
                   .when(F.col("title_status") == config.TOO_SMALL, F.lit(config.STAMP_FAILED))
                   .otherwise(F.lit(config.OK)))
-        return p.select("*", status.alias("status"))
-
-    # -- rows of the tables that give lines ---------------------------------
-    def _rows(self, tables: DataFrame, carry: tuple[str, ...]) -> DataFrame:
-        rows = grid_rows(self.cells, tables, "n_loaded_rows", carry)
-        return rows.withColumn("cells", null_token_cells("cells", self.tokens))
+        out = p.select("*", status.alias("status"))
+        return materialize(out) if self.materialize_cells else out
 
+    # -- rows of every parts list -------------------------------------------
     @cached_property
     def _page_carry(self) -> DataFrame:
-        """Per page: outcome and title fields, for pages whose tables give lines."""
+        """Per page: outcome and title fields, carried onto the rows of its tables."""
         return self.page_outcomes.select(
             "page_id", F.col("status").alias("page_status"), "support_code", "title_ref")
 
     @cached_property
-    def type1_rows(self) -> DataFrame:
-        """Loaded rows of each merged page's first Type 1 table, with the row rules."""
-        first1 = self.tables.where((F.col("label_id") == config.TYPE1_CLASS) & F.col("is_first"))
-        chosen = first1.join(self._page_carry.where(F.col("page_status").isin(*MERGED_STATUSES)),
-                             "page_id", "inner")
-        rows = self._rows(chosen, ("page_status", "support_code", "title_ref"))
-        return type1.with_row_rules(rows)
+    def part_tables(self) -> DataFrame:
+        """Parts lists whose rows are needed: Type 1 lists accepted by their facts and
+        Type 2 lists that need a row scan, each with its page's outcome."""
+        label, status = F.col("label_id"), F.col("fact_status")
+        todo = self.tables.where(((label == config.TYPE1_CLASS) & (status == config.OK))
+                                 | ((label == config.TYPE2_CLASS) & status.isNull()))
+        return todo.join(self._page_carry, "page_id", "left")
 
     @cached_property
-    def type1_lines(self) -> DataFrame:
-        lines = type1.lines_from_rows(self.type1_rows.where("kept"), self.glossary, self.tokens)
-        return lines.withColumn("layout", F.lit(1)).withColumn("is_filled", F.lit(False))
+    def part_rows(self) -> DataFrame:
+        """Loaded rows of every table in ``part_tables``, assembled once and stored."""
+        carry = ("label_id", "is_first", "type2_start", "page_status", "support_code", "title_ref")
+        rows = grid_rows(self.cells, self.part_tables, "n_loaded_rows", carry)
+        rows = rows.withColumn("cells", null_token_cells("cells", self.tokens))
+        return materialize(rows, "rows") if self.materialize_cells else rows
 
     @cached_property
-    def type1_counts(self) -> DataFrame:
-        return self.type1_lines.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_type1"))
+    def all_type1_rows(self) -> DataFrame:
+        """Loaded rows of every accepted Type 1 table, with the row rules."""
+        return type1.with_row_rules(self.part_rows.where(F.col("label_id") == config.TYPE1_CLASS))
+
+    @cached_property
+    def all_type1_lines(self) -> DataFrame:
+        return type1.lines_from_rows(self.all_type1_rows.where("kept"), self.glossary, self.tokens)
 
     @cached_property
-    def type2_tables(self) -> DataFrame:
-        first2 = self.tables.where((F.col("label_id") == config.TYPE2_CLASS) & F.col("is_first"))
-        return first2.join(self._page_carry, "page_id", "inner")
+    def all_type2_body(self) -> DataFrame:
+        rows = self.part_rows.where(F.col("label_id") == config.TYPE2_CLASS)
+        body = type2.scan_body(rows, self.max_gap)
+        return materialize(body, "type2-body") if self.materialize_cells else body
+
+    @cached_property
+    def all_type2_status(self) -> DataFrame:
+        t2 = self.tables.where(F.col("label_id") == config.TYPE2_CLASS)
+        flags = type2.body_flags(self.all_type2_body, self.max_gap)
+        t = t2.join(flags, TK, "left")
+        status = type2.status_from_flags(F.col("fact_status"))
+        return t.select("page_id", "det_idx", "label_name", "n_loaded_rows", "is_first",
+                        status.alias("status"),
+                        F.when(status == config.OK, F.col("n_items")).alias("n_items"))
+
+    def _type2_lines(self, body: DataFrame, facts: DataFrame) -> DataFrame:
+        """Lines of the body rows of tables in ``facts`` (one row per accepted table)."""
+        by_chunk = facts.withColumn("_chunk", F.explode(F.sequence(
+            F.lit(0), ch.chunk_of(F.greatest(F.col("n_loaded_rows") - 1, F.lit(0)))))).drop(
+            "n_loaded_rows")
+        body = body.join(by_chunk, [*TK, "_chunk"], "inner")
+        return type2.lines_from_items(type2.numbered_items(body), self.glossary)
+
+    @cached_property
+    def all_type2_lines(self) -> DataFrame:
+        ok = (self.all_type2_status.where(F.col("status") == config.OK)
+              .select(*TK, "n_loaded_rows"))
+        return self._type2_lines(self.all_type2_body, ok)
+
+    # -- the first table per page and class -----------------------------------
+    @cached_property
+    def type1_lines(self) -> DataFrame:
+        """Lines of each merged page's first Type 1 table."""
+        lines = self.all_type1_lines.where(
+            F.col("is_first") & F.col("page_status").isin(*MERGED_STATUSES))
+        return lines.withColumn("layout", F.lit(1)).withColumn("is_filled", F.lit(False))
 
     @cached_property
-    def type2_body(self) -> DataFrame:
-        todo = self.type2_tables.where(F.col("fact_status").isNull())
-        rows = self._rows(todo, ("type2_start", "page_status", "support_code", "title_ref"))
-        return type2.scan_body(rows, self.max_gap)
+    def type1_counts(self) -> DataFrame:
+        return self.type1_lines.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_type1"))
 
     @cached_property
     def type2_status(self) -> DataFrame:
         """Status and item count of every page's first Type 2 table."""
-        flags = type2.body_flags(self.type2_body, self.max_gap)
-        t = self.type2_tables.join(flags, TK, "left")
-        status = type2.status_from_flags(F.col("fact_status"))
-        ok = status == config.OK
-        return t.select("page_id", "det_idx", "n_loaded_rows", status.alias("type2_status"),
-                        F.when(ok, F.col("n_items")).alias("n_items"))
+        return self.all_type2_status.where("is_first").select(
+            "page_id", "det_idx", "n_loaded_rows", F.col("status").alias("type2_status"), "n_items")
 
     @cached_property
     def type2_lines(self) -> DataFrame:
@@ -203,13 +242,9 @@ class BomBuild:
         facts = (self.type2_status.where(F.col("type2_status") == config.OK)
                  .join(self.type1_counts, "page_id", "left")
                  .select(*TK, "n_loaded_rows", F.coalesce("n_type1", F.lit(0)).alias("_n1")))
-        by_chunk = facts.withColumn("_chunk", F.explode(F.sequence(
-            F.lit(0), ch.chunk_of(F.greatest(F.col("n_loaded_rows") - 1, F.lit(0)))))).drop(
-            "n_loaded_rows")
-        body = self.type2_body.where(F.col("page_status").isin(*MERGED_STATUSES)).join(
-            by_chunk, [*TK, "_chunk"], "inner")
-        items = type2.numbered_items(body)
-        lines = type2.lines_from_items(items, self.glossary)
+        body = self.all_type2_body.where(
+            F.col("is_first") & F.col("page_status").isin(*MERGED_STATUSES))
+        lines = self._type2_lines(body, facts)
         return lines.select(
             "*", F.lit(2).alias("layout"),
             (F.col("_n1") + F.col("item_no") - 1).cast("int").alias("line_no"))
@@ -255,44 +290,6 @@ class BomBuild:
             F.coalesce("type2_status", F.lit(config.ABSENT)).alias("type2_status"),
             F.when(F.col("status") == config.OK, n).otherwise(F.lit(0)).cast("long").alias("n_lines"))
 
-    # -- every table, not only the first per page and class ------------------
-    @cached_property
-    def all_type1_rows(self) -> DataFrame:
-        """Loaded rows of every accepted Type 1 table, with the row rules."""
-        ok1 = self.tables.where((F.col("label_id") == config.TYPE1_CLASS)
-                                & (F.col("fact_status") == config.OK))
-        return type1.with_row_rules(self._rows(ok1, ()))
-
-    @cached_property
-    def all_type1_lines(self) -> DataFrame:
-        return type1.lines_from_rows(self.all_type1_rows.where("kept"), self.glossary, self.tokens)
-
-    @cached_property
-    def all_type2_body(self) -> DataFrame:
-        todo = self.tables.where((F.col("label_id") == config.TYPE2_CLASS)
-                                 & F.col("fact_status").isNull())
-        return type2.scan_body(self._rows(todo, ("type2_start",)), self.max_gap)
-
-    @cached_property
-    def all_type2_status(self) -> DataFrame:
-        t2 = self.tables.where(F.col("label_id") == config.TYPE2_CLASS)
-        flags = type2.body_flags(self.all_type2_body, self.max_gap)
-        t = t2.join(flags, TK, "left")
-        status = type2.status_from_flags(F.col("fact_status"))
-        return t.select("page_id", "det_idx", "label_name", "n_loaded_rows",
-                        status.alias("status"),
-                        F.when(status == config.OK, F.col("n_items")).alias("n_items"))
-
-    @cached_property
-    def all_type2_lines(self) -> DataFrame:
-        ok = (self.all_type2_status.where(F.col("status") == config.OK)
-              .select(*TK, "n_loaded_rows"))
-        by_chunk = ok.withColumn("_chunk", F.explode(F.sequence(
-            F.lit(0), ch.chunk_of(F.greatest(F.col("n_loaded_rows") - 1, F.lit(0)))))).drop(
-            "n_loaded_rows")
-        body = self.all_type2_body.join(by_chunk, [*TK, "_chunk"], "inner")
-        return type2.lines_from_items(type2.numbered_items(body), self.glossary)
-
     @cached_property
     def table_status(self) -> DataFrame:
         """Outcome and line count of every Type 1, Type 2 and title table."""
