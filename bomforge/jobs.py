@@ -24,13 +24,15 @@ from bomforge.functions.text import classify_material as classify_material_of
 from bomforge.functions.text import coerce_number, extract_dimension as extract_dimension_of
 from bomforge.functions.text import extract_support_code as support_code_of
 from bomforge.functions.text import null_token_cells
-from bomforge.plans import sinks
+from bomforge.plans import resume, sinks, upsert
 from bomforge.plans.bom import BomBuild, materialize
 from bomforge.session import work_folder
 from bomforge.sources import detections as det
 from bomforge.sources import scans
 from bomforge.sources.archive import Archive
 from bomforge.sources.structure import read_structure_boxes as read_boxes
+from bomforge.streaming import current_cells
+from bomforge.streaming import page_status as stream_status
 
 TK = ["page_id", "det_idx"]
 TYPE1_PREFIX = config.TABLE_CLASSES[config.TYPE1_CLASS] + "-"
@@ -512,3 +514,48 @@ def write_dataset_splits(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "splits")
     sinks.write_dataset_splits(samples, out)
     return sinks.stored_split_counts(spark, out)
+
+
+def build_cell_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every (row band, column band) pair of each table as a truncated pixel box."""
+    boxes = geo.flatten_structure(read_boxes(Archive(spark, root).structure_files))
+    return geo.build_cell_grid(geo.rank_bands(geo.select_bands(boxes))).select(
+        *TK, "row_idx", "col_idx", "x0", "y0", "x1", "y1")
+
+
+def pivot_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Each table's cells turned into dense rows, '' in the holes (not stored)."""
+    return grid.grids_from_cells(_cells(spark, root)).select(*TK, "row_idx", "cells")
+
+
+# -- recovery and incremental maintenance -------------------------------------------
+def resume_pending_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per scanned page, the first stage whose stored output is missing."""
+    a = Archive(spark, root)
+    return resume.pending_pages(a.page_files, a.detect_files, a.structure_files, a.ocr_reads,
+                                a.page_dirs)
+
+
+def upsert_bom_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The stored bill of materials after applying the reads month by month."""
+    a = Archive(spark, root)
+    store = work_folder(spark, "bom-store")
+    return upsert.upsert_by_month(store, a.page_dirs, a.detect_files, a.ocr_reads, a.term_map)
+
+
+def stream_grids_from_ocr_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Grids maintained by a stream over the OCR reads, once every read has arrived."""
+    store = work_folder(spark, "grid-stream")
+    reads = current_cells.read_reads_stream(spark, f"{root.rstrip('/')}/ocr_reads.parquet")
+    current_cells.maintain_grids(reads, store).awaitTermination()
+    return current_cells.current_grids(spark, store)
+
+
+def stream_page_status(spark: SparkSession, root: str) -> DataFrame:
+    """Page outcomes maintained by a stream over the OCR reads, once every read has arrived."""
+    a = Archive(spark, root)
+    store = work_folder(spark, "status-stream")
+    reads = current_cells.read_reads_stream(spark, f"{root.rstrip('/')}/ocr_reads.parquet")
+    stream_status.maintain_page_status(reads, store, a.page_dirs, a.detect_files,
+                                       a.term_map).awaitTermination()
+    return stream_status.current_page_status(spark, store)
