@@ -33,11 +33,14 @@ def coerce_number(c: Column | str) -> Column:
 
     Accepts outer ASCII blanks, a sign, digits with an optional point, a
     point and digits, and an exponent. Rejects '1,5', '2f', '1d', 'NaN',
-    'inf', '1_0', non-ASCII digits, inner blanks and empty text.
+    'inf', '1_0', non-ASCII digits, inner blanks, empty text, and digits
+    too large for a double.
     """
     c = _col(c)
-    digits = F.regexp_extract(c, config.NUMBER_PATTERN, 1)
-    return F.when(c.rlike(config.NUMBER_PATTERN), digits.try_cast("double"))
+    value = F.regexp_extract(c, config.NUMBER_PATTERN, 1).try_cast("double")
+    # Digits beyond the double range ('1e999') give an infinity: not a number.
+    finite = F.abs(value) < F.lit(float("inf"))
+    return F.when(c.rlike(config.NUMBER_PATTERN) & finite, value)
 
 
 def description_segment(c: Column | str) -> Column:
