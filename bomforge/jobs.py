@@ -559,3 +559,34 @@ def stream_page_status(spark: SparkSession, root: str) -> DataFrame:
     stream_status.maintain_page_status(reads, store, a.page_dirs, a.detect_files,
                                        a.term_map).awaitTermination()
     return stream_status.current_page_status(spark, store)
+
+
+# -- images ------------------------------------------------------------------------
+def _stored_regions(a: Archive) -> tuple[DataFrame, DataFrame]:
+    """Decodable flat-mode scans with their bytes, and the stored required regions in page pixels."""
+    scanned = scans.scan_page_images(a.page_files).where("decoded")
+    sizes = scans.page_sizes(scanned, ["batch", "page_id"]).where(F.col("width").isNotNull())
+    single = scanned.join(sizes.select("batch", "page_id"), ["batch", "page_id"], "left_semi")
+    pages = single.join(a.page_files.select("path", "content"), "path", "inner").select(
+        "batch", "page_id", "content")
+    regions = geo.region_pixel_boxes(det.filter_required_regions(a.detect_files),
+                                     sizes.select("batch", "page_id", "width", "height"),
+                                     ["batch", "page_id"]).where(F.col("x0").isNotNull())
+    return pages, regions
+
+
+def crop_images(spark: SparkSession, root: str) -> DataFrame:
+    """Lossless RGB crops of every stored region and of every cell of its structure file."""
+    from bomforge.operators import inference as inf
+
+    a = Archive(spark, root)
+    pages, regions = _stored_regions(a)
+    region_images = materialize(inf.crop_regions(pages.select("page_id", "content"), regions),
+                                "region-images")
+    cell_boxes = geo.cell_boxes_from_boxes(read_boxes(a.structure_files))
+    cell_images = inf.crop_cells(region_images, cell_boxes)
+    none = F.lit(None).cast("int")
+    return region_images.select(F.lit("region").alias("kind"), *TK, none.alias("row_idx"),
+                                none.alias("col_idx"), "width", "height", "png", "error").unionByName(
+        cell_images.select(F.lit("cell").alias("kind"), *TK, "row_idx", "col_idx", "width",
+                           "height", "png", "error"))
