@@ -344,3 +344,88 @@ SELECT n.page_id, n.det_idx, CAST(k AS DOUBLE) AS item_no,
   k < n.item_no AS is_filled
 FROM numbered n JOIN fine USING (page_id, det_idx),
   range(CAST(n.prev_item AS BIGINT) + 1, CAST(n.item_no AS BIGINT) + 1) r(k)"""
+
+# -- cell text rules over loaded grids ---------------------------------------------
+_STRIP = config.STRIP_PATTERN
+_WORD = config.WORD_PATTERN
+_DIM = config.DIM_PATTERN
+_CODE = config.CODE_PATTERN
+_STAINLESS = " OR ".join(f"contains(lower(m), '{k.lower()}')" for k in config.STAINLESS_KEYWORDS)
+
+
+def _is_number(x: str) -> str:
+    return (f"(regexp_matches({x}, '{_NUMBER}') AND "
+            f"isfinite(TRY_CAST(regexp_extract({x}, '{_NUMBER}', 1) AS DOUBLE)))")
+
+
+_WORDS = _GRIDS + f""",
+t1 AS (
+  SELECT *, CASE WHEN cells[3] LIKE '%/%'
+                 THEN regexp_replace(string_split(cells[3], '/')[2], '{_STRIP}', '', 'g') END AS segment
+  FROM loaded WHERE table_name LIKE 'Bracket_Need_Type1-%'),
+t1_words AS (
+  SELECT *, regexp_extract(segment, '{_WORD}', 1) AS name FROM t1),
+t1_split AS (
+  SELECT *, substring(segment, length(name) + 1) AS spec FROM t1_words),
+glossary AS (
+  SELECT term, min(translation) AS translation FROM term_map GROUP BY term),
+names AS (
+  SELECT page_id, det_idx, row_idx, name FROM t1_words WHERE name IS NOT NULL
+  UNION ALL
+  SELECT page_id, det_idx, row_idx, cells[2] FROM loaded
+  WHERE table_name LIKE 'Bracket_Need_Type2-%' AND cells[2] IS NOT NULL),
+translated AS (
+  SELECT n.*, coalesce(g.translation, n.name) AS name_zh, g.translation IS NOT NULL AS matched
+  FROM names n LEFT JOIN glossary g ON lower(n.name) = g.term)"""
+
+DESCRIPTION_PARTS = "WITH " + _WORDS + """
+SELECT page_id, det_idx, row_idx, name, spec FROM t1_split"""
+
+SPEC_DIMENSIONS = "WITH " + _WORDS + f"""
+SELECT page_id, det_idx, row_idx, spec, nullif(regexp_extract(spec, '{_DIM}', 1), '') AS dim3
+FROM t1_split WHERE spec IS NOT NULL"""
+
+MATERIAL_CLASSES = "WITH " + _GRIDS + f""",
+materials AS (
+  SELECT page_id, det_idx, row_idx, cells[5] AS m FROM loaded
+  WHERE table_name LIKE 'Bracket_Need_Type1-%'
+  UNION ALL
+  SELECT page_id, det_idx, row_idx, cells[7] FROM loaded
+  WHERE table_name LIKE 'Bracket_Need_Type2-%')
+SELECT page_id, det_idx, row_idx, m AS material,
+  CASE WHEN m IS NULL THEN NULL WHEN {_STAINLESS} THEN '不锈钢' ELSE '碳钢' END AS material_class
+FROM materials"""
+
+SUPPORT_CODES = "WITH " + _GRIDS + f"""
+SELECT page_id, det_idx, cells[1] AS cell,
+  coalesce(regexp_extract(cells[1], '{_CODE}', 1), '') AS support_code
+FROM loaded WHERE table_name LIKE 'Bracket_Need_Type3-%' AND row_idx = 0"""
+
+TYPE1_KEPT_ROWS = "WITH " + _WORDS + f"""
+SELECT page_id, det_idx, row_idx FROM t1_words
+WHERE {_is_number('cells[1]')} OR coalesce(name, '') <> ''
+   OR ({_is_number('cells[6]')} AND {_is_number('cells[7]')})"""
+
+NAME_TRANSLATIONS = "WITH " + _WORDS + """
+SELECT page_id, det_idx, row_idx, name, name_zh, matched FROM translated"""
+
+GLOSSARY_MISSES = "WITH " + _WORDS + """
+SELECT name, count(*) AS n_occurrences, count(DISTINCT page_id) AS n_pages
+FROM translated WHERE NOT matched GROUP BY name"""
+
+TITLE_FIELDS = "WITH " + _GRIDS + "," + _DETECTIONS + f""",
+firsts AS (SELECT page_id, min(det_idx) AS det_idx FROM regions WHERE label_id = 2
+           GROUP BY page_id),
+sized AS (
+  SELECT f.page_id, f.det_idx,
+    coalesce(e.n_loaded_rows, 0) < 3 OR coalesce(e.n_cols, 0) < 3 AS too_small,
+    (SELECT cells[1] FROM loaded l WHERE l.page_id = f.page_id AND l.det_idx = f.det_idx
+       AND l.row_idx = 0) AS code_cell,
+    (SELECT cells[3] FROM loaded l WHERE l.page_id = f.page_id AND l.det_idx = f.det_idx
+       AND l.row_idx = 2) AS ref_cell
+  FROM firsts f LEFT JOIN extents e USING (page_id, det_idx))
+SELECT page_id, det_idx,
+  CASE WHEN NOT too_small THEN coalesce(regexp_extract(code_cell, '{_CODE}', 1), '') END
+    AS support_code,
+  CASE WHEN NOT too_small THEN ref_cell END AS title_ref, too_small
+FROM sized"""
