@@ -56,7 +56,8 @@ _GRIDS = _CELLS + f""",
 extents AS (
   SELECT page_id, det_idx, any_value(table_name) AS table_name,
     max(row_idx) + 1 AS n_rows, max(col_idx) + 1 AS n_cols,
-    coalesce(max(CASE WHEN failed OR text <> '' THEN row_idx END) + 1, 0) AS n_loaded_rows
+    coalesce(max(CASE WHEN failed OR text <> '' THEN row_idx END) + 1, 0) AS n_loaded_rows,
+    bool_or(failed) AS any_failed
   FROM cells GROUP BY page_id, det_idx),
 slots AS (
   SELECT e.page_id, e.det_idx, e.table_name, e.n_loaded_rows, r.row_idx, c.col_idx
@@ -183,7 +184,7 @@ split AS (
   FROM samples s, sizes)"""
 
 # Type 2 bodies numbered by the recurrence n(i) = max(n(i-1) + 1, ceil(v(i))).
-_TYPE2 = _GRIDS + f""",
+_TYPE2_PART = f""",
 t2 AS (
   SELECT *, CASE WHEN regexp_matches(cells[1], '{_NUMBER}')
                   AND isfinite(TRY_CAST(regexp_extract(cells[1], '{_NUMBER}', 1) AS DOUBLE))
@@ -215,6 +216,7 @@ numbered(page_id, det_idx, row_idx, body_pos, item_no, prev_item) AS (
     greatest(n.item_no + 1, coalesce(ceil(b.v), n.item_no + 1)), n.item_no
   FROM numbered n JOIN body b
     ON b.page_id = n.page_id AND b.det_idx = n.det_idx AND b.body_pos = n.body_pos + 1)"""
+_TYPE2 = _GRIDS + _TYPE2_PART
 
 # -- one statement per job ----------------------------------------------------------
 CURRENT_CELL_TEXT = "WITH " + _CELLS + """
@@ -358,7 +360,7 @@ def _is_number(x: str) -> str:
             f"isfinite(TRY_CAST(regexp_extract({x}, '{_NUMBER}', 1) AS DOUBLE)))")
 
 
-_WORDS = _GRIDS + f""",
+_WORDS_PART = f""",
 t1 AS (
   SELECT *, CASE WHEN cells[3] LIKE '%/%'
                  THEN regexp_replace(string_split(cells[3], '/')[2], '{_STRIP}', '', 'g') END AS segment
@@ -377,6 +379,7 @@ names AS (
 translated AS (
   SELECT n.*, coalesce(g.translation, n.name) AS name_zh, g.translation IS NOT NULL AS matched
   FROM names n LEFT JOIN glossary g ON lower(n.name) = g.term)"""
+_WORDS = _GRIDS + _WORDS_PART
 
 DESCRIPTION_PARTS = "WITH " + _WORDS + """
 SELECT page_id, det_idx, row_idx, name, spec FROM t1_split"""
@@ -429,3 +432,186 @@ SELECT page_id, det_idx,
     AS support_code,
   CASE WHEN NOT too_small THEN ref_cell END AS title_ref, too_small
 FROM sized"""
+
+# -- the bill-of-materials build ----------------------------------------------------
+
+
+def _no_token(x: str) -> str:
+    return f"CASE WHEN {x} IN ({_TOKENS}) THEN NULL ELSE {x} END"
+
+
+def _material_class(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN "
+            + " OR ".join(f"contains(lower({x}), '{k.lower()}')" for k in config.STAINLESS_KEYWORDS)
+            + " THEN '不锈钢' ELSE '碳钢' END")
+
+
+_BOM = _GRIDS + _WORDS_PART + _TYPE2_PART + "," + _DETECTIONS + f""",
+tabs AS (
+  SELECT r.page_id, r.det_idx, r.label_id, r.label_name,
+    coalesce(e.n_cols, 0) AS n_cols, coalesce(e.n_loaded_rows, 0) AS n_loaded_rows,
+    coalesce(e.any_failed, false) AS any_failed,
+    r.det_idx = min(r.det_idx) OVER (PARTITION BY r.page_id, r.label_id) AS is_first
+  FROM regions r LEFT JOIN extents e USING (page_id, det_idx)
+  WHERE r.label_id IN (0, 1, 2)),
+t1_kept AS (
+  SELECT *,
+    ({_is_number('cells[1]')} OR coalesce(name, '') <> ''
+     OR ({_is_number('cells[6]')} AND {_is_number('cells[7]')})) AS kept,
+    {_is_number('cells[6]')} AS c5_number
+  FROM t1_split),
+t1_risk AS (
+  SELECT page_id, det_idx, bool_or(kept OR c5_number) AS risk FROM t1_kept
+  GROUP BY page_id, det_idx),
+t2_flags AS (
+  SELECT n.page_id, n.det_idx,
+    bool_or(n.row_idx = 0 AND n.item_no - n.prev_item - 1 > 0) AS gap_first,
+    bool_or(b.cells[2] IS NULL OR (n.item_no - n.prev_item - 1 > 0 AND d.cells[2] IS NULL))
+      AS no_name,
+    bool_or(n.item_no - n.prev_item - 1 > {config.MAX_GAP}) AS too_large,
+    max(n.item_no) AS n_items
+  FROM numbered n JOIN loaded b USING (page_id, det_idx, row_idx)
+  LEFT JOIN loaded d ON d.page_id = n.page_id AND d.det_idx = n.det_idx
+    AND d.row_idx = n.row_idx - 1
+  GROUP BY n.page_id, n.det_idx),
+status AS (
+  SELECT t.*, f.n_items, CASE
+    WHEN t.label_id = 0 THEN CASE
+      WHEN t.any_failed THEN 'unreadable'
+      WHEN t.n_loaded_rows > 0 AND (t.n_cols < 6 OR (t.n_cols = 6 AND coalesce(k.risk, false)))
+        THEN 'too_few_columns'
+      ELSE 'ok' END
+    WHEN t.label_id = 1 THEN CASE
+      WHEN t.any_failed THEN 'unreadable'
+      WHEN s.start_row IS NULL THEN 'no_numeric_start'
+      WHEN t.n_cols < 7 THEN 'too_few_columns'
+      WHEN f.gap_first THEN 'gap_at_first_row'
+      WHEN f.no_name THEN 'missing_name'
+      WHEN f.too_large THEN 'gap_too_large'
+      ELSE 'ok' END
+    ELSE CASE
+      WHEN t.any_failed THEN 'unreadable'
+      WHEN t.n_loaded_rows < 3 OR t.n_cols < 3 THEN 'too_small'
+      ELSE 'ok' END
+  END AS status
+  FROM tabs t LEFT JOIN t1_risk k USING (page_id, det_idx)
+  LEFT JOIN t2_start s USING (page_id, det_idx)
+  LEFT JOIN t2_flags f USING (page_id, det_idx)),
+t1_lines AS (
+  SELECT k.page_id, k.det_idx, CAST(k.row_idx AS INTEGER) AS src_row,
+    CASE WHEN {_is_number('k.cells[1]')}
+         THEN TRY_CAST(regexp_extract(k.cells[1], '{_NUMBER}', 1) AS DOUBLE) END AS item_no,
+    {_no_token('k.name')} AS name,
+    {_no_token('coalesce(g.translation, k.name)')} AS name_zh,
+    {_no_token('k.spec')} AS spec,
+    nullif(regexp_extract(k.spec, '{_DIM}', 1), '') AS dim3,
+    k.cells[4] AS quantity, k.cells[5] AS material,
+    {_material_class('k.cells[5]')} AS material_class,
+    k.cells[6] AS unit_weight, k.cells[7] AS total_weight
+  FROM t1_kept k
+  JOIN status s ON s.page_id = k.page_id AND s.det_idx = k.det_idx AND s.status = 'ok'
+  LEFT JOIN glossary g ON lower(k.name) = g.term
+  WHERE k.kept),
+t2_items AS (
+  SELECT n.page_id, n.det_idx, CAST(r.k AS DOUBLE) AS item_no,
+    CAST(CASE WHEN r.k < n.item_no THEN n.row_idx - 1 ELSE n.row_idx END AS INTEGER) AS src_row,
+    r.k < n.item_no AS is_filled,
+    CASE WHEN r.k < n.item_no THEN d.cells ELSE b.cells END AS lc
+  FROM numbered n
+  JOIN status s ON s.page_id = n.page_id AND s.det_idx = n.det_idx AND s.status = 'ok'
+  JOIN loaded b ON b.page_id = n.page_id AND b.det_idx = n.det_idx AND b.row_idx = n.row_idx
+  LEFT JOIN loaded d ON d.page_id = n.page_id AND d.det_idx = n.det_idx
+    AND d.row_idx = n.row_idx - 1,
+  range(CAST(n.prev_item AS BIGINT) + 1, CAST(n.item_no AS BIGINT) + 1) r(k)),
+t2_lines AS (
+  SELECT i.page_id, i.det_idx, i.item_no, i.src_row, i.is_filled, i.lc[2] AS name,
+    coalesce(g.translation, i.lc[2]) AS name_zh, i.lc[3] AS spec, CAST(NULL AS VARCHAR) AS dim3,
+    i.lc[5] AS quantity, i.lc[7] AS material, {_material_class('i.lc[7]')} AS material_class,
+    CAST(NULL AS VARCHAR) AS unit_weight, i.lc[6] AS total_weight
+  FROM t2_items i LEFT JOIN glossary g ON lower(i.lc[2]) = g.term),
+titles AS (
+  SELECT s.page_id,
+    CASE WHEN s.status <> 'too_small' THEN coalesce(regexp_extract(
+      (SELECT cells[1] FROM loaded l WHERE l.page_id = s.page_id AND l.det_idx = s.det_idx
+         AND l.row_idx = 0), '{_CODE}', 1), '') END AS support_code,
+    CASE WHEN s.status <> 'too_small' THEN
+      (SELECT cells[3] FROM loaded l WHERE l.page_id = s.page_id AND l.det_idx = s.det_idx
+         AND l.row_idx = 2) END AS title_ref
+  FROM status s WHERE s.label_id = 2 AND s.is_first),
+page_tabs AS (
+  SELECT page_id, bool_or(label_id = 0) AS has_type1, bool_or(label_id = 2) AS has_title,
+    max(CASE WHEN label_id = 0 AND is_first THEN det_idx END) AS type1_det,
+    max(CASE WHEN label_id = 1 AND is_first THEN det_idx END) AS type2_det,
+    max(CASE WHEN label_id = 0 AND is_first THEN status END) AS type1_status,
+    max(CASE WHEN label_id = 2 AND is_first THEN status END) AS title_status,
+    max(CASE WHEN label_id = 1 AND is_first THEN status END) AS type2_status,
+    max(CASE WHEN label_id = 1 AND is_first THEN n_items END) AS type2_items
+  FROM status GROUP BY page_id),
+first_t1_counts AS (
+  SELECT l.page_id, count(*) AS n_type1 FROM t1_lines l
+  JOIN page_tabs p ON p.page_id = l.page_id AND p.type1_det = l.det_idx GROUP BY l.page_id),
+outcomes AS (
+  SELECT d.page_id, CASE
+      WHEN NOT d.ocr_done THEN 'ocr_missing'
+      WHEN NOT (coalesce(p.has_type1, false) AND coalesce(p.has_title, false)) THEN 'missing_table'
+      WHEN p.type1_status <> 'ok' THEN 'type1_failed'
+      WHEN p.title_status = 'unreadable' THEN 'title_unreadable'
+      WHEN p.title_status = 'too_small' THEN 'stamp_failed'
+      ELSE 'ok' END AS status,
+    coalesce(p.type2_status, 'absent') AS type2_status,
+    coalesce(c.n_type1, 0) AS n_type1, p.type1_det, p.type2_det,
+    CASE WHEN p.type2_status = 'ok' THEN p.type2_items ELSE 0 END AS n_type2
+  FROM page_dirs d LEFT JOIN page_tabs p USING (page_id) LEFT JOIN first_t1_counts c USING (page_id)),
+merged AS (
+  SELECT o.page_id, o.status, 1 AS layout, l.det_idx, l.src_row, l.item_no, false AS is_filled,
+    CAST(row_number() OVER (PARTITION BY l.page_id ORDER BY l.src_row) - 1 AS INTEGER) AS line_no,
+    l.name, l.name_zh, l.spec, l.dim3, l.quantity, l.material, l.material_class,
+    l.unit_weight, l.total_weight
+  FROM outcomes o JOIN t1_lines l ON l.page_id = o.page_id AND l.det_idx = o.type1_det
+  WHERE o.status IN ('ok', 'title_unreadable', 'stamp_failed')
+  UNION ALL
+  SELECT o.page_id, o.status, 2, l.det_idx, l.src_row, l.item_no, l.is_filled,
+    CAST(o.n_type1 + l.item_no - 1 AS INTEGER), l.name, l.name_zh, l.spec, l.dim3, l.quantity,
+    l.material, l.material_class, l.unit_weight, l.total_weight
+  FROM outcomes o JOIN t2_lines l ON l.page_id = o.page_id AND l.det_idx = o.type2_det
+  WHERE o.status IN ('ok', 'title_unreadable', 'stamp_failed')),
+stamped AS (
+  SELECT m.*, t.support_code, t.title_ref FROM merged m JOIN titles t USING (page_id)
+  WHERE m.status = 'ok')"""
+
+TABLE_STATUS = "WITH RECURSIVE " + _BOM + """,
+t1_counts AS (SELECT page_id, det_idx, count(*) AS n FROM t1_lines GROUP BY page_id, det_idx)
+SELECT s.page_id, s.det_idx, s.label_name, s.status,
+  CASE WHEN s.status <> 'ok' THEN 0
+       WHEN s.label_id = 0 THEN coalesce(c.n, 0)
+       WHEN s.label_id = 1 THEN CAST(coalesce(s.n_items, 0) AS BIGINT)
+       ELSE 0 END AS n_lines
+FROM status s LEFT JOIN t1_counts c USING (page_id, det_idx)"""
+
+TYPE1_LINES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, det_idx, src_row, item_no, name, name_zh, spec, dim3, quantity, material,
+  material_class, unit_weight, total_weight
+FROM t1_lines"""
+
+TYPE2_LINES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, det_idx, item_no, src_row, is_filled, name, name_zh, spec, dim3, quantity,
+  material, material_class, unit_weight, total_weight
+FROM t2_lines"""
+
+PAGE_OUTCOMES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, status, type2_status,
+  CAST(CASE WHEN status = 'ok' THEN n_type1 + n_type2 ELSE 0 END AS BIGINT) AS n_lines
+FROM outcomes"""
+
+MERGED_LINES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, layout, det_idx, src_row, item_no, is_filled, name, quantity FROM merged"""
+
+STAMPED_LINES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, layout, det_idx, src_row, item_no, is_filled, support_code, title_ref
+FROM stamped"""
+
+BOM_LINES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, line_no, layout, src_row, is_filled, support_code, title_ref,
+  CAST(NULL AS VARCHAR) AS reserved, item_no, name, name_zh, spec, dim3, quantity, material,
+  material_class, unit_weight, total_weight
+FROM stamped"""
