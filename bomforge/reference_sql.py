@@ -125,6 +125,7 @@ regions AS (
 _BOXES = r"""
 structure_lines AS (
   SELECT
+    nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/recognize/([^/]+)/[^/]+$', 1), '') AS batch,
     nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/recognize/([^/]+)/[^/]+$', 2), '') AS page_id,
     nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/recognize/([^/]+)/[^/]+$', 3), '') AS table_name,
     list_filter(
@@ -132,12 +133,12 @@ structure_lines AS (
       lambda x: trim(x) <> '') AS ls
   FROM structure_files),
 box_lines AS (
-  SELECT page_id, table_name,
+  SELECT batch, page_id, table_name,
     TRY_CAST(nullif(regexp_extract(table_name, '^(.*)-([0-9]+)$', 2), '') AS INTEGER) AS det_idx,
     unnest(ls) AS line, CAST(unnest(range(len(ls))) AS INTEGER) AS box_idx
   FROM structure_lines),
 boxes AS (
-  SELECT page_id, det_idx, table_name, box_idx,
+  SELECT batch, page_id, det_idx, table_name, box_idx,
     TRY_CAST(trim(string_split(line, ',')[1]) AS DOUBLE) AS score,
     TRY_CAST(trunc(TRY_CAST(trim(string_split(line, ',')[2]) AS DOUBLE)) AS INTEGER) AS label,
     TRY_CAST(trim(string_split(line, ',')[3]) AS DOUBLE) AS x0,
@@ -146,7 +147,7 @@ boxes AS (
     TRY_CAST(trim(string_split(line, ',')[6]) AS DOUBLE) AS y1
   FROM box_lines),
 bands AS (
-  SELECT page_id, det_idx, table_name, box_idx,
+  SELECT batch, page_id, det_idx, table_name, box_idx,
     CASE WHEN label = 1 THEN 'col' ELSE 'row' END AS axis,
     CASE WHEN label = 1 THEN x0 ELSE y0 END AS lo,
     CASE WHEN label = 1 THEN x1 ELSE y1 END AS hi
@@ -615,3 +616,114 @@ SELECT page_id, line_no, layout, src_row, is_filled, support_code, title_ref,
   CAST(NULL AS VARCHAR) AS reserved, item_no, name, name_zh, spec, dim3, quantity, material,
   material_class, unit_weight, total_weight
 FROM stamped"""
+
+ORDERED_LINES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, line_no, dense_rank() OVER (ORDER BY page_id) - 1 AS page_rank, layout, src_row,
+  item_no
+FROM stamped"""
+
+UPSERTED_LINES = "WITH RECURSIVE " + _BOM + """
+SELECT page_id, line_no, layout, src_row, is_filled, support_code, title_ref, item_no, name,
+  name_zh, spec, quantity, material, material_class, total_weight
+FROM stamped"""
+
+# Pages are those with detections; whether OCR finished is not consulted.
+_BOM_BY_DRAWING = _BOM.replace(
+    "FROM page_dirs d LEFT JOIN page_tabs",
+    "FROM (SELECT DISTINCT page_id, true AS ocr_done FROM regions) d LEFT JOIN page_tabs")
+
+TYPE1_PARTS_BY_DRAWING = "WITH RECURSIVE " + _BOM_BY_DRAWING + """
+SELECT page_id, src_row, support_code, name, name_zh, spec, quantity, material_class
+FROM stamped WHERE layout = 1"""
+
+PIVOTED_GRIDS = "WITH " + _GRIDS + """
+SELECT page_id, det_idx, row_idx, cells FROM grids"""
+
+CELL_GRID = "WITH " + _BOXES + """
+SELECT r.page_id, r.det_idx, r.band_idx AS row_idx, c.band_idx AS col_idx,
+  CAST(trunc(c.lo) AS INTEGER) AS x0, CAST(trunc(r.lo) AS INTEGER) AS y0,
+  CAST(trunc(c.hi) AS INTEGER) AS x1, CAST(trunc(r.hi) AS INTEGER) AS y1
+FROM ranked_bands r JOIN ranked_bands c
+  ON r.page_id = c.page_id AND r.det_idx = c.det_idx AND r.axis = 'row' AND c.axis = 'col'"""
+
+QUARANTINED_DETECTIONS = "WITH " + _DETECTIONS + """
+SELECT batch, page_id, det_idx, line, reason FROM detections WHERE NOT valid"""
+
+LABEL_FILES_WITHOUT_SCAN = r"""
+WITH scanned AS (
+  SELECT regexp_extract(path, '([^/]*)\.[^./]*$', 1) AS page_id FROM page_files
+  WHERE regexp_matches(path, '^inbox/([^/]+)/([^/]+)$')),
+labels AS (
+  SELECT nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 2), '') AS page_id, path
+  FROM detect_files)
+SELECT page_id, path FROM labels WHERE page_id NOT IN (SELECT page_id FROM scanned)"""
+
+STORED_SPLITS = "WITH " + _SAMPLES + """,
+names(split) AS (VALUES ('train'), ('valid'), ('test'))
+SELECT n.split, count(s.image_path) AS n_images, count(s.label_path) AS n_labels
+FROM names n LEFT JOIN split s USING (split) GROUP BY n.split"""
+
+# Grid rows stored per batch after the second run: batches whose number is
+# even hold the grids of the reads before 2026-06-01, the others all reads.
+_EARLY_GRIDS = _GRIDS.replace(
+    "FROM ocr_reads r)", "FROM ocr_reads r WHERE read_at < TIMESTAMPTZ '2026-06-01 00:00:00+00')")
+STAGE_ROWS = "WITH all_rows AS (WITH " + _GRIDS + """
+  SELECT c.batch, g.page_id, g.det_idx FROM grids g
+  JOIN (SELECT DISTINCT page_id, det_idx, batch FROM cells) c USING (page_id, det_idx)),
+early_rows AS (WITH """ + _EARLY_GRIDS + """
+  SELECT c.batch, g.page_id, g.det_idx FROM grids g
+  JOIN (SELECT DISTINCT page_id, det_idx, batch FROM cells) c USING (page_id, det_idx)),
+batches AS (SELECT DISTINCT batch FROM all_rows),
+even AS (SELECT batch FROM batches
+         WHERE TRY_CAST(regexp_extract(batch, '-([0-9]+)$', 1) AS INTEGER) % 2 = 0)
+SELECT b.batch,
+  CASE WHEN b.batch IN (SELECT batch FROM even)
+       THEN (SELECT count(*) FROM early_rows e WHERE e.batch = b.batch)
+       ELSE (SELECT count(*) FROM all_rows a WHERE a.batch = b.batch) END AS n_rows
+FROM batches b"""
+
+PENDING_PAGES = "WITH " + _PARSED + "," + _DETECTIONS + "," + _BOXES + r""",
+pages AS (
+  SELECT DISTINCT regexp_extract(path, '^inbox/([^/]+)/([^/]+)$', 1) AS batch,
+    regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)\.[^.]*$', 1) AS page_id
+  FROM page_files
+  WHERE regexp_matches(path, '^inbox/([^/]+)/([^/]+)$')
+    AND regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\.([^.]*)$', 1) IN ('png', 'jpg')),
+labelled AS (
+  SELECT DISTINCT nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 1), '') AS batch,
+    nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 2), '') AS page_id
+  FROM detect_files),
+structured AS (SELECT DISTINCT batch, page_id, table_name FROM structure_lines),
+no_structure AS (
+  SELECT batch, page_id, count(*) AS n FROM regions r
+  WHERE NOT EXISTS (SELECT 1 FROM structured s WHERE s.batch = r.batch
+                    AND s.page_id = r.page_id AND s.table_name = r.table_name)
+  GROUP BY batch, page_id),
+cell_slots AS (
+  SELECT r.batch, r.page_id, r.table_name, r.band_idx AS row_idx, c.band_idx AS col_idx
+  FROM ranked_bands r JOIN ranked_bands c
+    ON r.page_id = c.page_id AND r.det_idx = c.det_idx AND r.axis = 'row' AND c.axis = 'col'
+  WHERE EXISTS (SELECT 1 FROM regions g WHERE g.batch = r.batch AND g.page_id = r.page_id
+                AND g.table_name = r.table_name)),
+read_cells AS (SELECT DISTINCT page_id, table_name, row_idx, col_idx FROM parsed),
+unread AS (
+  SELECT batch, page_id, count(DISTINCT table_name) AS n FROM cell_slots b
+  WHERE NOT EXISTS (SELECT 1 FROM read_cells x WHERE x.page_id = b.page_id
+                    AND x.table_name = b.table_name AND x.row_idx = b.row_idx
+                    AND x.col_idx = b.col_idx)
+  GROUP BY batch, page_id),
+staged AS (
+  SELECT p.page_id, p.batch,
+    CASE WHEN l.page_id IS NULL THEN 'detect'
+         WHEN ns.n > 0 THEN 'recognize'
+         WHEN EXISTS (SELECT 1 FROM page_dirs d WHERE d.batch = p.batch
+                      AND d.page_id = p.page_id AND NOT d.ocr_done) OR u.n > 0 THEN 'ocr'
+    END AS stage, ns.n AS n_recognize, u.n AS n_ocr
+  FROM pages p
+  LEFT JOIN labelled l ON l.batch = p.batch AND l.page_id = p.page_id
+  LEFT JOIN no_structure ns ON ns.batch = p.batch AND ns.page_id = p.page_id
+  LEFT JOIN unread u ON u.batch = p.batch AND u.page_id = p.page_id)
+SELECT page_id, batch, stage,
+  CAST(CASE WHEN stage = 'detect' THEN 0 WHEN stage = 'recognize' THEN n_recognize
+            ELSE coalesce(n_ocr, 0) END AS BIGINT) AS n_tables
+FROM staged WHERE stage IS NOT NULL"""
