@@ -151,16 +151,23 @@ def region_pixel_boxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regions_from_detections(spark: SparkSession, root: str) -> DataFrame:
-    """Pixel boxes of the required regions; NULL corners and an error without a usable scan."""
+    """Pixel boxes of the required regions; NULL corners and an error without a usable scan.
+
+    Malformed detection lines are stored in a quarantine table and the regions
+    are stored per batch; the stored regions are returned.
+    """
     a = Archive(spark, root)
+    out = work_folder(spark, "regions")
+    sinks.write_stage(det.detection_quarantine(a.detect_files), f"{out}/quarantine")
     sizes = scans.page_sizes(scans.scan_page_images(a.page_files), ["batch", "page_id"])
     dets = det.filter_required_regions(a.detect_files)
     joined = dets.join(sizes, ["batch", "page_id"], "left")
     error = F.when(F.col("width").isNull(), F.coalesce(F.col("scan_error"), F.lit("no_scan")))
     boxes = joined.select("*", *geo.pixel_corners(F.col("width"), F.col("height")),
                           error.alias("error"))
-    return boxes.select("page_id", "det_idx", "label_id", "label_name", "x0", "y0", "x1", "y1",
-                        "error")
+    cols = ["page_id", "det_idx", "label_id", "label_name", "x0", "y0", "x1", "y1", "error"]
+    sinks.write_stage(boxes.select("batch", *cols), f"{out}/regions")
+    return sinks.read_stage(spark, f"{out}/regions").select(*cols)
 
 
 def attach_page_images(spark: SparkSession, root: str) -> DataFrame:
@@ -496,7 +503,9 @@ def prepare_training_data(spark: SparkSession, root: str) -> DataFrame:
     samples = ds.prepare_training_data(Archive(spark, root).train_files, TRAIN_RATIO,
                                        VALID_RATIO, SEED)
     samples = materialize(samples)
-    sinks.write_dataset_splits(samples, work_folder(spark, "splits"))
+    out = work_folder(spark, "splits")
+    sinks.write_dataset_splits(samples, f"{out}/samples")
+    ds.dataset_counts(samples).write.parquet(f"{out}/counts")
     return samples
 
 
