@@ -590,8 +590,7 @@ def crop_images(spark: SparkSession, root: str) -> DataFrame:
 
     a = Archive(spark, root)
     pages, regions = _stored_regions(a)
-    region_images = materialize(inf.crop_regions(pages.select("page_id", "content"), regions),
-                                "region-images")
+    region_images = materialize(inf.crop_regions(pages.select("page_id", "content"), regions))
     cell_boxes = geo.cell_boxes_from_boxes(read_boxes(a.structure_files))
     cell_images = inf.crop_cells(region_images, cell_boxes)
     none = F.lit(None).cast("int")

@@ -49,17 +49,17 @@ LINE_COLUMNS = (
 )
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as a table in the session's checkpoint folder and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
 
-    This cuts the lineage (a lost executor never recomputes the stages
-    before it) and computes ``df`` once for all its later uses.
+    A reliable checkpoint: a lost executor never recomputes the stages before
+    it, and every later use reads the stored rows. The folder is the cluster's
+    ``spark.checkpoint.dir``.
     """
-    from bomforge.session import work_folder
+    from bomforge.session import checkpoint_root
 
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class BomBuild:
@@ -84,7 +84,7 @@ class BomBuild:
     @cached_property
     def cells(self) -> DataFrame:
         cells = assemble_cell_text(self.ocr_reads)
-        return materialize(cells, "cells") if self.materialize_cells else cells
+        return materialize(cells) if self.materialize_cells else cells
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -177,7 +177,7 @@ class BomBuild:
         carry = ("label_id", "is_first", "type2_start", "page_status", "support_code", "title_ref")
         rows = grid_rows(self.cells, self.part_tables, "n_loaded_rows", carry)
         rows = rows.withColumn("cells", null_token_cells("cells", self.tokens))
-        return materialize(rows, "rows") if self.materialize_cells else rows
+        return materialize(rows) if self.materialize_cells else rows
 
     @cached_property
     def all_type1_rows(self) -> DataFrame:
@@ -192,7 +192,7 @@ class BomBuild:
     def all_type2_body(self) -> DataFrame:
         rows = self.part_rows.where(F.col("label_id") == config.TYPE2_CLASS)
         body = type2.scan_body(rows, self.max_gap)
-        return materialize(body, "type2-body") if self.materialize_cells else body
+        return materialize(body) if self.materialize_cells else body
 
     @cached_property
     def all_type2_status(self) -> DataFrame:

@@ -82,7 +82,7 @@ def recognize_pages(page_files: DataFrame, models: Models, run_id: int = 1,
     """Run detection, structure recognition and OCR over every decodable scan."""
     scans = sc.scan_page_images(page_files).where("decoded").join(
         page_files.select("path", "content"), "path", "inner")
-    detections = materialize(inf.detect_regions(scans, models.detector), "detections")
+    detections = materialize(inf.detect_regions(scans, models.detector))
     label_files = inf.detections_as_label_files(detections)
     named = det.filter_required_regions(label_files)
     sizes = scans.groupBy("batch", "page_id").agg(F.max("width").alias("width"),
@@ -90,15 +90,14 @@ def recognize_pages(page_files: DataFrame, models: Models, run_id: int = 1,
     regions = geo.region_pixel_boxes(named, sizes, ["batch", "page_id"])
     if only_bom:
         regions = _bom_regions(regions)
-    regions = materialize(regions, "regions")
+    regions = materialize(regions)
     region_images = materialize(
-        inf.crop_regions(scans.select("page_id", "content"), regions), "region-images")
-    predicted = materialize(inf.recognize_structure(region_images, models.structure),
-                            "structure")
+        inf.crop_regions(scans.select("page_id", "content"), regions))
+    predicted = materialize(inf.recognize_structure(region_images, models.structure))
     boxes = inf.flatten_predictions(predicted.where(F.col("pred.error").isNull()))
     cell_boxes = geo.build_cell_grid(geo.rank_bands(geo.select_bands(boxes)))
-    cell_images = materialize(inf.crop_cells(region_images, cell_boxes), "cell-images")
-    fragments = materialize(inf.recognize_text(cell_images, models.reader), "fragments")
+    cell_images = materialize(inf.crop_cells(region_images, cell_boxes))
+    fragments = materialize(inf.recognize_text(cell_images, models.reader))
     tables = regions.select(*TK, "batch", "table_name")
     reads = inf.fragments_as_reads(fragments, cell_images, tables, run_id)
     cells = grid.assemble_cell_text(reads)

@@ -17,6 +17,9 @@ JOB_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Page scans are large binary values; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Checkpointed stages are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # Streaming state (one current read per cell) lives on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
