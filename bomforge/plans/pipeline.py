@@ -4,14 +4,14 @@ Stages, each storing its model output in the session's checkpoint folder so
 that later branches never repeat inference:
 
 1. scans that decode (``scan_page_images``);
-2. detection (M1), stored as label files in the archive's layout;
-3. required regions in page pixels (P1, P2), cut from the scans (M2);
-4. structure prediction per region (M3), flattened to crop-pixel boxes (P3);
-5. row and column bands, ranked and crossed into cell boxes (P4, W1, J4),
-   cut from the region images (M2);
-6. OCR per cell (M4), stored as OCR reads in the archive's layout;
-7. cell texts and grids (A1, A2, A3); for a bill of materials, the stored
-   detections and reads go through the same build as stored archives (E1).
+2. detection, stored as label files in the archive's layout;
+3. required regions in page pixels, cut from the scans;
+4. structure prediction per region, flattened to crop-pixel boxes;
+5. row and column bands, ranked and crossed into cell boxes, cut from the
+   region images;
+6. OCR per cell, stored as OCR reads in the archive's layout;
+7. cell texts and grids; for a bill of materials, the stored detections and
+   reads go through the same build as stored archives.
 
 When only the bill of materials is wanted, regions that the build would
 ignore (other classes, later tables of a class, pages without both a Type 1
