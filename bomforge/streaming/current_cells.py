@@ -34,6 +34,13 @@ from bomforge.sources.archive import SCHEMAS
 
 CELL_KEY = ["page_id", "det_idx", "row_idx", "col_idx"]
 TK = ["page_id", "det_idx"]
+# Stored cells are partitioned by a hash bucket of their page, so a
+# micro-batch reads back only the buckets of the pages it touched.
+BUCKETS = 64
+
+
+def page_bucket(page_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(page_id), F.lit(BUCKETS)).cast("int")
 READ_COLUMNS = ("cell_path", "run_id", "texts", "scores", "error", "read_at")
 
 
@@ -94,17 +101,28 @@ class CellStore:
 
     def latest_cells(self, keys: DataFrame | None = None) -> DataFrame:
         """The latest version of every stored cell, optionally only those matching ``keys``
-        (a DataFrame of page_id, or of page_id and det_idx)."""
+        (a DataFrame of page_id, or of page_id and det_idx).
+
+        Only the buckets of those pages are read: the bucket numbers (at most
+        ``BUCKETS`` values) are fetched first and prune the store's partitions.
+        """
         cells = self._read("cells")
         if keys is not None:
-            cells = cells.join(keys, keys.columns, "left_semi")
+            keyed = keys.withColumn("bucket", page_bucket(F.col("page_id")))
+            buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+            cells = cells.where(F.col("bucket").isin(buckets)).join(
+                keyed, ["bucket", *keys.columns], "left_semi")
         return cells.groupBy(*CELL_KEY).agg(F.max("cur").alias("cur"))
 
     def write_epoch(self, kind: str, df: DataFrame, epoch: int) -> DataFrame:
         """Write ``df`` as the ``kind`` output of one epoch and read it back."""
         path = f"{self.root}/{kind}/epoch={epoch}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("overwrite")
+        if kind == "cells":
+            df = df.withColumn("bucket", page_bucket(F.col("page_id")))
+            writer = df.write.mode("overwrite").partitionBy("bucket")
+        writer.parquet(path)
+        return self.spark.read.parquet(path).drop("bucket")
 
     def latest_by_epoch(self, kind: str, keys: list[str], index: str) -> DataFrame | None:
         """Rows of ``kind`` whose key's latest epoch is theirs, per the ``index`` record."""
