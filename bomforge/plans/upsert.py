@@ -44,12 +44,19 @@ def monthly_increments(ocr_reads: DataFrame) -> list[tuple[datetime, datetime]]:
     """(start, end) of every calendar month with reads, oldest first.
 
     One row per calendar month reaches the driver, a bound set by the time
-    span of the archive, not by its size. Both bounds are computed by Spark
-    in the session time zone, so they round-trip exactly as literals.
+    span of the archive, not by its size. Both bounds are instants computed
+    by Spark, so they round-trip exactly as literals.
     """
-    months = ocr_reads.select(F.date_trunc("month", "read_at").alias("m")).distinct()
-    bounds = months.select("m", (F.col("m") + F.expr("INTERVAL 1 MONTH")).alias("e"))
-    return sorted((r.m, r.e) for r in bounds.collect())
+    spark = ocr_reads.sparkSession
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # Archive times are UTC: months are cut in UTC whatever the session's zone.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        months = ocr_reads.select(F.date_trunc("month", "read_at").alias("m")).distinct()
+        bounds = months.select("m", (F.col("m") + F.expr("INTERVAL 1 MONTH")).alias("e"))
+        return sorted((r.m, r.e) for r in bounds.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def apply_increment(store: str, k: int, start: datetime, end: datetime, page_dirs: DataFrame,
