@@ -81,3 +81,29 @@ def test_bom_does_not_depend_on_partitioning_or_row_order(spark, data_dir):
     assert sorted(one.bom_lines.select(*cols).collect()) == sorted(
         many.bom_lines.select(*cols).collect())
     assert sorted(one.page_status.collect()) == sorted(many.page_status.collect())
+
+
+def test_a_bad_page_does_not_change_any_other_page(spark, data_dir):
+    """Pages whose reads all failed or whose label file is garbage (made up here)
+    get their own outcome and leave every other page's outcome and lines unchanged."""
+    a = Archive(spark, os.path.join(data_dir, "sf0.001"))
+    cols = ["page_id", "line_no", "layout", "src_row", "item_no", "name", "name_zh"]
+    base = BomBuild(a.page_dirs, a.detect_files, a.ocr_reads, a.term_map)
+    bad_reads = reads_of_grid("99ZZZ-0000001-01", "Bracket_Need_Type1-0", [[None] * 7] * 3)
+    bad_reads += reads_of_grid("99ZZZ-0000001-01", "Bracket_Need_Type3-1", [["x"] * 3] * 3)
+    bad_files = spark.createDataFrame([
+        ("results/B99-99/99ZZZ-0000001-01/detect/labels.txt", "0 .5 .5 .2 .2 .9\n2 .5 .5 .2 .2 .9",
+         None),
+        ("results/B99-99/99ZZZ-0000002-01/detect/labels.txt", "7 x\r\nnan\n\n", None)],
+        SCHEMAS["detect_files"]).withColumn("written_at", F.current_timestamp())
+    bad_dirs = spark.createDataFrame([
+        (f"results/B99-99/99ZZZ-000000{i}-01", f"99ZZZ-000000{i}-01", "B99-99", True, None)
+        for i in (1, 2)], SCHEMAS["page_dirs"]).withColumn("listed_at", F.current_timestamp())
+    with_bad = BomBuild(a.page_dirs.unionByName(bad_dirs), a.detect_files.unionByName(bad_files),
+                        a.ocr_reads.unionByName(ocr_reads_df(spark, bad_reads)), a.term_map)
+    good = F.col("page_id").startswith("99ZZZ")
+    assert sorted(base.bom_lines.select(*cols).collect()) == sorted(
+        with_bad.bom_lines.where(~good).select(*cols).collect())
+    assert sorted(base.page_status.collect()) == sorted(with_bad.page_status.where(~good).collect())
+    bad = {r.page_id: r.status for r in with_bad.page_status.where(good).collect()}
+    assert bad == {"99ZZZ-0000001-01": "type1_failed", "99ZZZ-0000002-01": "missing_table"}
