@@ -2,17 +2,21 @@
 
 The store is merge-on-read and append-only:
 
+- ``cells``: the current read of every cell, as merged by each increment
+  (partitioned by increment and page bucket, see ``streaming.current_cells``);
 - ``lines/increment=<k>``: the lines of every page recomputed by increment k;
 - ``pages/version=<k>``: one row per page with the increment whose lines
   are the page's current lines.
 
-Applying an increment recomputes every page that has a read in it from all
-reads so far, writes those pages' lines under the increment, and writes a new
-page record in which those pages point at it. A page's current lines are
+Applying an increment reads only that increment's reads, merges each cell's
+latest read into the cell store, and recomputes every page with a read in it
+from the latest version of all that page's cells (reading only those pages'
+buckets). It writes those pages' lines under the increment and a new page
+record in which those pages point at it. A page's current lines are
 therefore always those of exactly one computation, and a page that stops
 being ok points at an increment where it has no lines. Rerunning an
 increment overwrites only its own folders, so a retried increment never
-duplicates lines.
+duplicates lines or cells.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from bomforge.functions import paths
 from bomforge.plans.bom import BomBuild
+from bomforge.streaming.current_cells import CellStore, cells_as_reads, current_cell_updates
 
 UPSERT_COLUMNS = (
     "page_id", "line_no", "layout", "src_row", "is_filled", "support_code", "title_ref",
@@ -65,18 +70,16 @@ def apply_increment(store: str, k: int, start: datetime, end: datetime, page_dir
     """Apply the reads with start <= read_at < end as increment ``k``; return the page record."""
     spark = ocr_reads.sparkSession
     at = F.col("read_at")
-    changed = (ocr_reads.where((at >= F.lit(start)) & (at < F.lit(end)))
-               .select(_read_page(F.col("cell_path")).alias("page_id"))
-               .where(F.col("page_id").isNotNull()).distinct())
-    so_far = (ocr_reads.where(at < F.lit(end))
-              .withColumn("_page", _read_page(F.col("cell_path")))
-              .join(changed.withColumnRenamed("page_id", "_page"), "_page", "left_semi")
-              .drop("_page"))
+    cells = CellStore(spark, f"{store}/cells")
+    month = ocr_reads.where((at >= F.lit(start)) & (at < F.lit(end)))
+    merged = cells.write_epoch("cells", current_cell_updates(month), k)
+    changed = cells.write_epoch("changed", merged.select("page_id").distinct(), k)
+    current = cells_as_reads(cells.latest_cells(changed))
     dets = (detect_files.withColumn("_page", _read_page(F.col("path")))
             .join(changed.withColumnRenamed("page_id", "_page"), "_page", "left_semi")
             .drop("_page"))
     dirs = page_dirs.join(changed, "page_id", "left_semi")
-    build = BomBuild(dirs, dets, so_far, term_map)
+    build = BomBuild(dirs, dets, current, term_map)
     lines = build.bom_lines.select(*UPSERT_COLUMNS)
     lines.write.mode("overwrite").parquet(f"{store}/lines/increment={k}")
 
