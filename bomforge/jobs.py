@@ -193,7 +193,9 @@ def attach_page_images(spark: SparkSession, root: str) -> DataFrame:
 def label_files_without_scan(spark: SparkSession, root: str) -> DataFrame:
     """Pages that have a label file but no flat-mode scan in the inbox."""
     a = Archive(spark, root)
-    scanned = a.page_files.where(F.col("path").rlike(scans.FLAT_SCAN)).select(
+    scanned = a.page_files.where(
+        F.col("path").rlike(scans.FLAT_SCAN)
+        & F.regexp_extract("path", r"\.([^.]*)$", 1).isin(*scans.SCAN_EXTENSIONS)).select(
         F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1).alias("page_id"))
     files = a.detect_files.select(det.paths.result_page(F.col("path")).alias("page_id"), "path")
     return files.join(scanned, "page_id", "left_anti")

@@ -652,7 +652,8 @@ SELECT batch, page_id, det_idx, line, reason FROM detections WHERE NOT valid"""
 LABEL_FILES_WITHOUT_SCAN = r"""
 WITH scanned AS (
   SELECT regexp_extract(path, '([^/]*)\.[^./]*$', 1) AS page_id FROM page_files
-  WHERE regexp_matches(path, '^inbox/([^/]+)/([^/]+)$')),
+  WHERE regexp_matches(path, '^inbox/([^/]+)/([^/]+)$')
+    AND regexp_extract(path, '\.([^.]*)$', 1) IN ('png', 'jpg')),
 labels AS (
   SELECT nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 2), '') AS page_id, path
   FROM detect_files)
