@@ -728,3 +728,88 @@ SELECT page_id, batch, stage,
   CAST(CASE WHEN stage = 'detect' THEN 0 WHEN stage = 'recognize' THEN n_recognize
             ELSE coalesce(n_ocr, 0) END AS BIGINT) AS n_tables
 FROM staged WHERE stage IS NOT NULL"""
+
+# -- page scans --------------------------------------------------------------------------
+# A PNG decodes when it has the signature, an IHDR chunk with a non-zero size
+# and its closing IEND chunk; width and height are read from IHDR. These
+# statements cover PNG bytes only (JPEG bytes count as undecodable here).
+_SCANS = r"""
+files AS (
+  SELECT path, size_bytes, content, hex(content) AS h, regexp_extract(path, '([^/]*)$', 1) AS name
+  FROM page_files),
+checked AS (
+  SELECT *,
+    regexp_extract(name, '\.([^.]*)$', 1) AS ext,
+    regexp_matches(path, '^inbox/([^/]+)/([^/]+)$') AS flat,
+    starts_with(h, '89504E470D0A1A0A') AND substr(h, 25, 8) = '49484452'
+      AND right(h, 24) = '0000000049454E44AE426082'
+      AND coalesce(TRY_CAST('0x' || substr(h, 33, 8) AS BIGINT), 0) > 0
+      AND coalesce(TRY_CAST('0x' || substr(h, 41, 8) AS BIGINT), 0) > 0 AS decoded
+  FROM files),
+candidates AS (
+  SELECT path, regexp_extract(path, '^inbox/([^/]+)/([^/]+)$', 1) AS batch,
+    CASE WHEN regexp_matches(name, '\.[^.]*$') THEN regexp_extract(name, '^(.*)\.[^.]*$', 1)
+         ELSE name END AS page_id,
+    ext,
+    CASE WHEN decoded THEN CAST(TRY_CAST('0x' || substr(h, 33, 8) AS BIGINT) AS INTEGER) END AS width,
+    CASE WHEN decoded THEN CAST(TRY_CAST('0x' || substr(h, 41, 8) AS BIGINT) AS INTEGER) END AS height,
+    decoded
+  FROM checked WHERE flat AND ext IN ('png', 'jpg')),
+page_sizes AS (
+  SELECT batch, page_id,
+    CASE WHEN count(*) FILTER (WHERE decoded) = 1 THEN max(width) FILTER (WHERE decoded) END AS width,
+    CASE WHEN count(*) FILTER (WHERE decoded) = 1 THEN max(height) FILTER (WHERE decoded) END AS height,
+    CASE WHEN count(*) FILTER (WHERE decoded) = 0 THEN 'undecodable'
+         WHEN count(*) FILTER (WHERE decoded) > 1 THEN 'ambiguous_scan' END AS scan_error
+  FROM candidates GROUP BY batch, page_id),
+page_sizes_by_id AS (
+  SELECT page_id,
+    CASE WHEN count(*) FILTER (WHERE decoded) = 1 THEN max(width) FILTER (WHERE decoded) END AS width,
+    CASE WHEN count(*) FILTER (WHERE decoded) = 1 THEN max(height) FILTER (WHERE decoded) END AS height
+  FROM candidates GROUP BY page_id)"""
+
+
+def _corners(width: str, height: str) -> str:
+    parts = (("x0", "cx - w / 2", width), ("y0", "cy - h / 2", height),
+             ("x1", "cx + w / 2", width), ("y1", "cy + h / 2", height))
+    return ", ".join(f"TRY_CAST(round_even(({e}) * {s}, 0) AS INTEGER) AS {n}" for n, e, s in parts)
+
+
+PAGE_SCANS = "WITH " + _SCANS + """
+SELECT path, page_id, batch, ext, width, height, decoded FROM candidates"""
+
+QUARANTINED_SCANS = "WITH " + _SCANS + """
+SELECT path, reason, size_bytes FROM (
+  SELECT path, size_bytes, CASE
+      WHEN starts_with(name, '.') THEN 'hidden'
+      WHEN ext NOT IN ('png', 'jpg') THEN 'wrong_extension'
+      WHEN NOT flat THEN 'in_subfolder'
+      WHEN size_bytes = 0 OR octet_length(content) = 0 THEN 'empty'
+      WHEN NOT decoded THEN 'undecodable' END AS reason
+  FROM checked)
+WHERE reason IS NOT NULL"""
+
+DETECTION_PIXEL_BOXES = "WITH " + _SCANS + "," + _DETECTIONS + f"""
+SELECT d.page_id, d.det_idx, d.label_id, {_corners('s.width', 's.height')}
+FROM detections d LEFT JOIN page_sizes_by_id s USING (page_id) WHERE d.valid"""
+
+REGION_PIXEL_BOXES = "WITH " + _SCANS + "," + _DETECTIONS + f"""
+SELECT r.page_id, r.det_idx, r.label_id, r.label_name, {_corners('s.width', 's.height')},
+  CASE WHEN s.width IS NULL THEN coalesce(s.scan_error, 'no_scan') END AS error
+FROM regions r LEFT JOIN page_sizes s ON s.batch = r.batch AND s.page_id = r.page_id"""
+
+SCANS_WITH_DETECTIONS = "WITH " + _SCANS + "," + _DETECTIONS + r""",
+attach_candidates AS (
+  SELECT path, regexp_extract(path, '([^/]*)\.[^./]*$', 1) AS page_id FROM checked
+  WHERE flat AND regexp_extract(path, '\.([^.]*)$', 1) IN ('png', 'jpg')),
+labelled AS (
+  SELECT DISTINCT nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 2), '') AS page_id
+  FROM detect_files),
+per_page AS (
+  SELECT l.page_id,
+    (SELECT count(*) FROM detections d WHERE d.valid AND d.page_id = l.page_id) AS n_detections,
+    (SELECT count(*) FROM detections d WHERE d.valid AND d.page_id = l.page_id
+       AND d.label_id IN (0, 1, 2, 5)) AS n_required
+  FROM labelled l)
+SELECT c.path, c.page_id, p.page_id IS NOT NULL AS has_labels, p.n_detections, p.n_required
+FROM attach_candidates c LEFT JOIN per_page p USING (page_id)"""
