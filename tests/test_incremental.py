@@ -161,3 +161,23 @@ def test_upsert_replaces_a_page_that_stops_being_ok(spark):
     assert got.count() == 0
     versions = spark.read.parquet(f"{store}/pages/version=1").where(F.col("page_id") == page)
     assert [r.increment for r in versions.collect()] == [1]
+
+
+def test_stream_page_status_survives_restart(spark, archive):
+    folder = tempfile.mkdtemp(prefix="reads-")
+    inbox = f"{folder}/inbox"
+    parts = split_reads(spark, archive, 3, folder)
+    a = Archive(spark, archive)
+    store = tempfile.mkdtemp(prefix="status-stream-")
+    taken = []
+    for files in (parts[:1], parts[1:]):
+        arrive(files, inbox)
+        reads = current_cells.read_reads_stream(spark, inbox, files_per_trigger=1)
+        query = stream_status.maintain_page_status(reads, store, a.page_dirs, a.detect_files,
+                                                   a.term_map)
+        query.awaitTermination()
+        taken += [p["numInputRows"] for p in query.recentProgress]
+    assert sum(taken) == a.ocr_reads.count()
+    got = stream_status.current_page_status(spark, store)
+    want = jobs.page_status(spark, archive)
+    same(got, want, ["page_id", "status", "type2_status", "n_lines"])
