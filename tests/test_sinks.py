@@ -20,8 +20,9 @@ def test_export_round_trip_keeps_blanks_nulls_and_order(spark, monkeypatch):
     rows = []
     for page, n in (("10AAA-0000002-01", 2), ("10AAA-0000010-01", 9)):
         for i in range(n):
-            rows.append((page, i, "10ABC", None, None, str(float(i + 1)), "Plate", "钢板",
-                         f" {i}x20x30 ", "30", "2", "S235, JR", "碳钢", None, "1.5"))
+            rows.append((page, i, "10ABC\n-01" if i == 1 else "10ABC", None, None,
+                         str(float(i + 1)), 'Plate "A"', "钢板", f" {i}x20x30 ", "30", "2",
+                         "S235, JR", "碳钢", None, "1.5"))
     schema = "page_id string, line_no int, " + LINE_SCHEMA
     lines = spark.createDataFrame(rows, schema).repartition(4)
     batches = spark.createDataFrame([("10AAA-0000002-01", "B01-01"),
@@ -29,9 +30,11 @@ def test_export_round_trip_keeps_blanks_nulls_and_order(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="export-")
     sinks.export_bom(lines, batches, out)
     back = sinks.read_exported_bom(spark, out)
-    cols = ["page_id", "line_no", "spec", "material", "reserved", "unit_weight"]
+    cols = ["page_id", "line_no", "support_code", "name", "spec", "material", "reserved",
+            "unit_weight"]
     got = sorted(tuple(r) for r in back.select(*cols).collect())
-    want = sorted((r[0], r[1], r[8], r[11], None, None) for r in rows)
+    # NULL is written as an empty field and read back as NULL.
+    want = sorted((r[0], r[1], r[2], r[6], r[8], r[11], None, None) for r in rows)
     assert got == want
     # The ten-line page is spread over several files and still numbered 0..8.
     files = spark.read.text(out).select(F.input_file_name().alias("f")).distinct().count()
