@@ -813,3 +813,29 @@ per_page AS (
   FROM labelled l)
 SELECT c.path, c.page_id, p.page_id IS NOT NULL AS has_labels, p.n_detections, p.n_required
 FROM attach_candidates c LEFT JOIN per_page p USING (page_id)"""
+
+
+def _java_double_text(x: str) -> str:
+    """A double as Java writes it: plain for 1e-3 <= |x| < 1e7, else d.dddE<n>."""
+    s = f"CAST(abs({x}) AS VARCHAR)"
+    sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
+    int_part, frac = f"split_part({s}, '.', 1)", f"split_part({s}, '.', 2)"
+    digits = (f"CASE WHEN {int_part} <> '0' THEN rtrim({int_part} || {frac}, '0') "
+              f"ELSE rtrim(ltrim({frac}, '0'), '0') END")
+    exponent = (f"CASE WHEN {int_part} <> '0' THEN length({int_part}) - 1 "
+                f"ELSE -(length({frac}) - length(ltrim({frac}, '0')) + 1) END")
+    plain_sci = (f"left({digits}, 1) || '.' || coalesce(nullif(substr({digits}, 2), ''), '0') "
+                 f"|| 'E' || CAST({exponent} AS VARCHAR)")
+    mantissa = f"split_part({s}, 'e', 1)"
+    from_sci = (f"CASE WHEN contains({mantissa}, '.') THEN {mantissa} ELSE {mantissa} || '.0' END "
+                f"|| 'E' || CAST(CAST(split_part({s}, 'e', 2) AS INTEGER) AS VARCHAR)")
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} = 0 THEN '0.0' "
+            f"WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 THEN {sign} || {s} "
+            f"WHEN contains({s}, 'e') THEN {sign} || {from_sci} "
+            f"ELSE {sign} || {plain_sci} END")
+
+
+EXPORTED_RECORDS = "WITH RECURSIVE " + _BOM + f"""
+SELECT page_id, line_no, support_code, title_ref, {_java_double_text('item_no')} AS item_no,
+  name, name_zh, spec, dim3, quantity, material, material_class, unit_weight, total_weight
+FROM stamped"""
