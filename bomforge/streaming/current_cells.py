@@ -10,6 +10,8 @@ each micro-batch emits the cells whose current read changed.
 Each micro-batch then updates a merge-on-read store under one folder:
 
 - ``cells/epoch=<e>``: cells whose current read changed in micro-batch e;
+- ``snapshot/epoch=<e>``: every cell's latest version as of epoch e, written
+  every so many epochs so that reads take the snapshot and later epochs only;
 - ``grids/epoch=<e>``: the full grids of the tables those cells belong to,
   rebuilt from the latest version of every cell of those tables;
 - ``tables/epoch=<e>``: the tables rebuilt in micro-batch e;
@@ -99,6 +101,28 @@ class CellStore:
             return None
         return self.spark.read.option("basePath", path).parquet(path)
 
+    def _snapshot_epoch(self) -> int | None:
+        """Epoch of the newest complete snapshot of the cells, if any."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshot")
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return None
+        done = [st.getPath().getName() for st in fs.listStatus(p)]
+        epochs = [int(n.split("=", 1)[1]) for n in done if n.startswith("epoch=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshot/{n}/_SUCCESS"))]
+        return max(epochs) if epochs else None
+
+    def compact(self, epoch: int) -> None:
+        """Write the latest version of every cell as the snapshot of ``epoch``.
+
+        Later reads take the newest snapshot plus only the epochs after it;
+        nothing is deleted, so older folders can be removed by the operator.
+        """
+        latest = self.latest_cells().withColumn("bucket", page_bucket(F.col("page_id")))
+        (latest.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/snapshot/epoch={epoch}"))
+
     def latest_cells(self, keys: DataFrame | None = None) -> DataFrame:
         """The latest version of every stored cell, optionally only those matching ``keys``
         (a DataFrame of page_id, or of page_id and det_idx).
@@ -106,7 +130,12 @@ class CellStore:
         Only the buckets of those pages are read: the bucket numbers (at most
         ``BUCKETS`` values) are fetched first and prune the store's partitions.
         """
-        cells = self._read("cells")
+        cells = self._read("cells").select(*CELL_KEY, "cur", "bucket", "epoch")
+        snap = self._snapshot_epoch()
+        if snap is not None:
+            base = self.spark.read.parquet(f"{self.root}/snapshot/epoch={snap}")
+            cells = cells.where(F.col("epoch") > F.lit(snap)).unionByName(
+                base.select(*CELL_KEY, "cur", "bucket", F.lit(snap).alias("epoch")))
         if keys is not None:
             keyed = keys.withColumn("bucket", page_bucket(F.col("page_id")))
             buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]
@@ -143,17 +172,21 @@ def update_grids(store: CellStore, changed: DataFrame, epoch: int) -> None:
 
 
 def run_stream(reads: DataFrame, store: CellStore, checkpoint: str,
-               on_batch: Callable[[DataFrame, int], None], available_now: bool = True):
+               on_batch: Callable[[DataFrame, int], None], available_now: bool = True,
+               compact_every: int = 50):
     """Start the maintenance stream.
 
     Each micro-batch's changed cells are computed once, stored as that epoch's
-    cells, and read back for ``on_batch(changed_cells, epoch)``.
+    cells, and read back for ``on_batch(changed_cells, epoch)``. Every
+    ``compact_every`` epochs the cells are compacted into a snapshot.
     """
     def apply(batch: DataFrame, epoch: int) -> None:
         changed = store.write_epoch("cells", batch, epoch)
         if changed.isEmpty():
             return
         on_batch(changed, epoch)
+        if compact_every and epoch % compact_every == compact_every - 1:
+            store.compact(epoch)
 
     writer = (current_cell_updates(reads).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
@@ -161,11 +194,13 @@ def run_stream(reads: DataFrame, store: CellStore, checkpoint: str,
     return writer.start()
 
 
-def maintain_grids(reads: DataFrame, root: str, available_now: bool = True):
+def maintain_grids(reads: DataFrame, root: str, available_now: bool = True,
+                   compact_every: int = 50):
     """Start a stream that keeps every table's grid current under ``root``."""
     store = CellStore(reads.sparkSession, root)
     return run_stream(reads, store, f"{store.root}/_checkpoint",
-                      lambda batch, epoch: update_grids(store, batch, epoch), available_now)
+                      lambda batch, epoch: update_grids(store, batch, epoch), available_now,
+                      compact_every)
 
 
 def current_grids(spark: SparkSession, root: str) -> DataFrame:

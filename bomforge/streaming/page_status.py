@@ -33,7 +33,7 @@ def _statuses(page_dirs: DataFrame, detect_files: DataFrame, reads: DataFrame,
 
 def maintain_page_status(reads: DataFrame, root: str, page_dirs: DataFrame,
                          detect_files: DataFrame, term_map: DataFrame,
-                         available_now: bool = True):
+                         available_now: bool = True, compact_every: int = 50):
     """Start a stream that keeps every listed page's outcome current under ``root``."""
     spark = reads.sparkSession
     store = CellStore(spark, root)
@@ -49,7 +49,8 @@ def maintain_page_status(reads: DataFrame, root: str, page_dirs: DataFrame,
         store.write_epoch("status", _statuses(page_dirs, detect_files, current, term_map, pages),
                           epoch)
 
-    return run_stream(reads, store, f"{store.root}/_checkpoint", update, available_now)
+    return run_stream(reads, store, f"{store.root}/_checkpoint", update, available_now,
+                      compact_every)
 
 
 def current_page_status(spark: SparkSession, root: str) -> DataFrame:

@@ -82,13 +82,15 @@ def test_stream_grids_survive_restart(spark, archive):
     for step, files in enumerate((parts[:2], parts[2:])):
         arrive(files, inbox)
         reads = current_cells.read_reads_stream(spark, inbox, files_per_trigger=1)
-        query = current_cells.maintain_grids(reads, store)
+        # Compacting every second epoch makes later reads start from a snapshot.
+        query = current_cells.maintain_grids(reads, store, compact_every=2)
         query.awaitTermination()
         taken += [p["numInputRows"] for p in query.recentProgress]
         if step == 0:
             assert current_cells.current_grids(spark, store).count() > 0
     # Every read was taken exactly once over both runs.
     assert sum(taken) == Archive(spark, archive).ocr_reads.count()
+    assert any(n.startswith("epoch=") for n in os.listdir(f"{store}/snapshot"))
     got = current_cells.current_grids(spark, store)
     want = jobs.grids_from_ocr_reads(spark, archive)
     same(got, want, ["page_id", "det_idx", "table_name", "row_idx", "cells"])
@@ -174,7 +176,7 @@ def test_stream_page_status_survives_restart(spark, archive):
         arrive(files, inbox)
         reads = current_cells.read_reads_stream(spark, inbox, files_per_trigger=1)
         query = stream_status.maintain_page_status(reads, store, a.page_dirs, a.detect_files,
-                                                   a.term_map)
+                                                   a.term_map, compact_every=1)
         query.awaitTermination()
         taken += [p["numInputRows"] for p in query.recentProgress]
     assert sum(taken) == a.ocr_reads.count()
