@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: int) -> DataFrame:
-    """Target words for each source, from (source, source_size), one row a source.
+    """Target words for each source, from (key, source, source_size), one row a source.
 
     Sources in code-point order, null last, get the weights in turn. They share
     the words of all sources by weight, but none gets more than ``most_copies``
@@ -49,11 +49,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: in
     total, weight = (F.sum(c).over(Window.partitionBy(F.lit(0))) for c in ("source_size", "weight"))
     unit = (total - F.coalesce(F.sum(full).over(before), F.lit(0.0))) / (
         weight - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
-    shared = weighed.select("source", "source_size", "weight", full.alias("full"), unit.alias("unit"))
+    shared = weighed.select("key", "source", "source_size", "weight", full.alias("full"), unit.alias("unit"))
     # The first source that stays below its limit sets the unit for all after it.
     level = F.max(F.when(F.col("unit") * F.col("weight") < F.col("full"), F.col("unit"))).over(
         Window.partitionBy(F.lit(0)))
-    return shared.select("source", "source_size", F.least(
+    return shared.select("key", "source_size", F.least(
         "full", F.coalesce(level * F.col("weight"), F.col("full"))).alias("target"))
 
 
@@ -85,24 +85,24 @@ def thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("key", "below", "used")
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0,), most_copies: int = 3, *, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """How often the mix takes each document, so that the sources meet their target words.
+def measured(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Add to each document its size in words, its source's key and the hash that orders it."""
+    source = F.col(source_col).cast("string")
+    return docs.withColumns({
+        "_size": word_count(F.col(text_col)), "_key": F.coalesce(F.concat(F.lit("="), source), F.lit("")),
+        "_hash": F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 64 - BUCKET_BITS * LEVELS)})
 
-    Returns one row for each row of ``docs``: id, size (words), source_size and
-    target (of its source), and copies. A source's documents are all taken as
-    often as its target holds the source whole; what then remains is made up by
-    one more copy of some. Documents without words have size 0. Rows with equal
-    ids are taken alike. The sources, one row each, are ranked in one task.
+
+def plan(sized: DataFrame, weights: tuple[float, ...], most_copies: int) -> tuple[DataFrame, Column]:
+    """The mix of documents given as key, source, size and hash.
+
+    Returns one row for each source, with its source_size, target and thresholds,
+    and how many copies of a document joined with its source's row are taken.
+    The sources are ranked in one task.
     """
-    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    bits = F.shiftrightunsigned(F.xxhash64("id", F.lit("mix")), 64 - BUCKET_BITS * LEVELS)
-    sized = checkpointed(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        word_count(F.col(text_col)).alias("size")).withColumns({"key": key, "hash": bits}))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    cuts = checkpointed(source_targets(sizes, weights, most_copies).withColumns({"key": key, "whole": whole})
+    cuts = checkpointed(source_targets(sizes, weights, most_copies).withColumn("whole", whole)
                         .withColumn("gap0", F.col("target") - F.col("whole") * F.col("source_size")))
     extra = F.lit(False)
     for k in range(1 + GAP_ROUNDS):
@@ -112,6 +112,39 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0,), most_copies: int =
         cuts = checkpointed(cuts.join(cut.withColumnRenamed("below", f"below{k}"), "key").withColumn(
             f"gap{k + 1}", F.col(f"gap{k}") - F.col("used")).drop("used"))
         extra = extra | (fits & (F.col("hash") < F.col(f"below{k}")))
+    return cuts, F.least(F.col("whole") + extra.cast("long"), F.lit(most_copies))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0,), most_copies: int = 3, *, id_col: str = "doc_id",
+        text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """How often the mix takes each document, so that the sources meet their target words.
+
+    Returns one row for each row of ``docs``: id, size (words), source_size and
+    target (of its source), and copies. A source's documents are all taken as
+    often as its target holds the source whole; what then remains is made up by
+    one more copy of some. Documents without words have size 0. Rows with equal
+    ids are taken alike.
+    """
+    sized = checkpointed(measured(docs.select(id_col, text_col, source_col), id_col, text_col, source_col).select(
+        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col("_size").alias("size"),
+        F.col("_key").alias("key"), F.col("_hash").alias("hash")))
+    cuts, copies = plan(sized, weights, most_copies)
     return sized.drop("source").join(bounded_broadcast(cuts), "key").select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
-        F.least(F.col("whole") + extra.cast("long"), F.lit(most_copies)).alias("copies"))
+        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1.0,), most_copies: int = 3, *,
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix`` takes it.
+
+    Texts are read twice, to plan the mix and to pick from it, but never shuffled.
+    """
+    found = measured(docs, id_col, text_col, source_col)
+    short = {"_size": "size", "_key": "key", "_hash": "hash"}
+    sized = checkpointed(found.select(F.col(source_col).cast("string").alias("source"),
+                                      *[F.col(c).alias(n) for c, n in short.items()]))
+    cuts, copies = plan(sized, weights, most_copies)
+    rows = found.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        *[F.col(c).alias(n) for c, n in short.items()])
+    return rows.join(bounded_broadcast(cuts), "key").select(
+        "row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")

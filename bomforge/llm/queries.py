@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomforge.llm import mixing, packing, simhash
+from bomforge.llm import mixing, packing, quality, repeats, simhash
 
 SEQUENCE_TOKENS = 2048
+# Documents scored below this are rejected.
+GOOD_QUALITY = 0.3
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -40,3 +42,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix(documents(spark, folder), weights=(5, 2, 1), most_copies=3)
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document once passages of 200 bytes that recur anywhere are gone."""
+    return repeats.without_repeats(documents(spark, folder), length=200).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learnt from the labelled ones outside one of five folds."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(quality.fold(F.col("doc_id")) != 0)
+    scored = quality.score(docs.select("doc_id", "text"), quality.train(docs, labels))
+    return scored.select("doc_id", F.coalesce(quality.fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
+                         "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))

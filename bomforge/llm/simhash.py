@@ -148,3 +148,14 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, distance: int =
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return marked.join(named.select("bits", "component_id"), "bits").select(
         id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, words_per_shingle: int = 5, distance: int = 3, *, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their near-duplicates.
+
+    Rows that share that id all stay.
+    """
+    found = near_duplicates(docs, words_per_shingle, distance, id_col=id_col, text_col=text_col)
+    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first")).distinct()
+    return docs.join(first, docs[id_col].eqNullSafe(first["_first"]), "left_semi")
