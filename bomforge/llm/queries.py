@@ -11,9 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomforge.llm import mixing, packing, quality, repeats, simhash
+from bomforge.llm import merkle, mixing, packing, quality, repeats, simhash, urls, vectors
 
 SEQUENCE_TOKENS = 2048
+# Hosts, paths and verdicts that pages are judged by.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 # Documents scored below this are rejected.
 GOOD_QUALITY = 0.3
 
@@ -57,3 +65,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score(docs.select("doc_id", "text"), quality.train(docs, labels))
     return scored.select("doc_id", F.coalesce(quality.fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
                          "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the longest rule that fits its url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited versions, and how alike they are."""
+    return merkle.compare_edited(documents(spark, folder)).drop("edits")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.98)
