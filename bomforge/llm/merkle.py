@@ -24,17 +24,21 @@ from bomforge.llm.ranges import range_number
 CLAUSE = re.compile(rb"[^.,;:!?|]+[.,;:!?|\s]*|[.,;:!?|]+\s*")
 EIGHT_WORDS = re.compile(rb"\s*(?:\S+\s*){1,8}|\s+")
 LONG_CLAUSE = 80
+WORD = re.compile(rb"\S+\s*")
+# Up to this many bytes, differing clauses are compared word by word.
+SHORT_TEXT = 400
 # A section ends after a blank line, or after one paragraph in this many, chosen by its digest.
 SECTION_PARAGRAPHS = 8
 
 
 @dataclass(slots=True)
 class Node:
-    """Digest and size in bytes of a stretch of text, and its parts; leaves have none."""
+    """Digest and size in bytes of a stretch of text, and its parts; leaves have their text instead."""
 
     digest: bytes
     size: int
     parts: list[Node] = field(default_factory=list)
+    text: bytes = b""
 
 
 def joined(parts: list[Node]) -> Node:
@@ -45,7 +49,7 @@ def paragraph(line: bytes) -> Node:
     leaves = []
     for clause in CLAUSE.findall(line):
         for piece in EIGHT_WORDS.findall(clause) if len(clause) > LONG_CLAUSE else (clause,):
-            leaves.append(Node(xxh3_128_digest(piece), len(piece)))
+            leaves.append(Node(xxh3_128_digest(piece), len(piece), [], piece))
     return joined(leaves)
 
 
@@ -88,7 +92,11 @@ def likeness(a: Node, b: Node) -> float:
     while left and right:
         left, right, shared = unmatched(left, right)
         same += shared
-        left, right = ([part for node in side for part in node.parts] for side in (left, right))
+        if min(a.size, b.size) <= SHORT_TEXT and not any(node.parts for node in left + right):
+            # Digests aren't needed for single words.
+            left, right = ([Node(w, len(w)) for node in side for w in WORD.findall(node.text)] for side in (left, right))
+        else:
+            left, right = ([part for node in side for part in node.parts] for side in (left, right))
     return 2 * same / (a.size + b.size)
 
 

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomforge.llm import merkle, mixing, packing, quality, repeats, simhash, urls, vectors
+from bomforge.llm import chat, merkle, mixing, packing, quality, repeats, shards, simhash, urls, vectors
+from bomforge.session import work_folder
 
 SEQUENCE_TOKENS = 2048
 # Hosts, paths and verdicts that pages are judged by.
@@ -81,3 +82,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.98."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.98)
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each sequence of token ids lies in shards written in training order."""
+    return shards.write_in_training_order(
+        documents(spark, folder), tokenizer_file(), work_folder(spark, "shards"), SEQUENCE_TOKENS, key=1)
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with their roles repaired at the least cost, ready to be put together as text."""
+    return chat.format_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))
