@@ -84,22 +84,18 @@ def fillings(supply: Supply, room: int, most_waste: int) -> list[tuple[int, ...]
     larger sum are of interest.
     """
     found: list[tuple[int, tuple[int, ...]]] = []
-    steps = 0
+    steps, single = 0, supply.largest(room)
 
     def extend(left: int, longest: int, chosen: tuple[int, ...]) -> bool:
         """Whether the search may stop: an exact fit was found, or the steps are used up."""
         nonlocal steps
         steps += 1
-        first = n = supply.largest(min(left, longest))
+        n = supply.largest(min(left, longest))
         if n <= 0:
-            if left <= most_waste:
+            if left <= most_waste and (len(chosen) < 2 or room - left > single):
                 found.append((left, chosen))
             return left == 0 or steps >= FILLING_STEPS
         while n > 0:
-            # Pieces no longer than n can't beat the single longest piece once
-            # all of them together stay below it.
-            if n < first and n * (left // n) <= first:
-                break
             supply.take(n)
             stop = extend(left - n, n, (*chosen, n))
             supply.put(n)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts are worked on together up to this many bytes; a longer one goes alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 # Chains are trained in pieces of this many lines at most; all lines count.
 TRAINED_CHAIN = 64
 STEPS = 250
@@ -149,12 +149,17 @@ def adam(gradient, x: np.ndarray, steps: int = STEPS, rate: float = RATE) -> np.
     return x
 
 
-def fit(texts: list[bytes], labels: np.ndarray) -> QualityModel:
+def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     """Fit the field to texts whose lines all carry their text's label (1 good, 0 bad).
 
     Both labels weigh the same in the field; the last step restores their shares.
+    Without any text every document counts as good.
     """
-    lines = line_features(texts)
+    parts = [line_features(chunk) for chunk in texts_in_chunks(texts)]
+    if not parts:
+        parts = [line_features([b""])]
+        labels = np.ones(1, dtype=np.int64)
+    lines = Lines(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("features", "length", "per_text")))
     width = lines.features.shape[1]
     if len(np.unique(labels)) < 2:
         # One label only: that is the answer for every text.
@@ -186,7 +191,7 @@ def fit(texts: list[bytes], labels: np.ndarray) -> QualityModel:
     return QualityModel(model.weights, model.switch, float(slope), float(shift))
 
 
-def texts_in_chunks(column: pa.Array) -> Iterator[list[bytes]]:
+def texts_in_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
     """The texts of a binary column, null as empty, in lists of about ``CHUNK_BYTES``."""
     chunk, size = [], 0
     for text in column:
@@ -210,8 +215,7 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 6000, *, id_
               .orderBy(F.xxhash64(id_col)).limit(most_documents))
     rows = docs.select(id_col, F.col(text_col).cast("binary").alias("_text")).join(
         F.broadcast(chosen), id_col).select("_text", "_label").toArrow()
-    texts = [t or b"" for t in rows["_text"].to_pylist()]
-    return fit(texts, np.array(rows["_label"].to_pylist(), dtype=np.int64))
+    return fit(rows["_text"], np.array(rows["_label"].to_pylist(), dtype=np.int64))
 
 
 def score(docs: DataFrame, model: QualityModel, *, text_col: str = "text", out_col: str = "score") -> DataFrame:

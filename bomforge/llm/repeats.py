@@ -26,9 +26,9 @@ from bomforge.llm.suffixes import deep_shallow_order, prefix_lengths
 
 KEY_BYTES = 64
 # Texts are hashed together up to this many bytes; longer ones in several parts.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 # Anchors that a task gathers before it adds up equal ones.
-HELD_ANCHORS = 2_000_000
+HELD_ANCHORS = 1_000_000
 RESOLVED_ROWS = 50_000
 BASE = 0x5851F42D4C957F2D
 # UTF-8 never uses byte 255, so that every byte can move up and zero stays free.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A worker keeps at most this many chunks, none longer than this many bytes.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 250_000
 REMEMBERED_BYTES = 64
 ID_BYTES = 4
 # Runs of letters (or of any non-ASCII characters), single digits, other runs.
