@@ -59,7 +59,7 @@ CARBON = "碳钢"  # carbon steel
 # Regular expressions for Java (Spark) and DuckDB alike.
 # A whole cell that reads as a number: outer ASCII blanks, sign, digits with
 # an optional point, or a point and digits, an optional exponent.
-NUMBER_PATTERN = r"^[ \t-\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t-\r]*$"
+NUMBER_PATTERN = r"^[ \t-\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t-\r]*\z"
 # Unicode white space at either end of a description segment.
 STRIP_PATTERN = r"^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$"
 # Leading part-name word: letters, at most one of them upper-case.
@@ -99,49 +99,6 @@ TYPE1_FAILED = "type1_failed"
 TITLE_UNREADABLE = "title_unreadable"
 STAMP_FAILED = "stamp_failed"
 
-# Default English-to-Chinese part-name glossary of pipe-support drawings.
-DEFAULT_GLOSSARY = (
-    ("anchor", "锚"),
-    ("angle", "角钢"),
-    ("base plate for type 25", "25基板"),
-    ("channel", "槽钢"),
-    ("clamp base", "线夹底座"),
-    ("clevis with pin", "销型吊耳"),
-    ("dynamic pipe clamp", "动态管夹"),
-    ("dynamic riser clamp", "动态立管夹"),
-    ("eye nut", "环形螺母"),
-    ("hexagonal nut", "六角螺母"),
-    ("i-beam", "工字钢"),
-    ("inlay plate", "镶板"),
-    ("lug", "凸耳"),
-    ("parallel guide", "平行导轨"),
-    ("pipe clamp", "管夹"),
-    ("pipe guide", "导向管座"),
-    ("plate", "钢板"),
-    ("preassembly", "预组装"),
-    ("preset cost", "预设成本"),
-    ("rigid strut", "刚性支撑"),
-    ("s.a.extention", "sa延伸"),
-    ("section", "方形钢管"),
-    ("set up var spring hang", "变量弹簧吊架"),
-    ("shock absorbers", "减震器"),
-    ("spec.extention", "特殊延伸"),
-    ("stop", "止挡块"),
-    ("strap", "绑带"),
-    ("threaded rod", "全螺纹拉杆"),
-    ("threaded stud", "螺纹螺柱"),
-    ("three bolt clamp", "三孔管夹"),
-    ("three way stop", "三路挡块"),
-    ("tie rod", "横拉杆"),
-    ("trapeze", "吊架"),
-    ("two pipe clamp", "双孔管夹"),
-    ("u-bolt", "u型管卡"),
-    ("var. spring hanger", "变量弹簧吊架"),
-    ("vertical pipe clamp", "立式管夹"),
-    ("weld-on bracket", "焊接托架"),
-    ("weld-on clevis w.b.", "u形吊板"),
-)
-
 # Bill-of-materials columns A to M in export order, led by the page id.
 EXPORT_COLUMNS = (
     "page_id",

@@ -25,7 +25,7 @@ from bomforge.functions.text import coerce_number, extract_dimension as extract_
 from bomforge.functions.text import extract_support_code as support_code_of
 from bomforge.functions.text import null_token_cells
 from bomforge.plans import resume, sinks, upsert
-from bomforge.plans.bom import BomBuild, materialize
+from bomforge.plans.bom import BomBuild, GridBuild, materialize
 from bomforge.session import work_folder
 from bomforge.sources import detections as det
 from bomforge.sources import scans
@@ -50,6 +50,11 @@ def _build(spark: SparkSession, root: str, with_pages: bool = True) -> BomBuild:
     return BomBuild(a.page_dirs if with_pages else None, a.detect_files, a.ocr_reads, a.term_map)
 
 
+def _grid_build(spark: SparkSession, root: str) -> GridBuild:
+    a = Archive(spark, root)
+    return GridBuild(None, None, a.ocr_reads, a.term_map)
+
+
 def _cells(spark: SparkSession, root: str) -> DataFrame:
     return grid.assemble_cell_text(Archive(spark, root).ocr_reads)
 
@@ -166,8 +171,9 @@ def regions_from_detections(spark: SparkSession, root: str) -> DataFrame:
     boxes = joined.select("*", *geo.pixel_corners(F.col("width"), F.col("height")),
                           error.alias("error"))
     cols = ["page_id", "det_idx", "label_id", "label_name", "x0", "y0", "x1", "y1", "error"]
-    sinks.write_stage(boxes.select("batch", *cols), f"{out}/regions")
-    return sinks.read_stage(spark, f"{out}/regions").select(*cols)
+    stored = boxes.select("batch", *cols)
+    sinks.write_stage(stored, f"{out}/regions")
+    return sinks.read_stage(spark, f"{out}/regions", stored.schema).select(*cols)
 
 
 def attach_page_images(spark: SparkSession, root: str) -> DataFrame:
@@ -191,14 +197,16 @@ def attach_page_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_files_without_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Pages that have a label file but no flat-mode scan in the inbox."""
+    """Label files whose page has no flat-mode scan in its batch of the inbox."""
     a = Archive(spark, root)
     scanned = a.page_files.where(
         F.col("path").rlike(scans.FLAT_SCAN)
         & F.regexp_extract("path", r"\.([^.]*)$", 1).isin(*scans.SCAN_EXTENSIONS)).select(
+        F.regexp_extract("path", scans.FLAT_SCAN, 1).alias("batch"),
         F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1).alias("page_id"))
-    files = a.detect_files.select(det.paths.result_page(F.col("path")).alias("page_id"), "path")
-    return files.join(scanned, "page_id", "left_anti")
+    files = a.detect_files.select(det.paths.result_page(F.col("path")).alias("page_id"), "path",
+                                  F.regexp_extract("path", "^results/([^/]+)/", 1).alias("batch"))
+    return files.join(scanned, ["batch", "page_id"], "left_anti").select("page_id", "path")
 
 
 # -- cells and grids -------------------------------------------------------------
@@ -223,8 +231,9 @@ def grids_from_ocr_reads(spark: SparkSession, root: str) -> DataFrame:
     """Every table's text grid, stored per batch and read back."""
     grids = grid.grids_from_cells(materialize(_cells(spark, root)))
     out = work_folder(spark, "grids")
-    sinks.write_stage(grids.select("batch", *TK, "table_name", "row_idx", "cells"), out)
-    back = sinks.read_stage(spark, out)
+    stored = grids.select("batch", *TK, "table_name", "row_idx", "cells")
+    sinks.write_stage(stored, out)
+    back = sinks.read_stage(spark, out, stored.schema)
     return back.select(*TK, "table_name", "row_idx", "cells")
 
 
@@ -247,7 +256,7 @@ def write_stage(spark: SparkSession, root: str) -> DataFrame:
     second = grid.grids_from_cells(early).select(
         "batch", *TK, "table_name", "row_idx", "cells").join(even, "batch", "left_semi")
     sinks.write_stage(second, out, even)
-    stored = sinks.read_stage(spark, out).groupBy("batch").agg(F.count(F.lit(1)).alias("n_rows"))
+    stored = sinks.read_stage(spark, out, first.schema).groupBy("batch").agg(F.count(F.lit(1)).alias("n_rows"))
     return batches.join(stored, "batch", "left").select(
         "batch", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
@@ -334,8 +343,8 @@ def type1_filter_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def type1_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every accepted Type 1 table."""
-    b = _build(spark, root)
+    """Lines of every Type 1 grid that is wide enough, detected or not."""
+    b = _grid_build(spark, root)
     return b.all_type1_lines.select(
         *TK, "src_row", "item_no", "name", "name_zh", "spec", "dim3", "quantity", "material",
         "material_class", "unit_weight", "total_weight")
@@ -382,8 +391,8 @@ def type2_fill_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def type2_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every accepted Type 2 table."""
-    b = _build(spark, root)
+    """Lines of every accepted Type 2 grid, detected or not."""
+    b = _grid_build(spark, root)
     return b.all_type2_lines.select(
         *TK, "item_no", "src_row", "is_filled", "name", "name_zh", "spec", "dim3", "quantity",
         "material", "material_class", "unit_weight", "total_weight")
@@ -447,7 +456,7 @@ def bom_from_cells(spark: SparkSession, root: str) -> DataFrame:
     sinks.write_stage(lines, f"{out}/lines")
     sinks.write_stage(b.page_status.join(batches, "page_id", "inner"), f"{out}/page_status")
     sinks.write_stage(b.table_status.join(batches, "page_id", "inner"), f"{out}/table_status")
-    back = sinks.read_stage(spark, f"{out}/lines")
+    back = sinks.read_stage(spark, f"{out}/lines", lines.schema)
     return back.select(*[c for c in lines.columns if c != "batch"])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bomforge.functions import paths
+from bomforge.session import checkpoint_root
 
 IMAGE_EXTENSIONS = ("png", "jpg")
 SPLITS = ("train", "valid", "test")
@@ -61,8 +62,10 @@ def ordered_rank(df: DataFrame, order_cols: list[str], out_col: str) -> DataFram
     per partition) plus its position in its own partition.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # Stored once: counts and ranks must see the same partitions.
+    checkpoint_root(df.sparkSession)
     staged = ordered.withColumn("_p", F.spark_partition_id()).withColumn(
-        "_i", F.monotonically_increasing_id())
+        "_i", F.monotonically_increasing_id()).checkpoint()
     counts = staged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_i0"))
     # One row per partition: a proven bound, safe to broadcast.
     earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

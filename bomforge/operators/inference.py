@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import sys
 import types
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -43,14 +44,25 @@ TK = ["page_id", "det_idx"]
 _CACHE_MODULE = "bomforge_model_cache"
 
 
-def cached_model(factory: Callable[[], object]):
-    """The worker process's instance of the model built by ``factory``."""
+# A worker keeps the models of this many inference steps; earlier ones are dropped.
+KEPT_MODELS = 3
+
+
+def named_factory(factory: Callable[[], object]) -> tuple[str, Callable[[], object]]:
+    """The factory with an id of its own: two factories may share a name, as lambdas do."""
+    return uuid.uuid4().hex, factory
+
+
+def cached_model(named: tuple[str, Callable[[], object]]):
+    """The worker process's instance of the model that a named factory builds."""
     cache = sys.modules.get(_CACHE_MODULE)
     if cache is None:
         cache = sys.modules[_CACHE_MODULE] = types.ModuleType(_CACHE_MODULE)
         cache.models = {}
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
+    key, factory = named
     if key not in cache.models:
+        while len(cache.models) >= KEPT_MODELS:
+            cache.models.pop(next(iter(cache.models)))
         cache.models[key] = factory()
     return cache.models[key]
 
@@ -69,7 +81,7 @@ def _predict(model, pictures: list) -> tuple[list, str | None]:
             try:
                 results.append((model.predict([p])[0], None))
             except Exception as e:
-                results.append((None, f"model_failed: {type(e).__name__}: {e}"[:500]))
+                results.append((None, f"model_failed: {type(e).__name__}: {e}"))
         return results, "retried"
 
 
@@ -89,8 +101,10 @@ def detect_regions(scans: DataFrame, factory: Callable[[], object]) -> DataFrame
     ``scans`` has page_id, batch and content. det_idx is the detection's
     position in the model's output, as in a stored label file.
     """
+    named = named_factory(factory)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = cached_model(factory)
+        model = cached_model(named)
         for pdf in batches:
             rows, pics, owners = [], [], []
             for page_id, batch, content in zip(pdf["page_id"], pdf["batch"], pdf["content"]):
@@ -231,9 +245,11 @@ PREDICTION_SCHEMA = T.StructType([
 
 def recognize_structure(region_images: DataFrame, factory: Callable[[], object]) -> DataFrame:
     """Region images with the structure model's prediction arrays and an error."""
+    named = named_factory(factory)
+
     @F.pandas_udf(PREDICTION_SCHEMA)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = cached_model(factory)
+        model = cached_model(named)
         for pngs in batches:
             rows, pics, slots = [None] * len(pngs), [], []
             for i, data in enumerate(pngs):
@@ -287,8 +303,10 @@ def recognize_text(cell_images: DataFrame, factory: Callable[[], object]) -> Dat
     A cell with no fragments gives no row; a cell that could not be read
     gives one row with NULL text and its error.
     """
+    named = named_factory(factory)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = cached_model(factory)
+        model = cached_model(named)
         for pdf in batches:
             rows, pics, owners = [], [], []
             keys = zip(pdf["page_id"], pdf["det_idx"], pdf["row_idx"], pdf["col_idx"])
@@ -338,3 +356,23 @@ def fragments_as_reads(fragments: DataFrame, cell_images: DataFrame, tables: Dat
         F.when(~failed, F.coalesce(F.transform("_f", lambda x: x["score"]),
                                    F.array().cast("array<double>"))).alias("scores"),
         F.col("_error").alias("error"), F.current_timestamp().alias("read_at"))
+
+
+def tables_without_cells_as_reads(tables: DataFrame, cell_images: DataFrame, errors: DataFrame,
+                                  run_id: int) -> DataFrame:
+    """One read of the first cell for every table that has no cell images.
+
+    ``tables`` has TK, batch and table_name; ``errors`` has TK and error, for
+    tables whose image or structure failed. Such a table's read failed with that
+    error, so the table counts as unreadable; any other has one empty cell.
+    """
+    why = errors.groupBy(*TK).agg(F.max("error").alias("error"))
+    bare = tables.join(cell_images.select(*TK).distinct(), TK, "left_anti").join(why, TK, "left")
+    fine = F.col("error").isNull()
+    return bare.select(
+        F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id", F.lit("/ocr/"), "table_name",
+                 F.lit("/cell_0_0.jpg")).alias("cell_path"),
+        F.lit(run_id).cast("long").alias("run_id"),
+        F.when(fine, F.array().cast("array<string>")).alias("texts"),
+        F.when(fine, F.array().cast("array<double>")).alias("scores"),
+        "error", F.current_timestamp().alias("read_at"))

@@ -305,3 +305,32 @@ class BomBuild:
         return j.select("page_id", "det_idx", "label_name", status.alias("status"),
                         F.when(status == config.OK, lines).otherwise(F.lit(0)).cast("long")
                         .alias("n_lines"))
+
+
+class GridBuild(BomBuild):
+    """Lines of all stored parts lists, whether or not a detection names them.
+
+    Tables come from the cells themselves. A failed read rules out a Type 2 list,
+    whose numbering needs every row, but not the other rows of a Type 1 list.
+    """
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        type1_list = F.col("table_name").startswith(config.TABLE_CLASSES[config.TYPE1_CLASS] + "-")
+        return super().facts.withColumn("any_failed", F.col("any_failed") & ~type1_list)
+
+    @cached_property
+    def detections(self) -> DataFrame:
+        name = F.regexp_extract("table_name", "^(.*)-[0-9]+$", 1)
+        label = F.lit(None).cast("int")
+        for class_id in (config.TYPE1_CLASS, config.TYPE2_CLASS):
+            label = F.when(name == config.TABLE_CLASSES[class_id], class_id).otherwise(label)
+        return self.facts.select("batch", "page_id", "det_idx", label.alias("label_id"),
+                                 name.alias("label_name"), "table_name")
+
+    @cached_property
+    def _page_carry(self) -> DataFrame:
+        """Nothing is known of the pages."""
+        nothing = [F.lit(None).cast("string").alias(c)
+                   for c in ("page_status", "support_code", "title_ref")]
+        return self.facts.select("page_id", *nothing).distinct()

@@ -99,7 +99,10 @@ def recognize_pages(page_files: DataFrame, models: Models, run_id: int = 1,
     cell_images = materialize(inf.crop_cells(region_images, cell_boxes))
     fragments = materialize(inf.recognize_text(cell_images, models.reader))
     tables = regions.select(*TK, "batch", "table_name")
-    reads = inf.fragments_as_reads(fragments, cell_images, tables, run_id)
+    errors = region_images.where("png IS NULL").select(*TK, "error").union(
+        predicted.where("pred.error IS NOT NULL").select(*TK, "pred.error"))
+    reads = inf.fragments_as_reads(fragments, cell_images, tables, run_id).union(
+        inf.tables_without_cells_as_reads(tables, cell_images, errors, run_id))
     cells = grid.assemble_cell_text(reads)
     grids = grid.grids_from_cells(cells)
     return Recognized(scans, detections, label_files, regions, region_images, boxes, cell_boxes,

@@ -589,12 +589,23 @@ SELECT s.page_id, s.det_idx, s.label_name, s.status,
        ELSE 0 END AS n_lines
 FROM status s LEFT JOIN t1_counts c USING (page_id, det_idx)"""
 
-TYPE1_LINES = "WITH RECURSIVE " + _BOM + """
+# The same over all stored parts lists, detected or not; a failed read rules out
+# Type 2 lists only.
+_ALL_LISTS = _BOM.replace("FROM regions r LEFT JOIN extents e", """FROM (
+    SELECT DISTINCT page_id, det_idx, table_name,
+      CASE WHEN table_name LIKE 'Bracket\\_Need\\_Type1-%' ESCAPE '\\' THEN 0
+           WHEN table_name LIKE 'Bracket\\_Need\\_Type2-%' ESCAPE '\\' THEN 1 END AS label_id,
+      regexp_extract(table_name, '^(.*)-[0-9]+$', 1) AS label_name
+    FROM cells) r LEFT JOIN extents e""").replace(
+    "coalesce(e.any_failed, false) AS any_failed",
+    "coalesce(e.any_failed, false) AND r.label_id <> 0 AS any_failed")
+
+TYPE1_LINES = "WITH RECURSIVE " + _ALL_LISTS + """
 SELECT page_id, det_idx, src_row, item_no, name, name_zh, spec, dim3, quantity, material,
   material_class, unit_weight, total_weight
 FROM t1_lines"""
 
-TYPE2_LINES = "WITH RECURSIVE " + _BOM + """
+TYPE2_LINES = "WITH RECURSIVE " + _ALL_LISTS + """
 SELECT page_id, det_idx, item_no, src_row, is_filled, name, name_zh, spec, dim3, quantity,
   material, material_class, unit_weight, total_weight
 FROM t2_lines"""
@@ -651,13 +662,15 @@ SELECT batch, page_id, det_idx, line, reason FROM detections WHERE NOT valid"""
 
 LABEL_FILES_WITHOUT_SCAN = r"""
 WITH scanned AS (
-  SELECT regexp_extract(path, '([^/]*)\.[^./]*$', 1) AS page_id FROM page_files
+  SELECT regexp_extract(path, '^inbox/([^/]+)/', 1) AS batch,
+    regexp_extract(path, '([^/]*)\.[^./]*$', 1) AS page_id FROM page_files
   WHERE regexp_matches(path, '^inbox/([^/]+)/([^/]+)$')
     AND regexp_extract(path, '\.([^.]*)$', 1) IN ('png', 'jpg')),
 labels AS (
-  SELECT nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 2), '') AS page_id, path
+  SELECT regexp_extract(path, '^results/([^/]+)/', 1) AS batch,
+    nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 2), '') AS page_id, path
   FROM detect_files)
-SELECT page_id, path FROM labels WHERE page_id NOT IN (SELECT page_id FROM scanned)"""
+SELECT page_id, path FROM labels ANTI JOIN scanned USING (batch, page_id)"""
 
 STORED_SPLITS = "WITH " + _SAMPLES + """,
 names(split) AS (VALUES ('train'), ('valid'), ('test'))

@@ -47,8 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is used as is.
-    Only when no folder is configured (a local run) is a private temporary
-    folder created and registered as the checkpoint folder.
+    A local run without one gets a private temporary folder; a cluster's executors
+    couldn't see that, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="bomforge-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")

@@ -164,11 +164,13 @@ class CellStore:
 
 def update_grids(store: CellStore, changed: DataFrame, epoch: int) -> None:
     """Rebuild and store the grids of the tables whose cells changed in this epoch."""
-    touched = store.write_epoch("tables", changed.select(*TK).distinct(), epoch)
+    touched = changed.select(*TK).distinct()
     cells = grid.cells_from_current(grid.current_reads(cells_as_reads(
         store.latest_cells(touched))))
     grids = grid.grids_from_cells(cells).select(*TK, "table_name", "row_idx", "cells")
     store.write_epoch("grids", grids, epoch)
+    # Last, so that a reader finds the old grids until the new ones are there.
+    store.write_epoch("tables", touched, epoch)
 
 
 def run_stream(reads: DataFrame, store: CellStore, checkpoint: str,

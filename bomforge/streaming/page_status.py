@@ -44,10 +44,12 @@ def maintain_page_status(reads: DataFrame, root: str, page_dirs: DataFrame,
         store.write_epoch("pages", base.select("page_id"), BASELINE_EPOCH)
 
     def update(changed: DataFrame, epoch: int) -> None:
-        pages = store.write_epoch("pages", changed.select("page_id").distinct(), epoch)
+        pages = changed.select("page_id").distinct()
         current = cells_as_reads(store.latest_cells(pages))
         store.write_epoch("status", _statuses(page_dirs, detect_files, current, term_map, pages),
                           epoch)
+        # Last, so that a reader finds the old outcomes until the new ones are there.
+        store.write_epoch("pages", pages, epoch)
 
     return run_stream(reads, store, f"{store.root}/_checkpoint", update, available_now,
                       compact_every)

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from bomforge import config
 from bomforge.operators import type2
-from bomforge.operators.glossary import default_glossary
 from bomforge.operators.grid import assemble_cell_text, grid_rows
 from bomforge.operators.tables import table_facts
 from bomforge.functions.text import null_token_cells
 from bomforge.plans.bom import BomBuild
-from tests.conftest import detect_files_df, ocr_reads_df, page_dirs_df, reads_of_grid
+from tests.conftest import detect_files_df, ocr_reads_df, page_dirs_df, reads_of_grid, term_map_df
 
 E = ""  # an empty cell, missing once loaded
 
@@ -57,6 +56,8 @@ TYPE2_LINES = [
     (6.0, 4, False, "STRAP", "绑带", "40x4", "1", "08X18H10T", "碳钢", "0.4"),
 ]
 
+# The part names that the tests' lists use.
+TERMS = [("angle", "角钢"), ("eye nut", "环形螺母"), ("pipe clamp", "管夹"), ("plate", "钢板"), ("strap", "绑带")]
 TITLE = [["No.10ABC20BQ0001-R2", "-", "-"], ["-", "-", "-"], ["-", "-", "B"]]
 
 
@@ -73,7 +74,7 @@ def build(spark, pages):
         bodies[("B01-01", page_id)] = "\n".join(lines) + "\n"
         dirs[("B01-01", page_id)] = done
     return BomBuild(page_dirs_df(spark, dirs), detect_files_df(spark, bodies),
-                    ocr_reads_df(spark, reads), default_glossary(spark))
+                    ocr_reads_df(spark, reads), term_map_df(spark, TERMS))
 
 
 LINE_COLS = ["name", "name_zh", "spec", "dim3", "quantity", "material", "material_class",

@@ -39,8 +39,7 @@ def big_archive(spark, root):
         "ocr_reads": ocr_reads_df(spark, reads),
         "detect_files": detect_files_df(spark, {("B00-00", page): body}),
         "page_dirs": page_dirs_df(spark, {("B00-00", page): True}),
-        "term_map": spark.createDataFrame([(t, z) for t, z in config.DEFAULT_GLOSSARY],
-                                          SCHEMAS["term_map"]),
+        "term_map": spark.createDataFrame([("plate", "钢板"), ("lug", "凸耳")], SCHEMAS["term_map"]),
     }
     for name, df in tables.items():
         df.coalesce(1).write.parquet(f"{root}/{name}.parquet")

@@ -48,7 +48,7 @@ def test_write_stage_replaces_only_the_batches_written(spark):
     sinks.write_stage(first, out)
     second = spark.createDataFrame([("B1", "p1", 10)], "batch string, page_id string, v int")
     sinks.write_stage(second, out, ["B1", "B3"])
-    got = sorted(tuple(r) for r in sinks.read_stage(spark, out).select("batch", "page_id", "v")
+    got = sorted(tuple(r) for r in sinks.read_stage(spark, out, first.schema).select("batch", "page_id", "v")
                  .collect())
     assert got == [("B1", "p1", 10), ("B2", "p3", 3)]
 
