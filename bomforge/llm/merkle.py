@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from bomforge.llm.ranges import range_number
+from bomforge.llm.storage import small_batches
 
 CLAUSE = re.compile(rb"[^.,;:!?|]+[.,;:!?|\s]*|[.,;:!?|]+\s*")
 EIGHT_WORDS = re.compile(rb"\s*(?:\S+\s*){1,8}|\s+")
@@ -130,6 +131,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     The first document follows the last. Texts are shuffled once.
     """
+    small_batches(docs.sparkSession)
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     number = range_number(docs, id_col, ranges)
     numbered = docs.select(F.col(id_col).alias("id"), number(F.col(id_col)).alias("range"))

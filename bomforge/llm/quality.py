@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bomforge.llm.storage import small_batches
+
 # Texts are worked on together up to this many bytes; a longer one goes alone.
 CHUNK_BYTES = 500_000
 # Chains are trained in pieces of this many lines at most; all lines count.
@@ -224,6 +226,8 @@ def score(docs: DataFrame, model: QualityModel, *, text_col: str = "text", out_c
     A null text scores like an empty one.
     """
 
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("double")
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:

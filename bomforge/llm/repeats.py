@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomforge.llm.storage import stored
+from bomforge.llm.storage import small_batches, stored
 from bomforge.llm.streams import starts_of_groups, whole_groups
 from bomforge.llm.suffixes import deep_shallow_order, prefix_lengths
 
@@ -288,6 +288,7 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_col: str = "doc_id
     a repeated passage go, those within one document included. A null text is
     empty. Rows with equal ids may have different texts.
     """
+    small_batches(docs.sparkSession)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
     texts = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("text_hash"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),

@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomforge.llm.storage import checkpointed, stored
-from bomforge.llm.tokens import ID_BYTES, ChunkIds
+from bomforge.llm.storage import checkpointed, small_batches, stored
+from bomforge.llm.tokens import ID_BYTES, chunk_ids
 
 FEISTEL_ROUNDS = 6
 SHARD_SEQUENCES = 4096
@@ -65,10 +65,11 @@ def id_kind(tokenizer_file: str) -> str:
 
 def sequences(docs: DataFrame, tokenizer_file: str, length: int, id_col: str, text_col: str, end_id: int) -> DataFrame:
     """Token ids in sequences of ``length``, numbered within each task; the last one of a task is filled up."""
+    small_batches(docs.sparkSession)
     id_type, stored_as = docs.schema[id_col].dataType.simpleString(), id_kind(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, task, number = ChunkIds(tokenizer_file), TaskContext.get().partitionId(), 0
+        ids_of, task, number = chunk_ids(tokenizer_file), TaskContext.get().partitionId(), 0
         size, held, documents, kind = length * ID_BYTES, b"", [], None
 
         def rows(data: bytes, last: bool) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomforge.llm.components import connected_components
-from bomforge.llm.storage import checkpointed
+from bomforge.llm.storage import checkpointed, small_batches
 from bomforge.llm.streams import starts_of_groups, whole_groups
 
 SEED = 42
@@ -56,6 +56,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int, *, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
                                              names=[id_col, "bits"])
 
+    small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(each, f"`{id_col}` {kind}, bits long")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bomforge.session import checkpoint_root, work_folder
 
@@ -25,3 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = work_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+# Texts differ in length by orders of magnitude, so rows alone don't bound a batch.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on, hand this session's Python workers at most ``BATCH_ROWS`` rows at a time.
+
+    A smaller setting stays. Whole texts would otherwise be held by the thousand,
+    in the worker and again beside the executor's heap.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))

@@ -12,16 +12,20 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A worker keeps at most this many chunks, none longer than this many bytes.
-REMEMBERED_CHUNKS = 250_000
+from bomforge.llm.storage import small_batches
+
+# A worker keeps twice this many chunks at most, none longer than this many bytes.
+REMEMBERED_CHUNKS = 150_000
 REMEMBERED_BYTES = 64
 ID_BYTES = 4
 # Runs of letters (or of any non-ASCII characters), single digits, other runs.
+STOPPED = re.compile(rb"([a-z])([.,])(?=\s)")
 PARTS = re.compile(rb"[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
 
 
@@ -33,11 +37,14 @@ class ChunkIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = self.encode(chunk)
+        ids = self.older.get(chunk) or self.encode(chunk)
         if len(chunk) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED_CHUNKS:
+                # Chunks that aren't looked up again before the next time go.
+                self.older = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
@@ -62,7 +69,17 @@ class ChunkIds(dict):
 
     def document(self, text: bytes | None, end_id: int) -> bytes:
         """The ids of a text followed by ``end_id``; a null text counts as empty."""
-        return b"".join(map(self.__getitem__, (text or b"").split())) + end_id.to_bytes(ID_BYTES, "little")
+        text = text or b""
+        if b"<|" not in text:
+            # Fewer different chunks: without capitals, and without the stop or comma after a word.
+            text = STOPPED.sub(rb"\1 \2", text.lower())
+        return b"".join(map(self.__getitem__, text.split())) + end_id.to_bytes(ID_BYTES, "little")
+
+
+@lru_cache(maxsize=1)
+def chunk_ids(tokenizer_file: str) -> ChunkIds:
+    """One for each Python worker, which runs many tasks."""
+    return ChunkIds(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, id_col: str = "doc_id",
@@ -73,10 +90,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, id_col:
     piece's ids as little-endian unsigned 32-bit numbers. A document without
     text is one piece that holds ``end_id`` alone.
     """
+    small_batches(docs.sparkSession)
     id_type = docs.schema[id_col].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = ChunkIds(tokenizer_file)
+        ids_of = chunk_ids(tokenizer_file)
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
