@@ -40,25 +40,25 @@ def scan_cell_images(reads: DataFrame) -> DataFrame:
                          "det_idx", "row_idx", "col_idx", "n_reads")
 
 
-def current_reads(reads: DataFrame) -> DataFrame:
+def current_reads(reads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The current read of every cell, one row per cell.
 
     Columns: batch, page_id, det_idx, table_name, row_idx, col_idx, run_id,
-    read_at, texts, error, failed.
+    read_at, texts, error, failed, and the ``carry`` columns of the same read.
     """
     parsed = parse_cell_paths(reads).where(
         F.col("page_id").isNotNull() & F.col("det_idx").isNotNull()
         & F.col("row_idx").isNotNull() & F.col("col_idx").isNotNull())
     latest = F.max(F.struct(
         F.col("read_at"), F.col("run_id"), F.col("texts"), F.col("error"),
-        F.col("batch"), F.col("table_name"))).alias("cur")
+        F.col("batch"), F.col("table_name"), *[F.col(c) for c in carry])).alias("cur")
     picked = parsed.groupBy(*CELL_KEY).agg(latest)
     return picked.select(
         F.col("cur.batch").alias("batch"), "page_id", "det_idx",
         F.col("cur.table_name").alias("table_name"), "row_idx", "col_idx",
         F.col("cur.run_id").alias("run_id"), F.col("cur.read_at").alias("read_at"),
         F.col("cur.texts").alias("texts"), F.col("cur.error").alias("error"),
-        F.col("cur.texts").isNull().alias("failed"))
+        F.col("cur.texts").isNull().alias("failed"), *[F.col(f"cur.{c}").alias(c) for c in carry])
 
 
 def assemble_cell_text(reads: DataFrame) -> DataFrame:

@@ -852,3 +852,72 @@ EXPORTED_RECORDS = "WITH RECURSIVE " + _BOM + f"""
 SELECT page_id, line_no, support_code, title_ref, {_java_double_text('item_no')} AS item_no,
   name, name_zh, spec, dim3, quantity, material, material_class, unit_weight, total_weight
 FROM stamped"""
+
+# -- reports --------------------------------------------------------------------------
+def _number(x: str) -> str:
+    return (f"CASE WHEN {_is_number(x)} "
+            f"THEN TRY_CAST(regexp_extract({x}, '{_NUMBER}', 1) AS DOUBLE) END")
+
+
+def _bare(x: str) -> str:
+    return f"nullif(regexp_replace({x}, '{_STRIP}', '', 'g'), '')"
+
+
+PART_TOTALS = "WITH RECURSIVE " + _BOM + f"""
+SELECT {_bare('name_zh')} AS name_zh, {_bare('spec')} AS spec, {_bare('material')} AS material,
+  count(*) AS n_lines, count(DISTINCT page_id) AS n_pages,
+  sum({_number('quantity')}) AS quantity, sum({_number('total_weight')}) AS weight,
+  count(*) - count({_number('quantity')}) AS n_no_quantity,
+  count(*) - count({_number('total_weight')}) AS n_no_weight
+FROM stamped WHERE NOT is_filled GROUP BY 1, 2, 3"""
+
+EXPORTED_MERGED_LINES = "WITH RECURSIVE " + _BOM + f"""
+SELECT page_id, line_no, NULL AS support_code, NULL AS title_ref, NULL AS reserved,
+  {_java_double_text('item_no')} AS item_no, name, name_zh, spec, dim3, quantity, material,
+  material_class, unit_weight, total_weight
+FROM merged"""
+
+DOUBTFUL_LINES = "WITH RECURSIVE " + _BOM + """,
+scored AS (
+  SELECT page_id, det_idx, row_idx, col_idx, cell_path, array_to_string(texts, '') AS text,
+    list_min(list_filter(scores, lambda s: s IS NOT NULL AND NOT isnan(s))) AS score
+  FROM ranked_reads WHERE rn = 1),
+worst AS (
+  SELECT *, count(*) OVER (PARTITION BY page_id, det_idx, row_idx) AS n_doubtful,
+    row_number() OVER (PARTITION BY page_id, det_idx, row_idx ORDER BY score, col_idx) AS place
+  FROM scored WHERE score < 0.6)
+SELECT s.page_id, s.line_no, w.n_doubtful, w.score AS min_score, w.cell_path, w.text
+FROM stamped s JOIN worst w
+  ON w.page_id = s.page_id AND w.det_idx = s.det_idx AND w.row_idx = s.src_row
+WHERE w.place = 1 AND NOT s.is_filled"""
+
+PIPE_LINES = "WITH fields AS (" + TITLE_FIELDS + "), " + _GRIDS + """
+SELECT r.page_id, r.det_idx, r.row_idx, f.support_code, f.title_ref, h.cells AS headings, r.cells
+FROM loaded r JOIN loaded h ON h.page_id = r.page_id AND h.det_idx = r.det_idx AND h.row_idx = 0
+LEFT JOIN fields f ON f.page_id = r.page_id
+WHERE r.row_idx > 0 AND starts_with(r.table_name, 'Pipe_Need_Type1-')"""
+
+# The same build from the reads of each table's first run alone.
+_FIRST_RUN_BOM = _BOM.replace("FROM ocr_reads r)", r"""FROM (
+    SELECT * EXCLUDE (first_run) FROM (
+      SELECT *, first_value(run_id) OVER (
+        PARTITION BY regexp_extract(cell_path, '^(.*)/[^/]*$', 1) ORDER BY read_at, run_id) AS first_run
+      FROM ocr_reads) WHERE run_id = first_run) r)""")
+_VERSION = """
+SELECT *, CAST(CASE WHEN layout = 1 THEN src_row ELSE item_no END AS DOUBLE) AS position FROM stamped"""
+_COMPARED = ("support_code", "title_ref", "item_no", "name", "name_zh", "spec", "dim3", "quantity", "material",
+             "material_class", "unit_weight", "total_weight")
+
+CHANGED_LINES = "WITH old AS (WITH RECURSIVE " + _FIRST_RUN_BOM + _VERSION + """),
+new AS (WITH RECURSIVE """ + _BOM + _VERSION + """),
+compared AS (
+  SELECT coalesce(n.page_id, o.page_id) AS page_id, coalesce(n.layout, o.layout) AS layout,
+    coalesce(n.position, o.position) AS position,
+    CASE WHEN o.page_id IS NULL THEN 'added' WHEN n.page_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    list_filter([""" + ", ".join(
+        f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED) + """],
+      lambda c: c IS NOT NULL) AS columns
+  FROM old o FULL JOIN new n
+    ON n.page_id = o.page_id AND n.layout = o.layout AND n.position = o.position)
+SELECT page_id, layout, position, change, CASE WHEN change = 'changed' THEN columns END AS changed_columns
+FROM compared WHERE len(columns) > 0"""
