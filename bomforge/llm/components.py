@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from bomforge.llm.storage import checkpointed
 
+# The rows of one group are shared out between this many tasks at most.
+PARTS = 256
+
 
 class Forest:
     """Union-find over the links seen by one task; the smallest node is a tree's root."""
@@ -52,6 +55,18 @@ def spanning_links(links: DataFrame) -> DataFrame:
     return links.select("a", "b").mapInArrow(reduce, "a long, b long")
 
 
+def with_least(rows: DataFrame, key: str, value: str, out_col: str) -> DataFrame:
+    """Add the smallest ``value`` of the rows that have the same ``key``.
+
+    A key may hold any share of the rows: they are dealt by their values into
+    parts, and the result is brought to each part. Rows without a key go.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(PARTS)).cast("int"))
+    least = dealt.groupBy(key, "_part").agg(F.min(value).alias("_least")).groupBy(key).agg(
+        F.min("_least").alias(out_col), F.collect_list("_part").alias("_parts"))
+    return dealt.join(least.select(key, out_col, F.explode("_parts").alias("_part")), [key, "_part"]).drop("_part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Nodes and the smallest node of their component, from links (a, b) between long ids.
 
@@ -68,9 +83,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return down
         before = state
         both = down.union(down.select("root", "node"))
-        least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
-        large = both.join(least, "node").where("root > node").select(
-            F.col("root").alias("node"), F.col("least").alias("root"))
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = large.join(least, "node").where("root != least").select("root", "least").union(least)
-        down = checkpointed(small.toDF("node", "root").distinct())
+        large = with_least(both, "node", "root", "least").where("root > node").select(
+            F.col("root").alias("node"), F.least("node", "least").alias("root"))
+        small = with_least(large, "node", "root", "least").select(F.inline(F.array(*[
+            F.struct(F.col(c).alias("node"), F.col("least").alias("root")) for c in ("node", "root")])))
+        down = checkpointed(small.where("node != root").distinct())

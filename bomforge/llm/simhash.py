@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomforge.llm.components import connected_components
+from bomforge.llm.components import connected_components, with_least
 from bomforge.llm.storage import checkpointed, small_batches
 from bomforge.llm.streams import starts_of_groups, whole_groups
 
@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, distance: int =
     roots = connected_components(close_links(share_out(blocks, keys), [*keys, "part"], distance))
     rooted = texts.join(roots, texts["bits"] == roots["node"], "left").select(
         "bits", "first", F.coalesce("root", "bits").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    named = with_least(rooted, "root", "first", "component_id")
     return marked.join(named.select("bits", "component_id"), "bits").select(
         id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

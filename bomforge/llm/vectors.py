@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomforge.llm.components import connected_components
+from bomforge.llm.components import connected_components, with_least
 from bomforge.llm.storage import checkpointed
 
 # Centroids are fitted to this many vectors at most, chosen by a hash.
@@ -248,8 +248,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, *, id
     roots = connected_components(links).withColumnRenamed("node", "class")
     linked = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     named = classes.join(roots, "class", "left").join(linked, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    smallest = named.groupBy("root").agg(F.min("first").alias("smallest"))
-    found = named.join(smallest, "root").select(
+    found = with_least(named, "root", "first", "smallest").select(
         F.col("label").alias("_label"), F.col("embedding").alias("_embedding"), "smallest",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     same = valid & (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))

@@ -390,3 +390,20 @@ def test_sources_meet_their_targets(spark):
     copies = Counter(r.doc_id for r in mixing.mixed_documents(docs, (5, 2, 1), 3).collect())
     assert copies == Counter({r.doc_id: r["copies"] for r in mixed})
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_components_of_stars_chains_and_a_large_group(spark):
+    """Links run either way, repeat and join nodes to themselves; one component has most of the nodes."""
+    rng = random.Random(5)
+    chain = [(n, n + 1) for n in range(1000, 1060)]
+    star = [(5000, n) for n in range(100, 500)]
+    loose = [(rng.randrange(6000, 6200), rng.randrange(6000, 6200)) for _ in range(90)]
+    links = chain + star + loose + [(7, 7), (-3, 9), (9, -3), (9, -3)]
+    links = [(b, a) if rng.random() < 0.5 else (a, b) for a, b in links]
+    rng.shuffle(links)
+    least = {n: n for link in links for n in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(7))
+    assert sorted(map(tuple, found.collect())) == sorted((n, m) for n, m in least.items() if n != m)
