@@ -20,7 +20,8 @@ def physical_plan(df) -> str:
 @pytest.fixture(scope="module")
 def build(spark, data_dir):
     a = Archive(spark, os.path.join(data_dir, "sf0.001"))
-    return BomBuild(a.page_dirs, a.detect_files, a.ocr_reads, a.term_map)
+    # Stored stages would hide the steps before them.
+    return BomBuild(a.page_dirs, a.detect_files, a.ocr_reads, a.term_map, materialize_cells=False)
 
 
 @pytest.mark.parametrize("stage", ["cells", "tables", "page_outcomes", "part_rows",
