@@ -74,7 +74,8 @@ def scan_quarantine(page_files: DataFrame) -> DataFrame:
              .when(~flat, "in_subfolder")
              .when(empty | (F.length("content") == 0), "empty"))
     staged = page_files.select("path", "size_bytes", "content", cheap.alias("_cheap"))
-    # Only files that pass the cheap checks are decoded.
+    # Only files that pass the cheap checks are decoded: Python gets no bytes of the others.
+    staged = staged.withColumn("content", F.when(F.col("_cheap").isNull(), F.col("content")))
     decoded = F.when(F.col("_cheap").isNull(), image_info("content").getField("decoded"))
     checked = staged.select("path", "size_bytes", "_cheap", decoded.alias("_decoded"))
     reason = F.coalesce(F.col("_cheap"), F.when(~F.col("_decoded"), F.lit("undecodable")))
