@@ -17,10 +17,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomforge.llm.storage import small_batches, stored
+from bomforge.llm.storage import checkpointed, small_batches, stored
 from bomforge.llm.streams import starts_of_groups, whole_groups
 from bomforge.llm.suffixes import deep_shallow_order, prefix_lengths
 
@@ -29,6 +30,7 @@ KEY_BYTES = 64
 PART_BYTES = 1 << 18
 # Anchors that a task gathers before it adds up equal ones.
 HELD_ANCHORS = 1_000_000
+# Stretches that a task sorts together; more with one anchor are told apart by further bytes first.
 RESOLVED_ROWS = 50_000
 BASE = 0x5851F42D4C957F2D
 # UTF-8 never uses byte 255, so that every byte can move up and zero stays free.
@@ -154,23 +156,25 @@ def anchor_rows(texts: DataFrame, length: int, counted: bool) -> DataFrame:
 def recurring(found: DataFrame) -> DataFrame:
     """Of counted anchors with a key that recurs, one for each different stretch, with ``count`` and ``others``.
 
-    ``others`` tells whether there are different stretches with the same key.
+    ``others`` tells whether there may be different stretches with the same key.
+    A key may hold any share of the anchors, so ranges and tables may end within one.
     """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"]):
+        for table in whole_groups(batches, ["key", "stretch"]):
             start = starts_of_groups(table, ["key", "stretch"])
             first = np.flatnonzero(start)
             count = np.add.reduceat(table["count"].to_numpy(), first)
             key = np.cumsum(starts_of_groups(table, ["key"])[first]) - 1
-            others = np.bincount(key)[key] > 1
+            # The first and the last key may have more stretches elsewhere.
+            others = (np.bincount(key)[key] > 1) | (key == 0) | (key == key[-1])
             kept = others | (count > 1)
             yield from (table.drop_columns("count").take(pa.array(first[kept]))
                         .append_column("count", pa.array(count[kept]))
                         .append_column("others", pa.array(others[kept])).combine_chunks().to_batches())
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema) + ", others boolean"
-    return found.repartition("key").sortWithinPartitions("key", "stretch").mapInArrow(pick, schema)
+    return found.repartitionByRange("key", "stretch").sortWithinPartitions("key", "stretch").mapInArrow(pick, schema)
 
 
 def repeated_passages(key: np.ndarray, stretches: list[bytes], before: np.ndarray, more: np.ndarray,
@@ -250,6 +254,66 @@ def cut_stretches(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
     return with_lists(texts, lists, "inner").mapInArrow(cut, schema)
 
 
+def told_apart(stretches: DataFrame, width: int, seed: int, length: int) -> DataFrame:
+    """Divide stretches by the places of their passages, ``width`` to a part, and give each part a key of more bytes.
+
+    All passages of a part have the anchor and some bytes around it in common,
+    the more the fewer places there are. Those bytes and the old key make the new
+    one, so that equal passages stay together.
+    """
+    names = stretches.columns
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys, firsts, befores, mores, pieces = [], [], [], [], [], []
+            columns = [batch.column(c).to_pylist() for c in ("key", "first", "before", "more", "bytes")]
+            for row, (key, first, before, more, data) in enumerate(zip(*columns, strict=True)):
+                for low in range((before - more) // width * width, before + 1, width):
+                    high = min(low + width - 1, length - KEY_BYTES)
+                    common = data[before - low:before - high + length]
+                    far, near = min(high, before), max(low, before - more)
+                    rows.append(row)
+                    keys.append(xxhash.xxh64_intdigest(b"%d %d " % (key, low) + common, seed))
+                    firsts.append(first + before - far)
+                    befores.append(far)
+                    mores.append(far - near)
+                    pieces.append(data[before - far:before - near + length])
+            values = {"key": pa.array(np.array(keys, np.uint64).view(np.int64)), "first": pa.array(firsts, pa.int64()),
+                      "before": pa.array(befores, pa.int32()), "more": pa.array(mores, pa.int32()),
+                      "bytes": pa.array(pieces, pa.binary())}
+            same = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [values[n] if n in values else batch.column(n).take(same) for n in names], names=names)
+
+    return stretches.mapInArrow(divide, stretches.schema)
+
+
+def partly_repeated_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Spans of passages that different stretches around one anchor share, however many there are.
+
+    Stretches of an anchor with more than RESOLVED_ROWS are told apart by ever
+    more bytes, until few enough are left together or all that are left are equal.
+    """
+    # One key for RESOLVED_ROWS rows at most, so these tables are small.
+    large = F.broadcast(checkpointed(wanted.groupBy("key").count().where(F.col("count") > RESOLVED_ROWS)))
+    if large.isEmpty():
+        return spans_within_stretches(cut_stretches(texts, wanted, length), length)
+    spans = spans_within_stretches(cut_stretches(texts, wanted.join(large, "key", "left_anti"), length), length)
+    left = cut_stretches(texts, wanted.join(large, "key", "left_semi"), length)
+    width, seed = length - KEY_BYTES + 1, 0
+    while not large.isEmpty():
+        width, seed = -(-width // 2), seed + 1
+        parts = stored(told_apart(left, width, seed, length), "stretches")
+        groups = checkpointed(parts.groupBy("key").agg(
+            F.count("*").alias("count"), (F.min("bytes") == F.max("bytes")).alias("equal")).where(F.col("count") > RESOLVED_ROWS))
+        equal, large = F.broadcast(groups.where("equal")), F.broadcast(groups.where("not equal"))
+        spans = spans.union(spans_within_stretches(parts.join(F.broadcast(groups), "key", "left_anti"), length)).union(
+            parts.join(equal, "key", "left_semi").select(
+                "id", "text_hash", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("stop")))
+        left = parts.join(large, "key", "left_semi")
+    return spans
+
+
 def with_lists(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Join texts with what was gathered for them; null ids match each other."""
     named = lists.withColumnsRenamed({"id": "_id", "text_hash": "_hash"})
@@ -264,8 +328,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     whole = counted.where("count > 1").select("key", "stretch")
     everywhere = anchor_rows(texts, length, counted=False).join(whole, ["key", "stretch"]).select(
         "id", "text_hash", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("stop"))
-    partly = spans_within_stretches(cut_stretches(texts, counted.where("others"), length), length)
-    return everywhere.union(partly)
+    return everywhere.union(partly_repeated_spans(texts, counted.where("others"), length))
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:

@@ -280,6 +280,27 @@ def test_repeats_equal_comparing_all_passages(spark, monkeypatch, part):
     assert repeats.without_repeats(without_rows(spark), 200).count() == 0
 
 
+def test_passages_around_a_common_line_are_shared_out(spark, monkeypatch):
+    # Made-up texts: a line and a longer passage that most share, with random text around them.
+    rng = random.Random(12)
+    def noise(n):
+        return "".join(rng.choices("abcdefghij ", k=n))
+    line, passage, half = noise(150), noise(420), noise(130)
+    texts = [noise(rng.randint(0, 250)) + rng.choice([line, passage, half + line, line + half, "x" * rng.randint(190, 260)])
+             + noise(rng.randint(0, 250)) for _ in range(150)]
+    most, plain = 6, repeats.repeated_passages
+
+    def bounded(key, *rest):
+        assert np.unique(key, return_counts=True)[1].max() <= most
+        return plain(key, *rest)
+
+    monkeypatch.setattr(repeats, "RESOLVED_ROWS", most)
+    monkeypatch.setattr(repeats, "repeated_passages", bounded)
+    rows = repeats.without_repeats(documents(spark, texts), 200).collect()
+    expected = dict(enumerate(plain_removal([t.encode() for t in texts], 200)))
+    assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), r.kept_sha256) for r in rows} == expected
+
+
 def test_suffix_order_is_lexical():
     rng = random.Random(6)
     strings = [bytes(rng.choices(b"ab", k=rng.randint(0, 40))) for _ in range(300)]
