@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomforge.llm.components import connected_components, with_least
-from bomforge.llm.storage import checkpointed, small_batches
+from bomforge.llm.storage import checkpointed, small_batches, stored
 from bomforge.llm.streams import starts_of_groups, whole_groups
 
 SEED = 42
@@ -153,10 +153,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, distance: int =
 
 def one_of_each(docs: DataFrame, words_per_shingle: int = 5, distance: int = 3, *, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicates.
+    """One row of each group of near-duplicates: the one with the smallest id, null ids last.
 
-    Rows that share that id all stay.
+    Of rows that share that id a single one stays. ``docs`` is stored with a
+    number for each row, so that rows alike in all columns can be told apart.
     """
-    found = near_duplicates(docs, words_per_shingle, distance, id_col=id_col, text_col=text_col)
-    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first")).distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first["_first"]), "left_semi")
+    small_batches(docs.sparkSession)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    found = near_duplicates(rows.select(place.alias("place"), F.col(text_col).alias("text")), words_per_shingle, distance,
+                            id_col="place", text_col="text")
+    first = found.where(F.col("place.row") == F.col("component_id.row")).select(F.col("place.row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

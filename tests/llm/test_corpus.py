@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bomforge.llm import chat, merkle, mixing, packing, quality, repeats, shards, simhash, suffixes, urls, vectors
 from bomforge.llm.components import connected_components
 from bomforge.llm.tokens import ChunkIds
@@ -155,6 +156,18 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, small):
     assert simhash.near_duplicates(without_rows(spark), 4, 4).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark, tmp_path):
+    # Made-up texts; rows 1 and None occur several times, and some texts under both kinds of id.
+    rng = random.Random(11)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(90)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (None, b), (None, b), (2, c), (None, c), (3, c), (None, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCS).repartition(3)
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, a), (0, b), (2, c), (0, d)])
+
+
 def test_groups_shared_out_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PART_ROWS", 3)
     bits = [k << 3 for k in range(12)]
