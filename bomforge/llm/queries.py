@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomforge.llm import chat, merkle, mixing, packing, quality, repeats, shards, simhash, urls, vectors
+from bomforge.llm import chat, hosts, merkle, mixing, packing, phrases, quality, repeats, shards, simhash, urls, vectors
 from bomforge.session import work_folder
 
 SEQUENCE_TOKENS = 2048
@@ -93,3 +93,13 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations with their roles repaired at the least cost, ready to be put together as text."""
     return chat.format_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def documents_by_host_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, judged more strictly where most of their source fails."""
+    return hosts.judge_documents(documents(spark, folder)).drop("host")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.collocations(documents(spark, folder), least_count=100, most=2000)
