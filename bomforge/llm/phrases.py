@@ -28,6 +28,8 @@ MOST_WORDS = 5
 PART_BYTES = 1 << 19
 # Fingerprints that a task gathers before it adds up equal ones.
 HELD_PRINTS = 4_000_000
+# More bits would only make the shuffle larger: collisions are told apart later.
+PRINT_BITS = 40
 # Frequent fingerprints are marked in a table of so many bits (8 MB), whatever
 # their number. One that is marked by chance is counted in vain and drops out.
 TABLE_BITS = 26
@@ -76,7 +78,7 @@ class Part:
         """The fingerprints of the phrases of so many words that start at these."""
         x = (self.after[at + words - 1] - self.before[at]) * self.up[at] ^ self.seed
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return x ^ (x >> np.uint64(32))
+        return x >> np.uint64(64 - PRINT_BITS)
 
     def numbered(self) -> np.ndarray:
         """A number for each word, the same for equal ones."""
