@@ -148,7 +148,8 @@ def repaired(turns: list[tuple], start: int, end: int, opens: bool, closes: bool
         rows.extend((None, ROLES[new], "insert", "") for new in CLOSING[state])
     for k, (turn, role, action, text) in enumerate(rows):
         before = "\n" if action == "merge" else ("" if opens and not k else TURN_END) + TURN_START.format(role)
-        yield turn, role, action, text, before + text + (TURN_END if closes and k == len(rows) - 1 else "")
+        # A blank keeps what looks like a marker in a text from being one.
+        yield turn, role, action, text, before + text.replace("<|", "< |") + (TURN_END if closes and k == len(rows) - 1 else "")
 
 
 def format_conversations(turns: DataFrame, *, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
@@ -157,7 +158,8 @@ def format_conversations(turns: DataFrame, *, id_col: str = "conv_id", turn_col:
 
     Returns id, position (ascending within a conversation), turn (null where
     inserted), role, action (keep, relabel, merge or insert), text and rendered;
-    the latter, put together in order, is the whole conversation as text. Turns
+    the latter, put together in order, is the whole conversation as text, in
+    which ``<|`` occurs in turn markers only. Turns
     are taken in order, equal ones by role and text; an unknown or null role costs
     as much to change as any other. Rows with a null id are one conversation.
     """

@@ -1,6 +1,7 @@
 """Fingerprint documents by Merkle trees over their paragraphs and sections.
 
-A leaf is a clause, or eight words where there is no punctuation. Clauses make
+A leaf is a clause, eight words where there is no punctuation, or a short run of
+bytes where there are no blanks either. Leaves make
 paragraphs (lines), paragraphs make sections, and sections the document; each
 node's digest is that of its children's. Equal roots mean equal texts, and where
 roots differ, only the differing branches need to be looked at.
@@ -25,6 +26,11 @@ from bomforge.llm.storage import small_batches
 CLAUSE = re.compile(rb"[^.,;:!?|]+[.,;:!?|\s]*|[.,;:!?|]+\s*")
 EIGHT_WORDS = re.compile(rb"\s*(?:\S+\s*){1,8}|\s+")
 LONG_CLAUSE = 80
+# Where blanks are rare, as in Chinese or encoded data, a leaf ends after one byte
+# value in sixteen; so the same text is cut alike wherever it starts.
+ENDING = bytes(b for b in range(256) if b * 37 % 256 < 16)
+LONG_RUN = re.compile(b"(?s).{12,96}?[" + re.escape(ENDING) + b"]|.{1,96}")
+LONG_PIECE = 160
 WORD = re.compile(rb"\S+\s*")
 # Up to this many bytes, differing clauses are compared word by word.
 SHORT_TEXT = 400
@@ -49,8 +55,9 @@ def joined(parts: list[Node]) -> Node:
 def paragraph(line: bytes) -> Node:
     leaves = []
     for clause in CLAUSE.findall(line):
-        for piece in EIGHT_WORDS.findall(clause) if len(clause) > LONG_CLAUSE else (clause,):
-            leaves.append(Node(xxh3_128_digest(piece), len(piece), [], piece))
+        for words in EIGHT_WORDS.findall(clause) if len(clause) > LONG_CLAUSE else (clause,):
+            for piece in LONG_RUN.findall(words) if len(words) > LONG_PIECE else (words,):
+                leaves.append(Node(xxh3_128_digest(piece), len(piece), [], piece))
     return joined(leaves)
 
 

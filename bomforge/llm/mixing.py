@@ -85,12 +85,11 @@ def thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("key", "below", "used")
 
 
-def measured(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """Add to each document its size in words, its source's key and the hash that orders it."""
-    source = F.col(source_col).cast("string")
-    return docs.withColumns({
-        "_size": word_count(F.col(text_col)), "_key": F.coalesce(F.concat(F.lit("="), source), F.lit("")),
-        "_hash": F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 64 - BUCKET_BITS * LEVELS)})
+def measured(id_: Column, text: Column, source: Column) -> list[Column]:
+    """A document's size in words, its source, the source's key and the hash that orders the document."""
+    source = source.cast("string")
+    return [word_count(text).alias("size"), source.alias("source"), F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("key"),
+            F.shiftrightunsigned(F.xxhash64(id_, F.lit("mix")), 64 - BUCKET_BITS * LEVELS).alias("hash")]
 
 
 def plan(sized: DataFrame, weights: tuple[float, ...], most_copies: int) -> tuple[DataFrame, Column]:
@@ -125,9 +124,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0,), most_copies: int =
     one more copy of some. Documents without words have size 0. Rows with equal
     ids are taken alike.
     """
-    sized = checkpointed(measured(docs.select(id_col, text_col, source_col), id_col, text_col, source_col).select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col("_size").alias("size"),
-        F.col("_key").alias("key"), F.col("_hash").alias("hash")))
+    id_, text, source = (F.col(f"`{c}`") for c in (id_col, text_col, source_col))
+    sized = checkpointed(docs.select(id_.alias("id"), *measured(id_, text, source)))
     cuts, copies = plan(sized, weights, most_copies)
     return sized.drop("source").join(bounded_broadcast(cuts), "key").select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"))
@@ -139,12 +137,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1.0,), most_c
 
     Texts are read twice, to plan the mix and to pick from it, but never shuffled.
     """
-    found = measured(docs, id_col, text_col, source_col)
-    short = {"_size": "size", "_key": "key", "_hash": "hash"}
-    sized = checkpointed(found.select(F.col(source_col).cast("string").alias("source"),
-                                      *[F.col(c).alias(n) for c, n in short.items()]))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       *measured(*[F.col(f"`{c}`") for c in (id_col, text_col, source_col)]))
+    sized = checkpointed(rows.drop("row"))
     cuts, copies = plan(sized, weights, most_copies)
-    rows = found.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        *[F.col(c).alias(n) for c, n in short.items()])
-    return rows.join(bounded_broadcast(cuts), "key").select(
+    return rows.drop("source").join(bounded_broadcast(cuts), "key").select(
         "row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")

@@ -6,12 +6,14 @@ equal anchors in the same place, and neighbouring passages mostly share theirs.
 So instead of every suffix of the corpus only the stretches around anchors that
 recur are sorted, once onwards from the anchor and once backwards. Two passages
 are equal if they share their part from the anchor on and their part before it,
-which the common prefixes in both orders tell.
+which the common prefixes in both orders tell. Stretches that recur as a whole
+needn't be sorted: a digest keyed with a secret of the run finds them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bomforge.llm.storage import checkpointed, small_batches, stored
 from bomforge.llm.streams import starts_of_groups, whole_groups
@@ -52,11 +55,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def digests(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, secret: bytes) -> np.ndarray:
+    """A 64-bit digest of each stretch of bytes; without the secret nobody can make two that are alike."""
+    view, keyed = memoryview(data), hashlib.blake2b(key=secret, digest_size=8)
+
+    def digest(start: int, stop: int) -> bytes:
+        one = keyed.copy()
+        one.update(view[start:stop])
+        return one.digest()
+
+    return np.frombuffer(b"".join(map(digest, starts.tolist(), stops.tolist())), np.uint64)
+
+
+def anchors(data: np.ndarray, ends: np.ndarray, length: int, secret: bytes) -> tuple[np.ndarray, ...]:
     """Anchors of all passages in some texts that lie one after the other in ``data``.
 
     Returns the text's number and the columns of ANCHOR: the anchor's hash, the
-    hash of the stretch that its passages cover, the first passage's start, how
+    digest of the stretch that its passages cover, the first passage's start, how
     far that lies before the anchor, and how many further passages follow.
     """
     starts = np.concatenate(([0], ends[:-1]))
@@ -89,16 +104,17 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     last = np.flatnonzero(inside & closes)
     at = anchor[first]
     text = np.searchsorted(ends, first, side="right")
-    stretch = (sums[last + length] - sums[first]) * up[first] + ((at - first) * 1009 + last - first).astype(np.uint64)
-    return (text, hashes[at].view(np.int64), mixed(stretch).view(np.int64), first - starts[text], at - first, last - first)
+    # The place of the anchor belongs to it.
+    stretch = digests(data, first, last + length, secret) + ((at - first) * 1009 + last - first).astype(np.uint64)
+    return (text, hashes[at].view(np.int64), stretch.view(np.int64), first - starts[text], at - first, last - first)
 
 
-def anchors_of(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def anchors_of(texts: pa.Array, length: int, secret: bytes) -> Iterator[tuple[np.ndarray, ...]]:
     """Anchors of a column of texts, with the row in place of the text's number."""
     rows, parts, offsets, size = [], [], [], 0
 
     def flush() -> tuple[np.ndarray, ...]:
-        found = anchors(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts]), length)
+        found = anchors(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts]), length, secret)
         text = found[0]
         return np.array(rows)[text], found[1], found[2], found[3] + np.array(offsets)[text], *found[4:]
 
@@ -117,7 +133,7 @@ def anchors_of(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]
         yield flush()
 
 
-def anchor_rows(texts: DataFrame, length: int, counted: bool) -> DataFrame:
+def anchor_rows(texts: DataFrame, length: int, secret: bytes, counted: bool) -> DataFrame:
     """Anchors with their text's id and text_hash; if ``counted``, one row and a count for equal ones of a task."""
     kinds = {f.name: f.dataType.simpleString() for f in texts.schema if f.name != "text"} | ANCHOR
 
@@ -134,7 +150,7 @@ def anchor_rows(texts: DataFrame, length: int, counted: bool) -> DataFrame:
             return table.take(pa.array(order[first])).append_column("count", pa.array(count)).combine_chunks()
 
         for batch in batches:
-            for row, *columns in anchors_of(batch.column("text"), length):
+            for row, *columns in anchors_of(batch.column("text"), length, secret):
                 ids = [batch.column(c).take(pa.array(row, pa.int64())) for c in ("id", "text_hash")]
                 values = [pa.array(v, pa.int64() if kind == "long" else pa.int32())
                           for v, kind in zip(columns, ANCHOR.values(), strict=True)]
@@ -181,9 +197,17 @@ def repeated_passages(key: np.ndarray, stretches: list[bytes], before: np.ndarra
                       length: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, place): the row's passage that starts ``place`` bytes before its anchor is in another row too.
 
-    Rows come in order of ``key``, and rows with equal keys have the same anchor.
+    Rows come in order of ``key``. Rows with equal keys have the same anchor, unless
+    the hashes of different ones collide; those are told apart by their bytes.
     """
     texts = [s.translate(RAISED) for s in stretches]
+    anchor = np.array([s[b:b + KEY_BYTES] for s, b in zip(texts, before.tolist(), strict=True)], dtype=f"S{KEY_BYTES}")
+    if ((key[1:] == key[:-1]) & (anchor[1:] != anchor[:-1])).any():
+        order = np.lexsort((anchor, key))
+        new = (key[order][1:] != key[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
+        row, place = repeated_passages(np.cumsum(np.insert(new, 0, True)), [stretches[i] for i in order.tolist()],
+                                       before[order], more[order], length)
+        return order[row], place
     sides = ([s[b + KEY_BYTES:] for s, b in zip(texts, before.tolist(), strict=True)],
              [s[:b][::-1] for s, b in zip(texts, before.tolist(), strict=True)])
     orders = [deep_shallow_order(side, key) for side in sides]
@@ -323,10 +347,11 @@ def with_lists(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Spans of bytes covered by repeated passages, as (id, text_hash, start, stop); they may overlap."""
-    counted = stored(recurring(anchor_rows(texts, length, counted=True)), "repeats")
+    secret = secrets.token_bytes(16)
+    counted = stored(recurring(anchor_rows(texts, length, secret, counted=True)), "repeats")
     # Stretches that recur as a whole are repeated wherever they are.
     whole = counted.where("count > 1").select("key", "stretch")
-    everywhere = anchor_rows(texts, length, counted=False).join(whole, ["key", "stretch"]).select(
+    everywhere = anchor_rows(texts, length, secret, counted=False).join(whole, ["key", "stretch"]).select(
         "id", "text_hash", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("stop"))
     return everywhere.union(partly_repeated_spans(texts, counted.where("others"), length))
 
@@ -379,7 +404,8 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_col: str = "doc_id
                  pa.array(digests, pa.string()), pa.array(texts, pa.string()), batch.column("rest")],
                 names=[id_col, "n_bytes", "n_removed", "spans", "kept_sha256", "text", "rest"])
 
-    return with_lists(texts, lists, "left").select("id", "text", "spans", "rest").mapInArrow(
-        remove, f"`{id_col}` {texts.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, "
-                "spans array<struct<start:long,stop:long>>, kept_sha256 string, text string, "
-                f"rest {texts.schema['rest'].dataType.simpleString()}")
+    span = T.StructType().add("start", "long").add("stop", "long")
+    kinds = (T.StructType().add(id_col, texts.schema["id"].dataType).add("n_bytes", "long").add("n_removed", "long")
+             .add("spans", T.ArrayType(span)).add("kept_sha256", "string").add("text", "string")
+             .add("rest", texts.schema["rest"].dataType))
+    return with_lists(texts, lists, "left").select("id", "text", "spans", "rest").mapInArrow(remove, kinds)

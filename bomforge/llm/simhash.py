@@ -159,9 +159,11 @@ def one_of_each(docs: DataFrame, words_per_shingle: int = 5, distance: int = 3,
     number for each row, so that rows alike in all columns can be told apart.
     """
     small_batches(docs.sparkSession)
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    found = near_duplicates(rows.select(place.alias("place"), F.col(text_col).alias("text")), words_per_shingle, distance,
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = stored(docs.select(document.alias("document"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    id_, text = F.col("document").getField(id_col), F.col("document").getField(text_col)
+    place = F.struct(id_.isNull().alias("no_id"), id_.alias("id"), "row")
+    found = near_duplicates(rows.select(place.alias("place"), text.alias("text")), words_per_shingle, distance,
                             id_col="place", text_col="text")
-    first = found.where(F.col("place.row") == F.col("component_id.row")).select(F.col("place.row").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    first = found.where(F.col("place.row") == F.col("component_id.row")).select("place.row")
+    return rows.join(first, "row", "left_semi").select("document.*")

@@ -64,20 +64,38 @@ def blind_trie_order(strings: list[bytes]) -> list[int]:
     return order
 
 
+def multikey_quicksort(words: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in order of ``group`` (ascending already) and the columns of ``words``, and a number for equal rows.
+
+    Every round parts each segment of rows in three by a pivot: less and greater
+    ones are parted again by the same word, equal ones go on to the next. All
+    segments are parted at once.
+    """
+    order = np.arange(len(words))
+    segment = np.cumsum(np.diff(group, prepend=group[:1]) != 0)
+    depth = np.zeros(len(words), dtype=np.int64)
+    while True:
+        first = np.flatnonzero(np.diff(segment, prepend=-1))
+        size = np.diff(first, append=len(order))
+        open_ = (size > 1) & (depth[first] < words.shape[1])
+        if not open_.any():
+            return order, segment
+        at = np.flatnonzero(np.repeat(open_, size))
+        its_depth, value = depth[at], words[order[at], depth[at]]
+        pivot = np.repeat(words[order[(first + size // 2)[open_]], depth[first[open_]]], size[open_])
+        side = (value > pivot).astype(np.int64) - (value < pivot) + 1
+        ranked = np.argsort(segment[at] * 3 + side, kind="stable")
+        order[at], depth[at] = order[at[ranked]], (its_depth + (side == 1))[ranked]
+        parted = segment * 3
+        parted[at] += side[ranked]
+        segment = np.cumsum(np.diff(parted, prepend=parted[:1]) != 0)
+
+
 def deep_shallow_order(strings: list[bytes], group: np.ndarray) -> np.ndarray:
     """Positions in order of ``group`` (ascending already), then of the strings; these hold no zero bytes."""
     depth = WORD_BYTES * SHALLOW_WORDS
-    words = np.array([s[:depth] for s in strings], dtype=f"S{depth}").view(">u8").reshape(-1, SHALLOW_WORDS)
-    order, tie = np.arange(len(strings)), group
-    for k in range(SHALLOW_WORDS):
-        word = words[order, k].astype(np.uint64)
-        tied = np.zeros(len(order), dtype=bool)
-        tied[1:] = tie[1:] == tie[:-1]
-        tied[:-1] |= tied[1:]
-        at = np.flatnonzero(tied)
-        sorted_at = at[np.lexsort((word[at], tie[at]))]
-        order[at], word[at] = order[sorted_at], word[sorted_at]
-        tie = np.cumsum(np.concatenate(([False], (tie[1:] != tie[:-1]) | (word[1:] != word[:-1]))))
+    words = np.array([s[:depth] for s in strings], dtype=f"S{depth}").view(">u8").astype(np.uint64).reshape(-1, SHALLOW_WORDS)
+    order, tie = multikey_quicksort(words, group)
     first = np.flatnonzero(np.diff(tie, prepend=-1))
     size = np.diff(first, append=len(order))
     for at, n in zip(first[size > 1].tolist(), size[size > 1].tolist(), strict=True):

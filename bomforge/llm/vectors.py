@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -214,37 +215,53 @@ def close_classes(entries: DataFrame, quantiser: Quantiser, least_cosine: float)
     return entries.repartition(*keys).sortWithinPartitions(*keys, "asks").mapInArrow(search, "a long, b long, n long")
 
 
+def same_kind(classes: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of vector lengths that are searched together, as (shortest, longest), one for each power of two at most."""
+    found = classes.groupBy(F.floor(F.log2(F.size("embedding"))).alias("power")).agg(
+        F.min(F.size("embedding")).alias("low"), F.max(F.size("embedding")).alias("high"))
+    return sorted((r.low, r.high) for r in found.collect())
+
+
+def links_between(classes: DataFrame, low: int, high: int, least_cosine: float) -> DataFrame:
+    """Links as from ``close_classes`` between vectors with ``low`` to ``high`` numbers, only equally long ones with each other.
+
+    Shorter vectors are filled up with zeros, which changes no cosine.
+    """
+    length = F.size("embedding")
+    filled = F.concat("embedding", F.array_repeat(F.lit(0).cast("float"), F.lit(high) - length)) if low < high else F.col("embedding")
+    group = F.concat_ws(":", length.cast("string"), F.col("label").cast("string"))
+    some = classes.where(length.between(low, high)).select(
+        group.alias("label"), "class", "copies", filled.alias("embedding"))
+    sample = some.orderBy(F.xxhash64("class"), "class").limit(SAMPLED_VECTORS).select("embedding").toArrow()
+    lists = min(MOST_LISTS, max(1, int(np.sqrt(some.count()) / 4)))
+    quantiser = Quantiser.fit(unit(matrix(sample["embedding"].combine_chunks())), lists)
+    entries = in_parts(list_entries(some, quantiser, np.sqrt(2 - 2 * least_cosine)))
+    return close_classes(entries, quantiser, least_cosine)
+
+
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, *, id_col: str = "vec_id",
                            vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``; links chain.
 
     Returns one row for each row of ``vectors``: id, n_links (others linked
     directly), component_id (the smallest id reachable) and kept (whether that
-    is its own). Vectors that are null or zero, hold a null, NaN or infinity, have
-    no label, or another length than most, link with nothing. Equal vectors are
-    compared once, however many there are.
+    is its own). Vectors that are null or zero, hold a null, NaN or infinity, or have
+    no label link with nothing, nor do vectors of different lengths with each other.
+    Equal vectors are compared once, however many there are.
     """
     value = F.col(vector_col)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), value.alias("embedding"))
-    common = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    valid = F.coalesce(F.col("label").isNotNull() & (F.size("embedding") == (common["n"] if common else -1)) & finite
-                       & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    valid = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     groups = rows.where(valid).groupBy("label", "embedding").agg(
         F.count("*").alias("copies"), F.min("id").alias("first"))
     # Numbered as stored, so that a task run again gives the same numbers.
     classes = checkpointed(checkpointed(groups).withColumn("class", F.monotonically_increasing_id()))
-    count = classes.count()
-    nothing = rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                          F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if not count:
-        return nothing
-    sample = classes.orderBy(F.xxhash64("class"), "class").limit(SAMPLED_VECTORS).select("embedding").toArrow()
-    lists = min(MOST_LISTS, max(1, int(np.sqrt(count) / 4)))
-    quantiser = Quantiser.fit(unit(matrix(sample["embedding"].combine_chunks())), lists)
-    entries = in_parts(list_entries(classes, quantiser, np.sqrt(2 - 2 * least_cosine)))
-    links = checkpointed(close_classes(entries, quantiser, least_cosine))
+    found = [links_between(classes, *kind, least_cosine) for kind in same_kind(classes)]
+    if not found:
+        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
+                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    links = checkpointed(reduce(DataFrame.union, found))
     roots = connected_components(links).withColumnRenamed("node", "class")
     linked = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     named = classes.join(roots, "class", "left").join(linked, "class", "left").withColumn("root", F.coalesce("root", "class"))
