@@ -3,22 +3,27 @@
 Documents of poor quality go first, then all but one of each group of near
 copies, then passages that recur across the rest. What remains is mixed to the
 sources' weights and packed. Each stage's result is stored before the next one
-starts, so a failed run repeats one stage at most.
+starts. A run that is given a folder of its own keeps the results there, and when
+started again goes on after the last finished stage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomforge.llm import mixing, packing, quality, queries, repeats, simhash
-from bomforge.llm.storage import stored
+from bomforge.session import work_folder
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model learnt from the labelled ones doesn't reject."""
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, model, out_col="_score").where(F.col("_score") >= queries.GOOD_QUALITY).drop("_score")
+    score = "score"
+    while score in docs.columns:
+        score += "_"
+    return quality.score(docs, model, out_col=score).where(F.col(f"`{score}`") >= queries.GOOD_QUALITY).drop(score)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +34,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents less the passages of 200 bytes that recur; one that has no other text stays, empty."""
     found = repeats.without_repeats(docs, length=200).select("doc_id", "text", "rest.*")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,9 +56,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+def finished(spark: SparkSession, folder: str) -> DataFrame | None:
+    """A stored result, or None if it wasn't written to its end; the note beside it is written last."""
+    try:
+        spark.read.parquet(f"{folder}-finished").count()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(folder)
+
+
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder.
+
+    Stage ``n`` is kept in ``<out>/<n>-<name>``, with ``out`` a folder that all
+    executors share: ``<out>/4-mixed-sources`` has the texts that the returned
+    places refer to. Use a new folder for other documents. Without ``out`` the
+    results go to a new folder under the checkpoint folder.
+    """
+    out = out or work_folder(spark, "corpus")
     docs = queries.documents(spark, folder)
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, folder)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        target = f"{out}/{number}-{name.replace(' ', '-')}"
+        done = finished(spark, target)
+        if done is None:
+            result = stage(spark, docs, folder)
+            result.write.mode("overwrite").option("compression", "zstd").parquet(target)
+            spark.range(1).write.mode("overwrite").parquet(f"{target}-finished")
+            done = spark.read.schema(result.schema).parquet(target)
+        docs = done
+    return docs
