@@ -148,103 +148,3 @@ def _image_info_udf(content: pd.Series) -> pd.DataFrame:
 def image_info(content: Column | str) -> Column:
     """struct<format, width, height, decoded, reason> of scan bytes."""
     return _image_info_udf(F.col(content) if isinstance(content, str) else content)
-
-
-def _unfilter(raw: bytes, height: int, stride: int, bpp: int):
-    """Undo PNG row filters (None, Sub, Up, Average, Paeth) into a (height, stride) array."""
-    import numpy as np
-
-    rows = np.frombuffer(raw, np.uint8).reshape(height, stride + 1)
-    out = np.zeros((height, stride), np.uint8)
-    prev = np.zeros(stride, np.int32)
-    for y in range(height):
-        kind, line = rows[y, 0], rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind == 1:
-            cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(stride)
-        else:
-            cur = np.zeros(stride, np.int32)
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                c = prev[x - bpp] if x >= bpp else 0
-                if kind == 1:
-                    pred = a
-                elif kind == 3:
-                    pred = (a + b) >> 1
-                else:
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                cur[x] = (line[x] + pred) & 0xFF
-        out[y] = cur
-        prev = cur
-    return out
-
-
-def decode_png(data: bytes):
-    """RGB pixels (height, width, 3) of an 8-bit, non-interlaced PNG.
-
-    Raises ValueError for anything else (the caller turns it into an error row).
-    """
-    import numpy as np
-
-    fmt, width, height, ok, reason = describe_image(data)
-    if not ok:
-        raise ValueError(reason or "undecodable")
-    if fmt != "png":
-        raise ValueError("unsupported_codec")
-    data = bytes(data)
-    pos, idat = 8, []
-    while pos + 8 <= len(data):
-        length, kind = struct.unpack(">I4s", data[pos:pos + 8])
-        body = data[pos + 8:pos + 8 + length]
-        if kind == b"IHDR":
-            _, _, depth, color, _, _, interlace = struct.unpack(">IIBBBBB", body)
-        elif kind == b"IDAT":
-            idat.append(body)
-        elif kind == b"IEND":
-            break
-        pos += 12 + length
-    if depth != 8 or interlace or color not in (0, 2, 4, 6):
-        raise ValueError("unsupported_png")
-    channels = PNG_CHANNELS[color]
-    pixels = _unfilter(zlib.decompress(b"".join(idat)), height, width * channels, channels)
-    pixels = pixels.reshape(height, width, channels)
-    if color in (0, 4):
-        return np.repeat(pixels[:, :, :1], 3, axis=2)
-    return np.ascontiguousarray(pixels[:, :, :3])
-
-
-def encode_png(rgb) -> bytes:
-    """Lossless 8-bit RGB PNG bytes of a (height, width, 3) array."""
-    import numpy as np
-
-    rgb = np.ascontiguousarray(rgb, dtype=np.uint8)
-    height, width = rgb.shape[:2]
-
-    def chunk(kind: bytes, body: bytes) -> bytes:
-        return (struct.pack(">I", len(body)) + kind + body
-                + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF))
-
-    raw = np.zeros((height, width * 3 + 1), np.uint8)
-    raw[:, 1:] = rgb.reshape(height, width * 3)
-    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
-    return (PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw.tobytes(), 6))
-            + chunk(b"IEND", b""))
-
-
-def crop(rgb, x0: int, y0: int, x1: int, y1: int):
-    """The box [x0, x1) x [y0, y1) of an image, padded with zeros outside it."""
-    import numpy as np
-
-    height, width = rgb.shape[:2]
-    w, h = max(x1 - x0, 0), max(y1 - y0, 0)
-    out = np.zeros((h, w, 3), np.uint8)
-    sx0, sy0, sx1, sy1 = max(x0, 0), max(y0, 0), min(x1, width), min(y1, height)
-    if sx1 > sx0 and sy1 > sy0:
-        out[sy0 - y0:sy1 - y0, sx0 - x0:sx1 - x0] = rgb[sy0:sy1, sx0:sx1]
-    return out

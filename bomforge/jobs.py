@@ -16,6 +16,7 @@ from bomforge import config
 from bomforge.operators import dataset as ds
 from bomforge.operators import geometry as geo
 from bomforge.operators import grid
+from bomforge.operators import inference as inf
 from bomforge.operators import tables as tb
 from bomforge.operators import type1, type2
 from bomforge.operators.glossary import bounded_broadcast, glossary_table, translate
@@ -28,7 +29,7 @@ from bomforge.plans import resume, sinks, upsert
 from bomforge.plans.bom import BomBuild, GridBuild, materialize
 from bomforge.session import work_folder
 from bomforge.sources import detections as det
-from bomforge.sources import scans
+from bomforge.sources import results, scans
 from bomforge.sources.archive import Archive
 from bomforge.sources.structure import read_structure_boxes as read_boxes
 from bomforge.streaming import current_cells
@@ -145,6 +146,47 @@ def scan_cell_images(spark: SparkSession, root: str) -> DataFrame:
     return grid.scan_cell_images(Archive(spark, root).ocr_reads)
 
 
+def import_results_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Take over the results folders below ``folder`` into ``store`` and report what each page has.
+
+    ``store`` gets ``detections``, ``boxes`` and ``scans`` by batch, and the invalid
+    detection lines with their file as ``quarantine``. A batch that is imported
+    again is replaced in all of them. Returns page_id, batch, n_detections and
+    n_invalid (lines of the label file, NULL without one), n_tables, n_boxes and
+    has_scan.
+    """
+    labels, structures, origins = (read(spark, folder) for read in (
+        results.label_files, results.structure_files, results.origin_files))
+    path = F.col("path")
+
+    def by_page(files: DataFrame, **counts: F.Column) -> DataFrame:
+        page = {"batch": det.paths.result_batch(path), "page_id": det.paths.result_page(path)}
+        return files.groupBy(*[c.alias(n) for n, c in page.items()]).agg(*[c.alias(n) for n, c in counts.items()])
+
+    pages = by_page(labels, has_labels=F.lit(True)).join(
+        by_page(structures, n_tables=F.count("*")), ["batch", "page_id"], "full").join(
+        by_page(origins.select("path"), has_scan=F.lit(True)), ["batch", "page_id"], "full")
+    pages = materialize(pages)
+    batches = pages.select("batch").distinct()
+    stored = {}
+    for name, rows in {
+            "detections": det.read_detections(labels), "boxes": read_boxes(structures), "scans": scans.origin_scans(origins),
+            "quarantine": det.detection_quarantine(labels).withColumn("path", F.concat_ws(
+                "/", F.lit("results"), "batch", "page_id", F.lit("detect/labels.txt")))}.items():
+        sinks.write_stage(rows, f"{store}/{name}", batches)
+        stored[name] = sinks.read_stage(spark, f"{store}/{name}", rows.schema).join(batches, "batch", "left_semi")
+
+    def counted(name: str, out_col: str) -> DataFrame:
+        return stored[name].groupBy("batch", "page_id").agg(F.count("*").alias(out_col))
+
+    for name, out_col in (("detections", "n_detections"), ("quarantine", "n_invalid"), ("boxes", "n_boxes")):
+        pages = pages.join(counted(name, out_col), ["batch", "page_id"], "left")
+    zero = F.lit(0).cast("long")
+    return pages.select(
+        "page_id", "batch", *[F.when(F.col("has_labels"), F.coalesce(c, zero)).alias(c) for c in ("n_detections", "n_invalid")],
+        *[F.coalesce(c, zero).alias(c) for c in ("n_tables", "n_boxes")], F.coalesce("has_scan", F.lit(False)).alias("has_scan"))
+
+
 # -- geometry ------------------------------------------------------------------
 def region_pixel_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Pixel corners of every valid detection on its page scan."""
@@ -582,30 +624,34 @@ def stream_page_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- images ------------------------------------------------------------------------
-def _stored_regions(a: Archive) -> tuple[DataFrame, DataFrame]:
-    """Decodable flat-mode scans with their bytes, and the stored required regions in page pixels."""
-    scanned = scans.scan_page_images(a.page_files).where("decoded")
-    sizes = scans.page_sizes(scanned, ["batch", "page_id"]).where(F.col("width").isNotNull())
-    single = scanned.join(sizes.select("batch", "page_id"), ["batch", "page_id"], "left_semi")
-    pages = single.join(a.page_files.select("path", "content"), "path", "inner").select(
-        "batch", "page_id", "content")
-    regions = geo.region_pixel_boxes(det.filter_required_regions(a.detect_files),
-                                     sizes.select("batch", "page_id", "width", "height"),
-                                     ["batch", "page_id"]).where(F.col("x0").isNotNull())
-    return pages, regions
-
-
-def crop_images(spark: SparkSession, root: str) -> DataFrame:
-    """Lossless RGB crops of every stored region and of every cell of its structure file."""
-    from bomforge.operators import inference as inf
+def _images(a: Archive, pages: DataFrame, decode: inf.Decoder) -> DataFrame:
+    """The stored regions and the cells of their structure files, cut from ``pages``."""
+    cells = geo.cell_boxes_from_boxes(read_boxes(a.structure_files))
+    return inf.crop_images(pages, det.filter_required_regions(a.detect_files), cells, decode)
+
+
+def crop_images(spark: SparkSession, root: str, decode: inf.Decoder) -> DataFrame:
+    """Raw RGB pixels of every stored region and of every cell of its structure file."""
+    a = Archive(spark, root)
+    return _images(a, scans.page_scans(a.page_files), decode).select(
+        F.when(F.col("row_idx").isNull(), "region").otherwise("cell").alias("kind"), *inf.CELL,
+        "width", "height", "pixels", "error")
 
+
+def recognize_structure(spark: SparkSession, root: str, decode: inf.Decoder, structure: inf.Factory) -> DataFrame:
+    """Boxes that a model predicts in every stored required region, or why it couldn't."""
+    a = Archive(spark, root)
+    images = inf.crop_images(scans.page_scans(a.page_files), det.filter_required_regions(a.detect_files), None, decode)
+    predicted = materialize(inf.recognize_structure(images, structure))
+    return inf.flatten_predictions(predicted).withColumn("error", F.lit(None).cast("string")).unionByName(
+        predicted.where("error IS NOT NULL").select(*TK, "error"), allowMissingColumns=True)
+
+
+def recognize_text(spark: SparkSession, root: str, decode: inf.Decoder, reader: inf.Factory) -> DataFrame:
+    """The text of every cell of the stored structure files, one row a line; failed cells give their error.
+
+    Cells are cut from the scans kept beside the detections.
+    """
     a = Archive(spark, root)
-    pages, regions = _stored_regions(a)
-    region_images = materialize(inf.crop_regions(pages.select("page_id", "content"), regions))
-    cell_boxes = geo.cell_boxes_from_boxes(read_boxes(a.structure_files))
-    cell_images = inf.crop_cells(region_images, cell_boxes)
-    none = F.lit(None).cast("int")
-    return region_images.select(F.lit("region").alias("kind"), *TK, none.alias("row_idx"),
-                                none.alias("col_idx"), "width", "height", "png", "error").unionByName(
-        cell_images.select(F.lit("cell").alias("kind"), *TK, "row_idx", "col_idx", "width",
-                           "height", "png", "error"))
+    cells = _images(a, scans.origin_scans(a.origin_files), decode).where("row_idx IS NOT NULL")
+    return inf.recognize_text(cells, reader).drop("score")

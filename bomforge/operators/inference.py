@@ -1,24 +1,23 @@
-"""Batch inference with caller-supplied models: detection, structure and OCR.
+"""Batch inference with caller-supplied decoders and models: detection, structure and OCR.
 
-A model is supplied as a factory: a picklable callable with no arguments that
-returns an object with ``predict(images) -> list``, one result per image
-(images are (height, width, 3) uint8 RGB arrays). Spark partitions the
-images and sends them to Python in Arrow batches; each Python worker builds
-the model once and keeps it for every later batch. An image that fails to
-decode, or a batch the model rejects, yields rows with an ``error`` value;
-the other images go on.
-
-Result shapes expected from ``predict``:
+A decoder is a picklable function that turns a file's bytes into a (height, width,
+3) uint8 RGB array, or raises. A model is supplied as a factory: a picklable
+callable with no arguments that builds an object with a ``predict`` method, which
+takes a list of such arrays and returns one result for each:
 
 - detection: a list of ``(label_id, cx, cy, w, h, conf)``, centre and size as
   fractions of the page;
-- structure: a dict with ``scores``, ``labels`` and ``boxes`` (each box
-  ``(cx, cy, w, h)`` as fractions of the region crop);
-- OCR: a list of ``(text, score)`` fragments in reading order.
+- structure, which also gets the list of the regions' class ids: a dict with
+  ``scores``, ``labels`` and ``boxes`` (each box ``(cx, cy, w, h)`` as fractions of
+  the region);
+- OCR: a list of blocks, each a list of ``(text, score)`` lines in reading order.
+
+Each Python worker builds a model once and keeps it for every later batch. A model
+gets as many images at once as fit in ``GROUP_BYTES`` once decoded, and one at
+least. Whatever fails gives a row with an ``error``; the other images go on.
 
-Pixels cross to Python once per parent image: the boxes to cut from a page
-(or a region) are gathered per page (or per region and row chunk) and cut in
-one pass, so no image is shuffled per box.
+Model steps take a Spark resource profile, so that they alone run on executors
+with a GPU.
 """
 
 from __future__ import annotations
@@ -28,21 +27,32 @@ import types
 import uuid
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bomforge import config
-from bomforge.functions.images import crop, decode_png, encode_png
 from bomforge.operators.chunks import chunk_of
 
 # Ship this module's code with the tasks, so workers need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TK = ["page_id", "det_idx"]
+CELL = [*TK, "row_idx", "col_idx"]
 _CACHE_MODULE = "bomforge_model_cache"
-
+Decoder = Callable[[bytes], np.ndarray]
+Factory = Callable[[], object]
+
+# Decoded images that a model gets at once; a page at 300 dpi has about 26 MB.
+GROUP_BYTES = 256 << 20
+# Rows that a task returns at once.
+OUTPUT_ROWS = 256
+OUTPUT_BYTES = 32 << 20
+ARROW = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(),
+         "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32()),
+         "array<array<double>>": pa.list_(pa.list_(pa.float64()))}
 
 # A worker keeps the models of this many inference steps; earlier ones are dropped.
 KEPT_MODELS = 3
@@ -67,220 +77,241 @@ def cached_model(named: tuple[str, Callable[[], object]]):
     return cache.models[key]
 
 
-def _predict(model, pictures: list) -> tuple[list, str | None]:
-    """Results of one batch; on failure, retry image by image so one bad image
-    never fails its neighbours."""
+def failure(kind: str, error: Exception) -> str:
+    return f"{kind}: {type(error).__name__}: {error}"
+
+
+def predictions(model, images: Iterator[tuple[tuple, np.ndarray | None, str | None]],
+                hints: bool = False) -> Iterator[tuple[tuple, object, str | None]]:
+    """(key, result, error) for each (key, image, error); an image that has an error already keeps it.
+
+    With ``hints`` the last value of each key is passed to the model beside its
+    image. If a group fails, its images are tried one by one.
+    """
+    keys, group, size = [], [], 0
+
+    def ask(first: int, last: int) -> list:
+        more = [[k[-1] for k in keys[first:last]]] if hints else []
+        found = list(model.predict(group[first:last], *more))
+        if len(found) != last - first:
+            raise ValueError("the model returned a wrong number of results")
+        return found
+
+    def answers() -> Iterator[tuple[tuple, object, str | None]]:
+        try:
+            yield from [(key, result, None) for key, result in zip(keys, ask(0, len(keys)), strict=True)]
+        except Exception:  # tried again image by image
+            for at, key in enumerate(keys):
+                try:
+                    yield key, ask(at, at + 1)[0], None
+                except Exception as e:
+                    yield key, None, failure("model_failed", e)
+
+    for key, image, error in images:
+        if image is None:
+            yield key, None, error
+            continue
+        if group and size + image.nbytes > GROUP_BYTES:
+            yield from answers()
+            keys, group, size = [], [], 0
+        keys.append(key)
+        group.append(image)
+        size += image.nbytes
+    if group:
+        yield from answers()
+
+
+def decoded(decode: Decoder, data: bytes | None) -> tuple[np.ndarray | None, str | None]:
+    if data is None:
+        return None, "no_scan"
     try:
-        out = list(model.predict(pictures))
-        if len(out) != len(pictures):
-            raise ValueError("model returned a wrong number of results")
-        return [(r, None) for r in out], None
-    except Exception:  # retried image by image below
-        results = []
-        for p in pictures:
-            try:
-                results.append((model.predict([p])[0], None))
-            except Exception as e:
-                results.append((None, f"model_failed: {type(e).__name__}: {e}"))
-        return results, "retried"
+        return decode(bytes(data)), None
+    except Exception as e:
+        return None, failure("undecodable", e)
+
+
+def batches_of(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    """Rows in record batches that hold a bounded number of rows and bytes each."""
+    fields = pa.schema([(name, ARROW[kind]) for name, kind in (part.split() for part in schema.split(", "))])
+
+    def batch(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), fields, strict=True)], schema=fields)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row if isinstance(v, bytes))
+        if len(held) >= OUTPUT_ROWS or size >= OUTPUT_BYTES:
+            yield batch(held)
+            held, size = [], 0
+    if held:
+        yield batch(held)
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield tuple(column[row].as_py() for column in batch.columns)
 
 
 # -- detection ------------------------------------------------------------------
-DETECTION_SCHEMA = T.StructType([
-    T.StructField("page_id", T.StringType()), T.StructField("batch", T.StringType()),
-    T.StructField("det_idx", T.IntegerType()), T.StructField("label_id", T.IntegerType()),
-    T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType()),
-    T.StructField("w", T.DoubleType()), T.StructField("h", T.DoubleType()),
-    T.StructField("conf", T.DoubleType()), T.StructField("error", T.StringType()),
-])
+DETECTIONS = ("page_id string, batch string, det_idx int, label_id int, cx double, cy double, w double, h double, "
+              "conf double, error string")
 
 
-def detect_regions(scans: DataFrame, factory: Callable[[], object]) -> DataFrame:
-    """One row per detection of every decodable scan; a failed scan gives one error row.
+def detect_regions(scans: DataFrame, factory: Factory, decode: Decoder,
+                   profile: ResourceProfile | None = None) -> DataFrame:
+    """One row per detection of every scan.
 
-    ``scans`` has page_id, batch and content. det_idx is the detection's
-    position in the model's output, as in a stored label file.
+    ``scans`` has page_id, batch and content. det_idx is the detection's position
+    in the model's output, as in a stored label file. A page without detections,
+    and one whose scan failed (with its ``error``), gives one row without det_idx.
     """
     named = named_factory(factory)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = cached_model(named)
-        for pdf in batches:
-            rows, pics, owners = [], [], []
-            for page_id, batch, content in zip(pdf["page_id"], pdf["batch"], pdf["content"]):
-                try:
-                    pics.append(decode_png(content))
-                    owners.append((page_id, batch))
-                except Exception as e:
-                    rows.append((page_id, batch, None, None, None, None, None, None, None,
-                                 f"undecodable: {e}"))
-            results, _ = _predict(model, pics) if pics else ([], None)
-            for (page_id, batch), (dets, error) in zip(owners, results):
-                if error:
-                    rows.append((page_id, batch, None, None, None, None, None, None, None, error))
-                    continue
-                for i, d in enumerate(dets):
-                    label, cx, cy, w, h, conf = d
-                    rows.append((page_id, batch, i, int(label), float(cx), float(cy), float(w),
-                                 float(h), float(conf), None))
-            yield pd.DataFrame(rows, columns=DETECTION_SCHEMA.fieldNames())
-
-    return scans.select("page_id", "batch", "content").mapInPandas(run, DETECTION_SCHEMA)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        images = (((page, batch), *decoded(decode, data)) for page, batch, data in rows_of(batches))
+
+        def rows() -> Iterator[tuple]:
+            for key, found, error in predictions(cached_model(named), images):
+                if not found:
+                    yield (*key, *[None] * 7, error)
+                for at, (label, *numbers) in enumerate(found or ()):
+                    yield (*key, at, int(label), *map(float, numbers), None)
+
+        yield from batches_of(rows(), DETECTIONS)
+
+    return scans.select("page_id", "batch", "content").mapInArrow(run, DETECTIONS, profile=profile)
 
 
 def detections_as_label_files(detections: DataFrame) -> DataFrame:
-    """Detections stored the way the detector writes them: one label file per page.
+    """Detections stored the way the detector writes them: one label file per page that didn't fail.
 
     A page's lines are few (bounded by the detector's output), so they are
-    gathered per page.
+    gathered per page; a page without any has an empty file.
     """
-    line = F.concat_ws(" ", *[F.col(c).cast("string") for c in ("label_id", "cx", "cy", "w", "h",
-                                                                  "conf")])
+    line = F.concat_ws(" ", *[F.col(c).cast("string") for c in ("label_id", "cx", "cy", "w", "h", "conf")])
     per_page = detections.where(F.col("error").isNull()).groupBy("batch", "page_id").agg(
-        F.sort_array(F.collect_list(F.struct("det_idx", line.alias("line")))).alias("_l"))
+        F.sort_array(F.collect_list(F.when(F.col("det_idx").isNotNull(), F.struct("det_idx", line.alias("line"))))).alias("_l"))
     return per_page.select(
-        F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id",
-                 F.lit("/detect/labels.txt")).alias("path"),
+        F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id", F.lit("/detect/labels.txt")).alias("path"),
         F.array_join(F.transform("_l", lambda x: x["line"]), "\n").alias("body"),
         F.current_timestamp().alias("written_at"))
 
 
 # -- crops --------------------------------------------------------------------------
-CROP_SCHEMA = T.StructType([
-    T.StructField("parent", T.StringType()), T.StructField("box_id", T.StringType()),
-    T.StructField("width", T.IntegerType()), T.StructField("height", T.IntegerType()),
-    T.StructField("png", T.BinaryType()), T.StructField("error", T.StringType()),
-])
+CROPS = ("page_id string, det_idx int, row_idx int, col_idx int, label_id int, width int, height int, pixels binary, "
+         "error string")
 
 
-def crop_boxes(parents: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Cut boxes out of parent images as lossless RGB PNGs.
+def cut(image: np.ndarray, x0: int, y0: int, x1: int, y1: int) -> np.ndarray:
+    """The box [x0, x1) x [y0, y1) of an image, zeros where it lies outside."""
+    height, width = image.shape[:2]
+    out = np.zeros((max(y1 - y0, 0), max(x1 - x0, 0), 3), np.uint8)
+    left, top, right, bottom = max(x0, 0), max(y0, 0), min(x1, width), min(y1, height)
+    if right > left and bottom > top:
+        out[top - y0:bottom - y0, left - x0:right - x0] = image[top:bottom, left:right]
+    return out
 
-    ``parents``: parent (a key string) and png (the parent image's bytes), one
-    row per parent and chunk of boxes. ``boxes``: parent, box_id, x0, y0, x1,
-    y1 in the parent's pixels, joined to the parent so each parent crosses to
-    Python once per chunk. Outside the image the crop is padded with zeros.
-    """
-    grouped = boxes.groupBy("parent", "_chunk").agg(
-        F.collect_list(F.struct("box_id", "x0", "y0", "x1", "y1")).alias("boxes"))
-    jobs = grouped.join(parents, ["parent", "_chunk"], "inner")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for parent, data, bxs in zip(pdf["parent"], pdf["png"], pdf["boxes"]):
-                try:
-                    rgb = decode_png(data)
-                except Exception as e:
-                    rows += [(parent, b["box_id"], None, None, None, f"undecodable: {e}")
-                             for b in bxs]
-                    continue
-                for b in bxs:
-                    if None in (b["x0"], b["y0"], b["x1"], b["y1"]):
-                        rows.append((parent, b["box_id"], None, None, None, "no_box"))
-                        continue
-                    piece = crop(rgb, int(b["x0"]), int(b["y0"]), int(b["x1"]), int(b["y1"]))
-                    if piece.size == 0:
-                        rows.append((parent, b["box_id"], 0, 0, None, "empty_box"))
-                        continue
-                    rows.append((parent, b["box_id"], int(piece.shape[1]), int(piece.shape[0]),
-                                 encode_png(piece), None))
-            yield pd.DataFrame(rows, columns=CROP_SCHEMA.fieldNames())
-
-    return jobs.select("parent", "png", "boxes").mapInPandas(run, CROP_SCHEMA)
-
-
-def crop_regions(scans: DataFrame, regions: DataFrame) -> DataFrame:
-    """Region images: TK, label_name, width, height, png, error.
-
-    ``scans``: page_id, content; ``regions``: TK, label_name, x0, y0, x1, y1
-    in page pixels. A page has few regions, so each page is one chunk.
-    """
-    parent = F.col("page_id")
-    boxes = regions.select(parent.alias("parent"), F.lit(0).alias("_chunk"),
-                           F.col("det_idx").cast("string").alias("box_id"),
-                           "x0", "y0", "x1", "y1")
-    parents = scans.select(parent.alias("parent"), F.lit(0).alias("_chunk"),
-                           F.col("content").alias("png"))
-    crops = crop_boxes(parents, boxes)
-    return crops.select(F.col("parent").alias("page_id"),
-                        F.col("box_id").cast("int").alias("det_idx"),
-                        "width", "height", "png", "error").join(
-        regions.select(*TK, "label_name"), TK, "inner")
-
-
-def crop_cells(region_images: DataFrame, cell_boxes: DataFrame,
-               size: int = config.ROWS_PER_CHUNK) -> DataFrame:
-    """Cell images: TK, row_idx, col_idx, width, height, png, error.
-
-    Cells are cut per region and chunk of rows, so even a very large table is
-    cut by many tasks; the region image is sent once to each of its chunks.
+
+def region_of(page: np.ndarray, box: dict) -> np.ndarray:
+    """A region given as fractions of the page, its corners rounded half to even."""
+    height, width = page.shape[:2]
+    x0, x1 = (round((box["cx"] + side * box["w"] / 2) * width) for side in (-1, 1))
+    y0, y1 = (round((box["cy"] + side * box["h"] / 2) * height) for side in (-1, 1))
+    return cut(page, x0, y0, x1, y1)
+
+
+def crop_images(scans: DataFrame, regions: DataFrame, cells: DataFrame | None, decode: Decoder,
+                size: int = config.ROWS_PER_CHUNK) -> DataFrame:
+    """Cut regions from pages or, if ``cells`` are given, both regions and cells, as raw RGB pixels.
+
+    ``scans`` has page_id and content, one row a page; ``regions`` has TK,
+    label_id and centre and size as fractions of the page; ``cells`` has CELL and
+    the corners x0, y0, x1 and y1 in the region's pixels.
+
+    Returns one row for each region (row_idx and col_idx NULL) and cell. What
+    can't be cut has no pixels but an error. A page is decoded once for all its
+    boxes, or once for every ``size`` rows of a very long table.
     """
-    key = F.concat_ws("/", "page_id", F.col("det_idx").cast("string"))
-    boxes = cell_boxes.select(
-        key.alias("parent"), chunk_of("row_idx", size).alias("_chunk"),
-        F.concat_ws("_", F.col("row_idx").cast("string"),
-                    F.col("col_idx").cast("string")).alias("box_id"),
-        "x0", "y0", "x1", "y1")
-    chunks = boxes.select("parent", "_chunk").distinct()
-    parents = region_images.where(F.col("png").isNotNull()).select(
-        key.alias("parent"), F.col("png")).join(chunks, "parent", "inner")
-    crops = crop_boxes(parents, boxes)
-    ids = F.split("box_id", "_")
-    return crops.select(
-        F.split("parent", "/").getItem(0).alias("page_id"),
-        F.split("parent", "/").getItem(1).cast("int").alias("det_idx"),
-        F.get(ids, 0).cast("int").alias("row_idx"), F.get(ids, 1).cast("int").alias("col_idx"),
-        "width", "height", "png", "error")
+    region = F.struct("cx", "cy", "w", "h").alias("region")
+    none = F.lit(None).cast("int")
+    boxes = regions.select("page_id", F.lit(0).alias("chunk"), "det_idx", none.alias("row_idx"), none.alias("col_idx"), "label_id",
+                           region, *[none.alias(c) for c in ("x0", "y0", "x1", "y1")])
+    if cells is not None:
+        boxes = boxes.unionByName(cells.join(regions.select(*TK, "label_id", region), TK, "left").select(
+            "page_id", chunk_of("row_idx", size).alias("chunk"), "det_idx", "row_idx", "col_idx", "label_id", "region",
+            "x0", "y0", "x1", "y1"))
+    jobs = boxes.groupBy("page_id", "chunk").agg(F.sort_array(F.collect_list(F.struct(
+        "det_idx", "row_idx", "col_idx", "label_id", "region", "x0", "y0", "x1", "y1"))).alias("boxes"))
+
+    def pieces(page_id: str, data: bytes | None, boxes: list[dict]) -> Iterator[tuple]:
+        page, error = decoded(decode, data)
+        here, region = None, None
+        for box in boxes:
+            key = page_id, box["det_idx"], box["row_idx"], box["col_idx"], box["label_id"]
+            if page is None or box["region"] is None:
+                yield (*key, None, None, None, error or "no_region")
+                continue
+            try:
+                # Boxes come by region.
+                if here != box["det_idx"]:
+                    here, region = box["det_idx"], region_of(page, box["region"])
+                piece = region if box["row_idx"] is None else cut(region, *(box[c] for c in ("x0", "y0", "x1", "y1")))
+            except Exception as e:
+                yield (*key, None, None, None, failure("crop_failed", e))
+                continue
+            height, width = piece.shape[:2]
+            yield (*key, width, height, piece.tobytes(), None) if piece.size else (*key, width, height, None, "empty_box")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches_of((piece for row in rows_of(batches) for piece in pieces(*row)), CROPS)
+
+    return jobs.join(scans.select("page_id", "content"), "page_id", "left").select("page_id", "content", "boxes").mapInArrow(run, CROPS)
+
+
+def pictures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray | None, str | None]]:
+    """Crops as images: rows of keys, then width, height, pixels and error."""
+    for *key, width, height, pixels, error in rows_of(batches):
+        image = None if pixels is None else np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
+        yield tuple(key), image, error
 
 
 # -- structure and text ----------------------------------------------------------
-PREDICTION_SCHEMA = T.StructType([
-    T.StructField("scores", T.ArrayType(T.DoubleType())),
-    T.StructField("labels", T.ArrayType(T.IntegerType())),
-    T.StructField("boxes", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    T.StructField("error", T.StringType()),
-])
+STRUCTURES = ("page_id string, det_idx int, width int, height int, scores array<double>, labels array<int>, "
+              "boxes array<array<double>>, error string")
 
 
-def recognize_structure(region_images: DataFrame, factory: Callable[[], object]) -> DataFrame:
-    """Region images with the structure model's prediction arrays and an error."""
+def recognize_structure(region_images: DataFrame, factory: Factory, profile: ResourceProfile | None = None) -> DataFrame:
+    """The structure model's prediction for every region image, or the region's error."""
     named = named_factory(factory)
 
-    @F.pandas_udf(PREDICTION_SCHEMA)
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = cached_model(named)
-        for pngs in batches:
-            rows, pics, slots = [None] * len(pngs), [], []
-            for i, data in enumerate(pngs):
-                try:
-                    pics.append(decode_png(data))
-                    slots.append(i)
-                except Exception as e:
-                    rows[i] = (None, None, None, f"undecodable: {e}")
-            results, _ = _predict(model, pics) if pics else ([], None)
-            for i, (r, error) in zip(slots, results):
-                if error:
-                    rows[i] = (None, None, None, error)
-                else:
-                    rows[i] = ([float(s) for s in r["scores"]], [int(x) for x in r["labels"]],
-                               [[float(v) for v in b] for b in r["boxes"]], None)
-            yield pd.DataFrame(rows, columns=PREDICTION_SCHEMA.fieldNames())
-
-    ok = region_images.where(F.col("png").isNotNull())
-    return ok.select("*", predict(F.col("png")).alias("pred")).drop("png")
-
-
-def flatten_predictions(predicted: DataFrame,
-                        threshold: float = config.STRUCTURE_THRESHOLD) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for (*key, _), found, error in predictions(cached_model(named), pictures(batches), hints=True):
+                if error is None:
+                    try:
+                        arrays = ([float(s) for s in found["scores"]], [int(x) for x in found["labels"]],
+                                  [[float(v) for v in box] for box in found["boxes"]])
+                    except Exception as e:
+                        error = failure("model_failed", e)
+                yield (*key, *(arrays if error is None else [None] * 3), error)
+
+        yield from batches_of(rows(), STRUCTURES)
+
+    return region_images.select(*TK, F.col("width").alias("w"), F.col("height").alias("h"), "label_id", "width", "height",
+                                "pixels", "error").mapInArrow(run, STRUCTURES, profile=profile)
+
+
+def flatten_predictions(predicted: DataFrame, threshold: float = config.STRUCTURE_THRESHOLD) -> DataFrame:
     """One row per predicted box scoring above the threshold, in crop pixels.
 
     Boxes are fractional centre and size; corners are scaled by the crop's
     width and height. box_idx is the box's position in the prediction.
     """
     z = predicted.select(*TK, "width", "height", F.posexplode(F.arrays_zip(
-        F.col("pred.scores").alias("score"), F.col("pred.labels").alias("label"),
-        F.col("pred.boxes").alias("box"))).alias("box_idx", "p"))
+        F.col("scores").alias("score"), F.col("labels").alias("label"), F.col("boxes").alias("box"))).alias("box_idx", "p"))
     cx, cy, w, h = (F.get(F.col("p.box"), i) for i in range(4))
     return z.where(F.col("p.score") > F.lit(threshold)).select(
         *TK, F.col("box_idx").cast("int").alias("box_idx"), F.col("p.score").alias("score"),
@@ -289,90 +320,85 @@ def flatten_predictions(predicted: DataFrame,
         ((cx + w / 2) * F.col("width")).alias("x1"), ((cy + h / 2) * F.col("height")).alias("y1"))
 
 
-FRAGMENT_SCHEMA = T.StructType([
-    T.StructField("page_id", T.StringType()), T.StructField("det_idx", T.IntegerType()),
-    T.StructField("row_idx", T.IntegerType()), T.StructField("col_idx", T.IntegerType()),
-    T.StructField("line_idx", T.IntegerType()), T.StructField("text", T.StringType()),
-    T.StructField("score", T.DoubleType()), T.StructField("error", T.StringType()),
-])
+def structures_as_files(predicted: DataFrame, tables: DataFrame) -> DataFrame:
+    """Predictions stored the way the structure stage writes them: one box file per table that didn't fail.
+
+    ``tables`` maps TK to batch and table_name.
+    """
+    line = F.concat_ws(",", *[F.col(c).cast("string") for c in ("score", "label", "x0", "y0", "x1", "y1")])
+    boxes = flatten_predictions(predicted).groupBy(*TK).agg(
+        F.sort_array(F.collect_list(F.struct("box_idx", line.alias("line")))).alias("_l"))
+    fine = predicted.where("error IS NULL").select(*TK).join(boxes, TK, "left").join(tables, TK)
+    lines = F.coalesce(F.transform("_l", lambda x: x["line"]), F.array().cast("array<string>"))
+    return fine.select(
+        F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id", F.lit("/recognize/"), "table_name",
+                 F.lit("/recognized.csv")).alias("path"),
+        F.array_join(F.concat(F.array(F.lit("scores,labels,box0,box1,box2,box3")), lines), "\n").alias("body"),
+        F.current_timestamp().alias("written_at"))
+
+
+LINES = ("page_id string, det_idx int, row_idx int, col_idx int, block_idx int, line_idx int, text string, score double, "
+         "error string")
 
 
-def recognize_text(cell_images: DataFrame, factory: Callable[[], object]) -> DataFrame:
-    """One row per text fragment of every cell image, in reading order.
+def recognize_text(cell_images: DataFrame, factory: Factory, profile: ResourceProfile | None = None) -> DataFrame:
+    """One row per line of text in every cell image, by block and line.
 
-    A cell with no fragments gives no row; a cell that could not be read
-    gives one row with NULL text and its error.
+    A cell without text gives no row; a cell that could not be cut or read gives
+    one row with its error alone.
     """
     named = named_factory(factory)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = cached_model(named)
-        for pdf in batches:
-            rows, pics, owners = [], [], []
-            keys = zip(pdf["page_id"], pdf["det_idx"], pdf["row_idx"], pdf["col_idx"])
-            for key, data, error in zip(keys, pdf["png"], pdf["error"]):
-                if data is None:
-                    rows.append((*key, None, None, None, error or "no_image"))
-                    continue
-                try:
-                    pics.append(decode_png(data))
-                    owners.append(key)
-                except Exception as e:
-                    rows.append((*key, None, None, None, f"undecodable: {e}"))
-            results, _ = _predict(model, pics) if pics else ([], None)
-            for key, (frags, err) in zip(owners, results):
-                if err:
-                    rows.append((*key, None, None, None, err))
-                    continue
-                rows += [(*key, i, str(t), float(s), None) for i, (t, s) in enumerate(frags)]
-            yield pd.DataFrame(rows, columns=FRAGMENT_SCHEMA.fieldNames())
-
-    cols = [*TK, "row_idx", "col_idx", "png", "error"]
-    return cell_images.select(*cols).mapInPandas(run, FRAGMENT_SCHEMA)
-
-
-def fragments_as_reads(fragments: DataFrame, cell_images: DataFrame, tables: DataFrame,
-                       run_id: int) -> DataFrame:
-    """OCR fragments stored the way the OCR stage writes them: one read per cell.
-
-    ``tables`` maps TK to batch and table_name. Fragments of one cell are few,
-    so they are gathered per cell; a cell without fragments reads as an
-    empty list, a failed cell as NULL texts with its error.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for key, blocks, error in predictions(cached_model(named), pictures(batches)):
+                lines = []
+                if error is None:
+                    try:
+                        lines = [(*key, b, k, str(text), float(score), None)
+                                 for b, block in enumerate(blocks) for k, (text, score) in enumerate(block)]
+                    except Exception as e:
+                        error = failure("model_failed", e)
+                yield from lines if error is None else [(*key, *[None] * 4, error)]
+
+        yield from batches_of(rows(), LINES)
+
+    return cell_images.select(*CELL, "width", "height", "pixels", "error").mapInArrow(run, LINES, profile=profile)
+
+
+def lines_as_reads(lines: DataFrame, cells: DataFrame, tables: DataFrame, run_id: int) -> DataFrame:
+    """Recognized lines stored the way the OCR stage writes them: one read per cell.
+
+    ``cells`` has all cells that were read; ``tables`` maps TK to batch and
+    table_name. Lines of one cell are few, so they are gathered per cell; a cell
+    without any reads as an empty list, a failed cell as NULL texts with its error.
     """
-    per_cell = fragments.groupBy(*TK, "row_idx", "col_idx").agg(
+    per_cell = lines.groupBy(*CELL).agg(
         F.sort_array(F.collect_list(F.when(F.col("text").isNotNull(), F.struct(
-            "line_idx", "text", "score")))).alias("_f"),
-        F.max("error").alias("_error"))
-    cells = cell_images.select(*TK, "row_idx", "col_idx").join(
-        per_cell, [*TK, "row_idx", "col_idx"], "left").join(tables, TK, "inner")
-    failed = F.col("_error").isNotNull()
-    path = F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id", F.lit("/ocr/"),
-                    "table_name", F.lit("/cell_"), F.col("row_idx").cast("string"), F.lit("_"),
-                    F.col("col_idx").cast("string"), F.lit(".jpg"))
-    empty = F.array().cast("array<string>")
+            "block_idx", "line_idx", "text", "score")))).alias("_f"), F.max("error").alias("error"))
+    read = cells.select(*CELL).join(per_cell, CELL, "left").join(tables, TK, "inner")
+    return as_reads(read.withColumn("_f", F.coalesce("_f", F.array().cast(per_cell.schema["_f"].dataType))), run_id)
+
+
+def as_reads(cells: DataFrame, run_id: int) -> DataFrame:
+    fine = F.col("error").isNull()
+    path = F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id", F.lit("/ocr/"), "table_name", F.lit("/cell_"),
+                    F.col("row_idx").cast("string"), F.lit("_"), F.col("col_idx").cast("string"), F.lit(".jpg"))
     return cells.select(
         path.alias("cell_path"), F.lit(run_id).cast("long").alias("run_id"),
-        F.when(~failed, F.coalesce(F.transform("_f", lambda x: x["text"]), empty)).alias("texts"),
-        F.when(~failed, F.coalesce(F.transform("_f", lambda x: x["score"]),
-                                   F.array().cast("array<double>"))).alias("scores"),
-        F.col("_error").alias("error"), F.current_timestamp().alias("read_at"))
+        F.when(fine, F.transform("_f", lambda x: x["text"])).alias("texts"),
+        F.when(fine, F.transform("_f", lambda x: x["score"])).alias("scores"),
+        "error", F.current_timestamp().alias("read_at"))
 
 
-def tables_without_cells_as_reads(tables: DataFrame, cell_images: DataFrame, errors: DataFrame,
-                                  run_id: int) -> DataFrame:
-    """One read of the first cell for every table that has no cell images.
+def tables_without_cells_as_reads(tables: DataFrame, cells: DataFrame, errors: DataFrame, run_id: int) -> DataFrame:
+    """One read of the first cell for every table that has no cells.
 
     ``tables`` has TK, batch and table_name; ``errors`` has TK and error, for
     tables whose image or structure failed. Such a table's read failed with that
     error, so the table counts as unreadable; any other has one empty cell.
     """
     why = errors.groupBy(*TK).agg(F.max("error").alias("error"))
-    bare = tables.join(cell_images.select(*TK).distinct(), TK, "left_anti").join(why, TK, "left")
-    fine = F.col("error").isNull()
-    return bare.select(
-        F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id", F.lit("/ocr/"), "table_name",
-                 F.lit("/cell_0_0.jpg")).alias("cell_path"),
-        F.lit(run_id).cast("long").alias("run_id"),
-        F.when(fine, F.array().cast("array<string>")).alias("texts"),
-        F.when(fine, F.array().cast("array<double>")).alias("scores"),
-        "error", F.current_timestamp().alias("read_at"))
+    bare = tables.join(cells.select(*TK).distinct(), TK, "left_anti").join(why, TK, "left")
+    nothing = F.array().cast("array<struct<text:string,score:double>>")
+    return as_reads(bare.withColumns({"row_idx": F.lit(0), "col_idx": F.lit(0), "_f": nothing}), run_id)

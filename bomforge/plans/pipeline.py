@@ -3,26 +3,27 @@
 Stages, each storing its model output in the session's checkpoint folder so
 that later branches never repeat inference:
 
-1. scans that decode (``scan_page_images``);
-2. detection, stored as label files in the archive's layout;
-3. required regions in page pixels, cut from the scans;
-4. structure prediction per region, flattened to crop-pixel boxes;
-5. row and column bands, ranked and crossed into cell boxes, cut from the
-   region images;
-6. OCR per cell, stored as OCR reads in the archive's layout;
-7. cell texts and grids; for a bill of materials, the stored detections and
+1. detection, stored as label files in the archive's layout;
+2. required regions, cut from the scans;
+3. structure prediction per region, flattened to crop-pixel boxes;
+4. row and column bands, ranked and crossed into cell boxes;
+5. OCR per cell, stored as OCR reads in the archive's layout;
+6. cell texts and grids; for a bill of materials, the stored detections and
    reads go through the same build as stored archives.
 
 When only the bill of materials is wanted, regions that the build would
 ignore (other classes, later tables of a class, pages without both a Type 1
 list and a title block) are dropped before the structure model runs.
+
+A page whose scan or detection failed is listed with its error and has no
+tables; a table that failed is unreadable, with its error in its reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +40,13 @@ TK = ["page_id", "det_idx"]
 
 @dataclass
 class Models:
-    """Factories of the three caller-supplied models."""
+    """The caller's decoder, factories of the three models, and the executors that the models need."""
 
-    detector: Callable[[], object]
-    structure: Callable[[], object]
-    reader: Callable[[], object]
+    decode: inf.Decoder
+    detector: inf.Factory
+    structure: inf.Factory
+    reader: inf.Factory
+    profile: ResourceProfile | None = None
 
 
 @dataclass
@@ -52,13 +55,11 @@ class Recognized:
 
     scans: DataFrame
     detections: DataFrame
+    page_errors: DataFrame
     label_files: DataFrame
     regions: DataFrame
-    region_images: DataFrame
-    boxes: DataFrame
     cell_boxes: DataFrame
-    cell_images: DataFrame
-    fragments: DataFrame
+    lines: DataFrame
     ocr_reads: DataFrame
     cells: DataFrame
     grids: DataFrame
@@ -79,41 +80,37 @@ def _bom_regions(regions: DataFrame) -> DataFrame:
 
 def recognize_pages(page_files: DataFrame, models: Models, run_id: int = 1,
                     only_bom: bool = False) -> Recognized:
-    """Run detection, structure recognition and OCR over every decodable scan."""
-    scans = sc.scan_page_images(page_files).where("decoded").join(
-        page_files.select("path", "content"), "path", "inner")
-    detections = materialize(inf.detect_regions(scans, models.detector))
+    """Run detection, structure recognition and OCR over every scan of the inbox; a page has one."""
+    scans = sc.page_scans(page_files)
+    detections = materialize(inf.detect_regions(scans, models.detector, models.decode, models.profile))
+    page_errors = detections.where("error IS NOT NULL").select("batch", "page_id", "error")
     label_files = inf.detections_as_label_files(detections)
-    named = det.filter_required_regions(label_files)
-    sizes = scans.groupBy("batch", "page_id").agg(F.max("width").alias("width"),
-                                                  F.max("height").alias("height"))
-    regions = geo.region_pixel_boxes(named, sizes, ["batch", "page_id"])
+    regions = det.filter_required_regions(label_files)
     if only_bom:
         regions = _bom_regions(regions)
     regions = materialize(regions)
-    region_images = materialize(
-        inf.crop_regions(scans.select("page_id", "content"), regions))
-    predicted = materialize(inf.recognize_structure(region_images, models.structure))
-    boxes = inf.flatten_predictions(predicted.where(F.col("pred.error").isNull()))
-    cell_boxes = geo.build_cell_grid(geo.rank_bands(geo.select_bands(boxes)))
-    cell_images = materialize(inf.crop_cells(region_images, cell_boxes))
-    fragments = materialize(inf.recognize_text(cell_images, models.reader))
+    predicted = materialize(inf.recognize_structure(
+        inf.crop_images(scans, regions, None, models.decode), models.structure, models.profile))
+    boxes = inf.flatten_predictions(predicted)
+    cell_boxes = materialize(geo.build_cell_grid(geo.rank_bands(geo.select_bands(boxes))))
+    images = inf.crop_images(scans, regions, cell_boxes, models.decode).where("row_idx IS NOT NULL")
+    lines = materialize(inf.recognize_text(images, models.reader, models.profile))
     tables = regions.select(*TK, "batch", "table_name")
-    errors = region_images.where("png IS NULL").select(*TK, "error").union(
-        predicted.where("pred.error IS NOT NULL").select(*TK, "pred.error"))
-    reads = inf.fragments_as_reads(fragments, cell_images, tables, run_id).union(
-        inf.tables_without_cells_as_reads(tables, cell_images, errors, run_id))
+    reads = inf.lines_as_reads(lines, cell_boxes, tables, run_id).union(
+        inf.tables_without_cells_as_reads(tables, cell_boxes, predicted.where("error IS NOT NULL"), run_id))
     cells = grid.assemble_cell_text(reads)
-    grids = grid.grids_from_cells(cells)
-    return Recognized(scans, detections, label_files, regions, region_images, boxes, cell_boxes,
-                      cell_images, fragments, reads, cells, grids)
+    return Recognized(scans, detections, page_errors, label_files, regions, cell_boxes, lines, reads, cells,
+                      grid.grids_from_cells(cells))
 
 
 def bom_from_images(page_files: DataFrame, term_map: DataFrame, models: Models,
                     run_id: int = 1) -> tuple[BomBuild, Recognized]:
-    """The whole pipeline: stamped bills of materials and page outcomes of every scan."""
+    """The whole pipeline: stamped bills of materials and page outcomes of every scan that could be searched.
+
+    The others are in ``page_errors``.
+    """
     r = recognize_pages(page_files, models, run_id, only_bom=True)
-    pages = r.scans.select("batch", "page_id").distinct().select(
+    pages = r.scans.select("batch", "page_id").distinct().join(r.page_errors, ["batch", "page_id"], "left_anti").select(
         F.concat(F.lit("results/"), "batch", F.lit("/"), "page_id").alias("dir_path"),
         "page_id", "batch", F.lit(True).alias("ocr_done"),
         F.current_timestamp().alias("listed_at"))

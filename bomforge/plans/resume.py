@@ -28,19 +28,10 @@ PAGE = ["batch", "page_id"]
 DETECT, RECOGNIZE, OCR = "detect", "recognize", "ocr"
 
 
-def flat_scans(page_files: DataFrame) -> DataFrame:
-    """One row per (batch, page_id) with a scan directly in its batch folder."""
-    ext = paths.final_extension(F.col("path"))
-    candidates = page_files.where(F.col("path").rlike(scans.FLAT_SCAN)
-                                  & ext.isin(*scans.SCAN_EXTENSIONS))
-    return candidates.select(F.regexp_extract("path", scans.FLAT_SCAN, 1).alias("batch"),
-                             paths.stem(F.col("path")).alias("page_id")).distinct()
-
-
 def pending_pages(page_files: DataFrame, detect_files: DataFrame, structure_files: DataFrame,
                   ocr_reads: DataFrame, page_dirs: DataFrame) -> DataFrame:
     """page_id, batch, stage and n_tables of every scanned page that needs work."""
-    pages = flat_scans(page_files)
+    pages = scans.page_scans(page_files).select(*PAGE).distinct()
     labelled = detect_files.select(paths.result_batch(F.col("path")).alias("batch"),
                                    paths.result_page(F.col("path")).alias("page_id")).distinct()
     tables = det.filter_required_regions(detect_files).select(*PAGE, "table_name")

@@ -32,13 +32,14 @@ from bomforge.streaming.current_cells import CellStore, cells_as_reads, current_
 
 UPSERT_COLUMNS = (
     "page_id", "line_no", "layout", "src_row", "is_filled", "support_code", "title_ref",
-    "item_no", "name", "name_zh", "spec", "quantity", "material", "material_class",
-    "total_weight",
+    "reserved", "item_no", "name", "name_zh", "spec", "dim3", "quantity", "material", "material_class",
+    "unit_weight", "total_weight",
 )
 UPSERT_SCHEMA = (
     "page_id string, line_no int, layout int, src_row int, is_filled boolean, "
-    "support_code string, title_ref string, item_no double, name string, name_zh string, "
-    "spec string, quantity string, material string, material_class string, total_weight string")
+    "support_code string, title_ref string, reserved string, item_no double, name string, name_zh string, "
+    "spec string, dim3 string, quantity string, material string, material_class string, unit_weight string, "
+    "total_weight string")
 
 
 def _read_page(c: F.Column) -> F.Column:

@@ -3,7 +3,7 @@
 An archive root holds one Parquet dataset per listing: the scan inbox
 (``page_files``), detector label files (``detect_files``), structure model
 files (``structure_files``), OCR reads (``ocr_reads``), the page result
-folders (``page_dirs``), an annotated training tree (``train_files``) and
+folders (``page_dirs``), the scans kept in them (``origin_files``), an annotated training tree (``train_files``) and
 the part-name glossary (``term_map``).
 """
 
@@ -49,6 +49,11 @@ SCHEMAS = {
         T.StructField("size_bytes", T.LongType()),
         T.StructField("modified_at", T.TimestampType()),
     ]),
+    "origin_files": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]),
     "term_map": T.StructType([
         T.StructField("term", T.StringType()),
         T.StructField("translation", T.StringType()),
@@ -95,6 +100,10 @@ class Archive:
     def train_files(self) -> DataFrame:
         return self.table("train_files")
 
+    @property
+    def origin_files(self) -> DataFrame:
+        return self.table("origin_files")
+
     @property
     def term_map(self) -> DataFrame:
         return self.table("term_map")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bomforge.functions import paths
 from bomforge.functions.images import image_info
+from bomforge.sources.results import files_below
 
 SCAN_EXTENSIONS = ("png", "jpg")
 FLAT_SCAN = r"^inbox/([^/]+)/([^/]+)$"
@@ -24,12 +25,7 @@ def read_inbox(spark: SparkSession, root: str) -> DataFrame:
     Paths are made relative to ``root``. Spark's binary file source skips
     names starting with '.' or '_'; such files cannot be scans of a page.
     """
-    root = root.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(f"{root}/inbox"))
-    rel = F.regexp_extract(F.col("path"), r"(inbox/.*)$", 1)
-    return files.select(rel.alias("path"), F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").alias("modified_at"), "content")
+    return files_below(spark, root, "inbox", "*").select("path", "size_bytes", "modified_at", "content")
 
 
 def _is_candidate() -> F.Column:
@@ -37,6 +33,19 @@ def _is_candidate() -> F.Column:
     return ext.isin(*SCAN_EXTENSIONS) & F.col("path").startswith("inbox/")
 
 
+def page_scans(page_files: DataFrame) -> DataFrame:
+    """batch, page_id and content of the scans directly in their batch folder; hidden files aren't scans."""
+    flat = _is_candidate() & F.col("path").rlike(FLAT_SCAN) & ~paths.file_name(F.col("path")).startswith(".")
+    return page_files.where(flat).select(
+        F.regexp_extract("path", FLAT_SCAN, 1).alias("batch"), paths.stem(F.col("path")).alias("page_id"), "content")
+
+
+def origin_scans(origin_files: DataFrame) -> DataFrame:
+    """batch, page_id and content of the scans kept beside the pages' detections."""
+    return origin_files.select(paths.result_batch(F.col("path")).alias("batch"),
+                               paths.result_page(F.col("path")).alias("page_id"), "content")
+
+
 def scan_page_images(page_files: DataFrame, recursive: bool = False) -> DataFrame:
     """One row per candidate scan with page id, batch, extension and pixel size.
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 
 from bomforge.session import build_session
@@ -71,3 +72,15 @@ def page_dirs_df(spark, pages):
 
 def term_map_df(spark, pairs):
     return spark.createDataFrame(list(pairs), SCHEMAS["term_map"])
+
+
+def raw_image(pixels):
+    """Bytes of an image in a format made up for the tests: height, width, then RGB pixels."""
+    pixels = np.asarray(pixels, np.uint8)
+    return b"RAW" + np.array(pixels.shape[:2], "<u4").tobytes() + pixels.tobytes()
+
+
+def decode_raw(data):
+    if not data.startswith(b"RAW"):
+        raise ValueError("not a raw image")
+    return np.frombuffer(data, np.uint8, offset=11).reshape(*np.frombuffer(data, "<u4", 2, 3), 3)

@@ -6,121 +6,113 @@ function of the image, so keys, batching and error rows can be checked.
 
 from __future__ import annotations
 
-import struct
 import sys
-import zlib
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from bomforge.functions.images import crop, decode_png, encode_png
 from bomforge.operators import inference as inf
+from tests import conftest
+from tests.conftest import decode_raw, raw_image
 
 # The toy models below are shipped with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def png_with_filters(rgb, filters):
-    """PNG bytes of ``rgb`` whose rows use the given filter types (made up for the test)."""
-    h, w, _ = rgb.shape
-    stride, rows, prev = w * 3, [], np.zeros(w * 3, np.int32)
-    for y in range(h):
-        line, kind = rgb[y].reshape(-1).astype(np.int32), filters[y % len(filters)]
-        if kind == 0:
-            enc = line
-        elif kind == 1:
-            left = np.concatenate([np.zeros(3, np.int32), line[:-3]])
-            enc = line - left
-        elif kind == 2:
-            enc = line - prev
-        else:
-            enc = np.zeros(stride, np.int32)
-            for x in range(stride):
-                a = line[x - 3] if x >= 3 else 0
-                b, c = prev[x], (prev[x - 3] if x >= 3 else 0)
-                if kind == 3:
-                    pred = (a + b) >> 1
-                else:
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                enc[x] = line[x] - pred
-        rows.append(bytes([kind]) + (enc & 0xFF).astype(np.uint8).tobytes())
-        prev = line
-
-    def chunk(kind, body):
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(
-            ">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
-
-    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0))
-            + chunk(b"IDAT", zlib.compress(b"".join(rows))) + chunk(b"IEND", b""))
-
-
-def test_png_filters_and_round_trip():
-    rng = np.random.default_rng(3)
-    rgb = rng.integers(0, 256, (7, 5, 3), dtype=np.uint8)
-    assert (decode_png(png_with_filters(rgb, [0, 1, 2, 3, 4])) == rgb).all()
-    assert (decode_png(encode_png(rgb)) == rgb).all()
-    piece = crop(rgb, -1, 2, 3, 9)
-    assert piece.shape == (7, 4, 3)
-    assert (piece[:, 0] == 0).all() and (piece[5:] == 0).all()
-    assert (piece[:5, 1:] == rgb[2:7, 0:3]).all()
-    with pytest.raises(ValueError):
-        decode_png(b"not an image")
+cloudpickle.register_pickle_by_value(conftest)
 
 
 class SizeDetector:
-    """One region per image; an image 13 pixels wide makes the model fail."""
+    """One region per image, none for narrow ones; an image 13 pixels wide makes the model fail."""
 
     def predict(self, images):
         if any(im.shape[1] == 13 for im in images):
             raise RuntimeError("cannot read this page")
-        return [[(0, 0.5, 0.5, 0.5, 0.5, float(im.shape[1]))] for im in images]
+        return [[(0, 0.5, 0.5, 0.5, 0.5, float(im.shape[1]))] if im.shape[1] > 5 else [] for im in images]
 
 
 class MeanReader:
-    """Mean intensity as one fragment, no fragment for a white cell."""
+    """Mean intensity and size as two lines, nothing for a white cell."""
 
     def predict(self, images):
-        return [[] if im.mean() >= 255 else [(str(int(im.mean())), 1.0)] for im in images]
+        return [[] if im.mean() >= 255 else [[(str(int(im.mean())), 1.0), ("x".join(map(str, im.shape[:2])), 0.5)]] for im in images]
 
 
-def test_detection_error_rows_do_not_stop_other_pages(spark):
-    def img(w):
-        return encode_png(np.full((10, w, 3), 9, np.uint8))
+def test_detection_errors_do_not_stop_other_pages(spark):
+    def image(width):
+        return raw_image(np.full((10, width, 3), 9))
 
     scans = spark.createDataFrame([
-        ("p1", "B1", img(20)), ("p2", "B1", img(13)), ("p3", "B1", b"broken"),
-        ("p4", "B1", img(30))], "page_id string, batch string, content binary")
-    got = {r.page_id: r for r in inf.detect_regions(scans, SizeDetector).collect()}
+        ("p1", "B1", image(20)), ("p2", "B1", image(13)), ("p3", "B1", b"broken"), ("p4", "B1", image(30)), ("p5", "B1", image(3))],
+        "page_id string, batch string, content binary")
+    found = inf.detect_regions(scans, SizeDetector, decode_raw)
+    got = {r.page_id: r for r in found.collect()}
     assert got["p1"].conf == 20.0 and got["p1"].det_idx == 0 and got["p1"].error is None
     assert got["p4"].conf == 30.0
-    assert got["p2"].error.startswith("model_failed") and got["p2"].label_id is None
-    assert got["p3"].error.startswith("undecodable")
-    files = inf.detections_as_label_files(inf.detect_regions(scans, SizeDetector))
-    bodies = {r.path: r.body for r in files.collect()}
-    assert bodies["results/B1/p1/detect/labels.txt"] == "0 0.5 0.5 0.5 0.5 20.0"
-
-
-def test_cells_cut_in_row_chunks_and_read(spark):
-    rgb = np.zeros((6, 4, 3), np.uint8)
-    rgb[:, 2:] = 255
-    regions = spark.createDataFrame([("p1", 0, encode_png(rgb))],
-                                    "page_id string, det_idx int, png binary")
-    boxes = spark.createDataFrame(
-        [("p1", 0, r, c, 2 * c, r, 2 * c + 2, r + 1) for r in range(6) for c in range(2)],
-        "page_id string, det_idx int, row_idx int, col_idx int, x0 int, y0 int, x1 int, y1 int")
-    cells = inf.crop_cells(regions, boxes, size=2)
-    assert cells.count() == 12 and cells.where(F.col("error").isNotNull()).count() == 0
-    frags = inf.recognize_text(cells, MeanReader)
-    assert sorted((r.row_idx, r.col_idx, r.text) for r in frags.collect()) == [
-        (r, 0, "0") for r in range(6)]
+    assert got["p2"].error == "model_failed: RuntimeError: cannot read this page" and got["p2"].label_id is None
+    assert got["p3"].error == "undecodable: ValueError: not a raw image"
+    assert got["p5"].det_idx is None and got["p5"].error is None
+    assert {r.path.split("/")[2]: r.body for r in inf.detections_as_label_files(found).collect()} == {
+        "p1": "0 0.5 0.5 0.5 0.5 20.0", "p4": "0 0.5 0.5 0.5 0.5 30.0", "p5": ""}
+
+
+@pytest.mark.parametrize("most", [1, 1000, 1 << 30])
+def test_groups_are_bounded_by_decoded_bytes(monkeypatch, most):
+    monkeypatch.setattr(inf, "GROUP_BYTES", most)
+    sizes = []
+
+    class Model:
+        def predict(self, images):
+            sizes.append(sum(i.nbytes for i in images))
+            return [i.shape[1] for i in images]
+
+    images = [((k,), np.zeros((4, k, 3), np.uint8) if k % 5 else None, None if k % 5 else "broken") for k in range(1, 60)]
+    found = list(inf.predictions(Model(), iter(images)))
+    assert sorted(found) == sorted(((k,), k, None) if k % 5 else ((k,), None, "broken") for k in range(1, 60))
+    assert max(sizes) <= max(most, 4 * 59 * 3) and (most > 1000 or len(sizes) > 9)
+
+
+def test_regions_and_cells_are_cut_from_one_page(spark):
+    rng = np.random.default_rng(3)
+    page = rng.integers(0, 256, (20, 30, 3), dtype=np.uint8)
+    scans = spark.createDataFrame([("p1", raw_image(page)), ("p3", b"broken")], "page_id string, content binary")
+    regions = spark.createDataFrame([("p1", 0, 0, 0.5, 0.5, 0.5, 0.5), ("p1", 1, 2, 0.0, 0.1, 0.2, 0.2), ("p2", 0, 0, 0.5, 0.5, 0.5, 0.5),
+                                     ("p3", 0, 0, 0.5, 0.5, 0.5, 0.5), ("p1", 2, 5, 0.5, 0.5, 0.0, 0.5)],
+                                    "page_id string, det_idx int, label_id int, cx double, cy double, w double, h double")
+    boxes = [("p1", 0, r, c, 7 * c, 2 * r, 7 * c + 7, 2 * r + 3) for r in range(5) for c in range(2)]
+    cells = spark.createDataFrame([*boxes, ("p2", 0, 0, 0, 0, 0, 1, 1), ("p1", 9, 0, 0, 0, 0, 1, 1)],
+                                  "page_id string, det_idx int, row_idx int, col_idx int, x0 int, y0 int, x1 int, y1 int")
+    found = {tuple(r[c] for c in inf.CELL): r for r in inf.crop_images(scans, regions, cells, decode_raw, size=2).collect()}
+    assert len(found) == 5 + 12
+    # 7.5 and 22.5 are rounded half to even.
+    region = page[5:15, 8:22]
+    assert found["p1", 0, None, None].pixels == region.tobytes()
+    for _, _, r, c, x0, y0, x1, y1 in boxes:
+        padded = np.pad(region, ((0, 9), (0, 9), (0, 0)))
+        assert found["p1", 0, r, c].pixels == padded[y0:y1, x0:x1].tobytes()
+    outside = found["p1", 1, None, None]
+    assert (outside.width, outside.height) == (6, 4) and outside.pixels[:9] == bytes(9)
+    errors = {k: r.error for k, r in found.items() if r.error}
+    assert errors == {("p2", 0, None, None): "no_scan", ("p2", 0, 0, 0): "no_scan", ("p1", 9, 0, 0): "no_region",
+                      ("p1", 2, None, None): "empty_box", ("p3", 0, None, None): "undecodable: ValueError: not a raw image"}
+
+
+def test_cells_are_read_and_stored(spark):
+    page = np.zeros((6, 4, 3), np.uint8)
+    page[:, 2:] = 255
+    scans = spark.createDataFrame([("p1", raw_image(page))], "page_id string, content binary")
+    regions = spark.createDataFrame([("p1", 0, 0, 0.5, 0.5, 1.0, 1.0)],
+                                    "page_id string, det_idx int, label_id int, cx double, cy double, w double, h double")
+    cells = spark.createDataFrame([("p1", 0, r, c, 2 * c, r, 2 * c + 2, r + 1) for r in range(6) for c in range(2)] + [("p1", 0, 9, 9, 1, 1, 1, 1)],
+                                  "page_id string, det_idx int, row_idx int, col_idx int, x0 int, y0 int, x1 int, y1 int")
+    images = inf.crop_images(scans, regions, cells, decode_raw).where("row_idx IS NOT NULL")
+    lines = inf.recognize_text(images, MeanReader)
+    assert sorted((r.row_idx, r.col_idx, r.block_idx, r.line_idx, r.text) for r in lines.where("error IS NULL").collect()) == [
+        (r, 0, 0, k, text) for r in range(6) for k, text in enumerate(("0", "1x2"))]
     tables = spark.createDataFrame([("p1", 0, "B1", "Bracket_Need_Type1-0")],
                                    "page_id string, det_idx int, batch string, table_name string")
-    reads = inf.fragments_as_reads(frags, cells, tables, 5).collect()
-    assert len(reads) == 12
-    by_cell = {r.cell_path: r.texts for r in reads}
-    assert by_cell["results/B1/p1/ocr/Bracket_Need_Type1-0/cell_3_0.jpg"] == ["0"]
-    assert by_cell["results/B1/p1/ocr/Bracket_Need_Type1-0/cell_3_1.jpg"] == []
+    by_cell = {r.cell_path.rpartition("_cell")[0] or r.cell_path.rpartition("/")[2]: (r.texts, r.error)
+               for r in inf.lines_as_reads(lines, cells, tables, 5).collect()}
+    assert len(by_cell) == 13
+    assert by_cell["cell_3_0.jpg"] == (["0", "1x2"], None) and by_cell["cell_3_1.jpg"] == ([], None)
+    assert by_cell["cell_9_9.jpg"] == (None, "empty_box")

@@ -6,20 +6,58 @@ The files and label lines here are made up for the tests.
 from __future__ import annotations
 
 import os
+import struct
 import tempfile
+import zlib
 
-import numpy as np
-
-from bomforge.functions.images import encode_png
+from bomforge import jobs
 from bomforge.sources import detections as det
-from bomforge.sources import scans
+from bomforge.sources import results, scans
+from bomforge.sources.structure import read_structure_boxes
 from tests.conftest import detect_files_df
 
 
+def gray_png(height, width):
+    """A plain gray PNG file."""
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    pixels = zlib.compress((b"\0" + b"\xc8" * width) * height)
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0))
+            + chunk(b"IDAT", pixels) + chunk(b"IEND", b""))
+
+
+def test_results_folder_is_taken_over(spark, tmp_path):
+    label, box = "0 0.5 0.5 0.2 0.2 0.9\r\n9 0.5 0.5 0.2 0.2 0.9\n", "scores,labels,box0,box1,box2,box3\n1,1,0,0,9,9\n0.2,2,0,0,9,5"
+    root = tmp_path / "a results" / "results"   # a root that looks like what lies below it
+    def write(files):
+        for path, body in files.items():
+            (root / "results" / path).parent.mkdir(parents=True, exist_ok=True)
+            (root / "results" / path).write_bytes(body.encode())
+    table = "recognize/Bracket_Need_Type1-0/recognized.csv"
+    write({"B1/P1/detect/labels.txt": label, f"B1/P1/{table}": box, "B1/P1/detect/origin.png": "", "B1/P1/detect/marked.png": "x",
+           "B1/P2/detect/labels.txt": "", f"B2/P3/{table}": box, "B2/P4/detect/origin.jpg": "é", "B2/P5/detect/labels.txt.old": "x"})
+    listing = detect_files_df(spark, {("B1", "P1"): label, ("B1", "P2"): ""})
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+    assert rows(results.label_files(spark, str(root)).select("path", "body")) == rows(listing.select("path", "body"))
+    assert rows(det.read_detections(results.label_files(spark, f"file://{root}"))) == rows(det.read_detections(listing))
+    assert read_structure_boxes(results.structure_files(spark, str(root))).count() == 4
+    expected = [("P1", "B1", 1, 1, 1, 2, True), ("P2", "B1", 0, 0, 0, 0, False), ("P3", "B2", None, None, 1, 2, False),
+                ("P4", "B2", None, None, 0, 0, True)]
+    store = f"{tmp_path}/store"
+    assert rows(jobs.import_results_folder(spark, str(root), store)) == expected
+    assert {(r.path, r.det_idx, r.reason) for r in spark.read.parquet(f"{store}/quarantine").where("path IS NOT NULL").collect()} == {
+        ("results/B1/P1/detect/labels.txt", 1, "bad_class")}
+    write({"B1/P1/detect/labels.txt": label * 2})
+    expected[0] = ("P1", "B1", 2, 2, 1, 2, True)
+    assert rows(jobs.import_results_folder(spark, str(root), store)) == expected
+
+
 def test_inbox_folder_to_page_scans(spark):
     root = tempfile.mkdtemp(prefix="archive-")
     os.makedirs(f"{root}/inbox/B01-01/rescan")
-    png = encode_png(np.full((4, 6, 3), 200, np.uint8))
+    png = gray_png(4, 6)
     files = {
         "inbox/B01-01/10AAA-0000001-01.png": png,
         "inbox/B01-01/10AAA-0000002-01.jpg": png,      # PNG bytes under a .jpg name
