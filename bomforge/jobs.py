@@ -56,16 +56,16 @@ def _grid_build(spark: SparkSession, root: str) -> GridBuild:
     return GridBuild(None, None, a.ocr_reads, a.term_map)
 
 
-def _cells(spark: SparkSession, root: str) -> DataFrame:
-    return grid.assemble_cell_text(Archive(spark, root).ocr_reads)
+def _cells(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+    """Current cell texts, optionally of tables with a name prefix; reads of others are left out by the scan."""
+    reads = Archive(spark, root).ocr_reads
+    return grid.assemble_cell_text(reads.where(F.col("cell_path").contains(f"/ocr/{prefix}")) if prefix else reads)
 
 
 def _loaded_grids(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
     """Loaded grids of the tables with reads, optionally of one class by name prefix."""
-    cells = _cells(spark, root)
+    cells = _cells(spark, root, prefix)
     facts = tb.table_facts(cells)
-    if prefix:
-        facts = facts.where(F.col("table_name").startswith(prefix))
     rows = grid.grid_rows(cells, facts, "n_loaded_rows", ("type2_start", "n_loaded_rows"))
     return rows.withColumn("cells", null_token_cells("cells"))
 
@@ -346,9 +346,8 @@ def classify_material(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_support_code(spark: SparkSession, root: str) -> DataFrame:
     """Support code cut from cell (0,0) of every title grid with at least one row."""
-    cells = _cells(spark, root)
-    facts = tb.table_facts(cells).where(
-        F.col("table_name").startswith(TITLE_PREFIX) & (F.col("n_loaded_rows") > 0))
+    cells = _cells(spark, root, TITLE_PREFIX)
+    facts = tb.table_facts(cells).where("n_loaded_rows > 0")
     first = cells.where((F.col("row_idx") == 0) & (F.col("col_idx") == 0)).select(
         *TK, tb.null_tokens("text").alias("cell"))
     t = facts.select(*TK).join(first, TK, "left")
@@ -398,7 +397,7 @@ def _type2_grid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def type2_skip_header(spark: SparkSession, root: str) -> DataFrame:
     """Where each Type 2 list's body starts."""
-    facts = tb.table_facts(_cells(spark, root)).where(F.col("table_name").startswith(TYPE2_PREFIX))
+    facts = tb.table_facts(_cells(spark, root, TYPE2_PREFIX))
     return facts.select(*TK, F.col("type2_start").alias("start_row"),
                         F.coalesce(F.col("type2_start"), F.col("n_loaded_rows")).cast("long")
                         .alias("n_header"))
@@ -493,11 +492,10 @@ def bom_from_cells(spark: SparkSession, root: str) -> DataFrame:
     statuses are stored per batch, and the stored lines are returned."""
     b = _build(spark, root)
     out = work_folder(spark, "bom")
-    batches = b.page_outcomes.select("page_id", "batch")
-    lines = b.bom_lines.join(batches, "page_id", "inner")
+    lines = b.lines_by_batch
     sinks.write_stage(lines, f"{out}/lines")
-    sinks.write_stage(b.page_status.join(batches, "page_id", "inner"), f"{out}/page_status")
-    sinks.write_stage(b.table_status.join(batches, "page_id", "inner"), f"{out}/table_status")
+    sinks.write_stage(b.page_status_by_batch, f"{out}/page_status")
+    sinks.write_stage(b.table_status_by_batch, f"{out}/table_status")
     back = sinks.read_stage(spark, f"{out}/lines", lines.schema)
     return back.select(*[c for c in lines.columns if c != "batch"])
 
@@ -511,8 +509,7 @@ def export_bom(spark: SparkSession, root: str) -> DataFrame:
     """Stamped lines written as headerless CSV per batch and read back."""
     b = _build(spark, root)
     out = work_folder(spark, "export")
-    batches = b.page_outcomes.select("page_id", "batch").distinct()
-    sinks.export_bom(b.bom_lines, batches, out)
+    sinks.export_bom(b.lines_by_batch, out)
     back = sinks.read_exported_bom(spark, out)
     return back.select("page_id", "line_no", *[c for c in config.EXPORT_COLUMNS
                                                if c not in ("page_id", "reserved")])

@@ -258,7 +258,7 @@ class BomBuild:
     @cached_property
     def merged(self) -> DataFrame:
         """Lines of pages whose first Type 1 table is accepted: Type 1, then Type 2."""
-        cols = ["page_id", "det_idx", "layout", "line_no", "src_row", "is_filled", "page_status",
+        cols = ["batch", "page_id", "det_idx", "layout", "line_no", "src_row", "is_filled", "page_status",
                 "support_code", "title_ref", *LINE_COLUMNS]
         one = self.type1_numbered.select(*cols)
         two = self.type2_lines.select(*cols)
@@ -271,27 +271,40 @@ class BomBuild:
 
     @cached_property
     def bom_lines(self) -> DataFrame:
+        return self.lines_by_batch.drop("batch")
+
+    @cached_property
+    def lines_by_batch(self) -> DataFrame:
+        """The finished lines with their page's batch, which they carry all the way from its tables."""
         s = self.stamped
         return s.select(
-            "page_id", F.col("line_no").cast("int").alias("line_no"),
+            "batch", "page_id", F.col("line_no").cast("int").alias("line_no"),
             F.col("layout").cast("int").alias("layout"),
             F.col("src_row").cast("int").alias("src_row"), "is_filled", "support_code",
             "title_ref", F.lit(None).cast("string").alias("reserved"), *LINE_COLUMNS)
 
     @cached_property
     def page_status(self) -> DataFrame:
+        return self.page_status_by_batch.drop("batch")
+
+    @cached_property
+    def page_status_by_batch(self) -> DataFrame:
         """One outcome per listed page with the Type 2 status and the stamped line count."""
         t2 = self.type2_status.select("page_id", "type2_status", "n_items")
         p = (self.page_outcomes.join(t2, "page_id", "left")
              .join(self.type1_counts, "page_id", "left"))
         n = F.coalesce("n_type1", F.lit(0)) + F.coalesce(F.col("n_items").cast("long"), F.lit(0))
         return p.select(
-            "page_id", "status",
+            "batch", "page_id", "status",
             F.coalesce("type2_status", F.lit(config.ABSENT)).alias("type2_status"),
             F.when(F.col("status") == config.OK, n).otherwise(F.lit(0)).cast("long").alias("n_lines"))
 
     @cached_property
     def table_status(self) -> DataFrame:
+        return self.table_status_by_batch.drop("batch")
+
+    @cached_property
+    def table_status_by_batch(self) -> DataFrame:
         """Outcome and line count of every Type 1, Type 2 and title table."""
         t = self.tables
         n1 = self.all_type1_lines.groupBy(*TK).agg(F.count(F.lit(1)).alias("_n1"))
@@ -302,7 +315,7 @@ class BomBuild:
         lines = (F.when(label == config.TYPE1_CLASS, F.coalesce("_n1", F.lit(0)))
                  .when(label == config.TYPE2_CLASS, F.coalesce(F.col("n_items").cast("long"), F.lit(0)))
                  .otherwise(F.lit(0)))
-        return j.select("page_id", "det_idx", "label_name", status.alias("status"),
+        return j.select("batch", "page_id", "det_idx", "label_name", status.alias("status"),
                         F.when(status == config.OK, lines).otherwise(F.lit(0)).cast("long")
                         .alias("n_lines"))
 

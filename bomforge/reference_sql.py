@@ -634,8 +634,8 @@ SELECT page_id, line_no, dense_rank() OVER (ORDER BY page_id) - 1 AS page_rank,
 FROM stamped"""
 
 UPSERTED_LINES = "WITH RECURSIVE " + _BOM + """
-SELECT page_id, line_no, layout, src_row, is_filled, support_code, title_ref, reserved, item_no, name,
-  name_zh, spec, dim3, quantity, material, material_class, unit_weight, total_weight
+SELECT page_id, line_no, layout, src_row, is_filled, support_code, title_ref, CAST(NULL AS VARCHAR) AS reserved,
+  item_no, name, name_zh, spec, dim3, quantity, material, material_class, unit_weight, total_weight
 FROM stamped"""
 
 # Pages are those with detections; whether OCR finished is not consulted.

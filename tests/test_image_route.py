@@ -147,7 +147,7 @@ def test_exported_values_may_hold_a_lone_carriage_return(spark, tmp_path):
     rows = [("P1", k, "a\rb" if k == 0 else "c") for k in range(4)]
     lines = spark.createDataFrame(rows, "page_id string, line_no int, name string")
     lines = lines.select("*", *[F.lit(None).cast("string").alias(c) for c in config.EXPORT_COLUMNS if c not in lines.columns])
-    sinks.export_bom(lines, spark.createDataFrame([("P1", "B1")], "page_id string, batch string"), f"{tmp_path}/out")
+    sinks.export_bom(lines.withColumn("batch", F.lit("B1")), f"{tmp_path}/out")
     back = sinks.read_exported_bom(spark, f"{tmp_path}/out")
     assert sorted((r.line_no, r.name) for r in back.collect()) == [(k, n) for _, k, n in rows]
 

@@ -28,7 +28,7 @@ def test_export_round_trip_keeps_blanks_nulls_and_order(spark, monkeypatch):
     batches = spark.createDataFrame([("10AAA-0000002-01", "B01-01"),
                                      ("10AAA-0000010-01", "B01-01")], "page_id string, batch string")
     out = tempfile.mkdtemp(prefix="export-")
-    sinks.export_bom(lines, batches, out)
+    sinks.export_bom(lines.join(batches, "page_id"), out)
     back = sinks.read_exported_bom(spark, out)
     cols = ["page_id", "line_no", "support_code", "name", "spec", "material", "reserved",
             "unit_weight"]
