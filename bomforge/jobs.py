@@ -479,12 +479,10 @@ def stamp_title_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def order_bom(spark: SparkSession, root: str) -> DataFrame:
     """Line numbers per page and the pages' export order."""
-    s = _build(spark, root).stamped
-    pages = s.select("page_id").distinct()
-    ranked = ds.ordered_rank(pages, ["page_id"], "page_rank")
-    return s.join(ranked, "page_id", "inner").select(
-        "page_id", F.col("line_no").cast("int").alias("line_no"), "page_rank", "layout",
-        "src_row", "item_no")
+    lines = _build(spark, root).stamped.select(
+        "page_id", F.col("line_no").cast("int").alias("line_no"), "layout", "src_row", "item_no")
+    ranked = ds.group_rank(lines, ["page_id", "line_no"], F.col("line_no") == 0, "page_rank")
+    return ranked.select("page_id", "line_no", "page_rank", "layout", "src_row", "item_no")
 
 
 def bom_from_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,25 @@ def ordered_rank(df: DataFrame, order_cols: list[str], out_col: str) -> DataFram
             .drop("_p", "_i", "_i0", "_off"))
 
 
+def group_rank(df: DataFrame, order_cols: list[str], is_first: F.Column, out_col: str) -> DataFrame:
+    """0-based rank of every row's group in the order of ``order_cols`` (unique per row).
+
+    ``is_first`` holds for the first row of each group. A group may span any
+    number of range partitions: a row's rank is the number of groups begun in
+    earlier partitions plus those begun in its own up to the row.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = df.repartitionByRange(*order_cols).withColumn("_p", F.spark_partition_id()).withColumn(
+        "_first", is_first.cast("long")).checkpoint()
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a proven bound, safe to broadcast.
+    begun = staged.groupBy("_p").agg(F.sum("_first").alias("_n")).select(
+        "_p", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    here = Window.partitionBy("_p").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (staged.withColumn("_begun", F.sum("_first").over(here)).join(F.broadcast(begun), "_p", "inner")
+            .withColumn(out_col, F.col("_off") + F.col("_begun") - 1).drop("_p", "_first", "_begun", "_off"))
+
+
 def assign_sample_ids(pairs: DataFrame) -> DataFrame:
     """Dense sample ids from 0, ordered by a hash of the image path, then the path."""
     ranked = global_rank(pairs, F.md5(F.col("image_path")), "image_path", "sample_id")

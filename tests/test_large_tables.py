@@ -7,9 +7,11 @@ import random
 import tempfile
 
 import duckdb
+from pyspark.sql import functions as F
 
 from bomforge import config, jobs
 from bomforge import reference_sql as ref
+from bomforge.operators.dataset import group_rank
 from bomforge.sources.archive import SCHEMAS
 from tests.conftest import detect_files_df, ocr_reads_df, page_dirs_df, reads_of_grid
 from tests.test_reference_sql import canon
@@ -57,3 +59,11 @@ def test_large_tables_match_reference_sql(spark):
         got = canon(job(spark, root).collect())
         want = canon(con.execute(sql).fetchall())
         assert len(got) > 0 and got == want, job.__name__
+
+
+def test_pages_are_ranked_across_range_borders(spark):
+    lines = [(f"{p}", n) for p, count in ((10, 300), (2, 1), (30, 7), (4, 900)) for n in range(count)]
+    rows = spark.createDataFrame(lines, "page_id string, line_no int").repartition(5)
+    found = group_rank(rows, ["page_id", "line_no"], F.col("line_no") == 0, "page_rank").collect()
+    assert sorted((r.page_id, r.line_no) for r in found) == sorted(lines)
+    assert {(r.page_id, r.page_rank) for r in found} == {("10", 0), ("2", 1), ("30", 2), ("4", 3)}
