@@ -6,9 +6,9 @@ dominates, and tried in order of waste. A branch ends when its waste so far
 rules out a packing with fewer sequences than the best one known, which at
 first is best-fit decreasing.
 
-Pieces are dealt at random, but repeatably, into blocks of about
-``BLOCK_PIECES``, and each block is packed by one task. A block wastes less
-than one sequence more than a packing of everything at once would.
+Pieces are dealt by length into blocks of about ``BLOCK_PIECES``, so that each
+block gets its share of every length, and each block is packed by one task.
+Blocks may each need a few sequences more than a packing of everything at once.
 """
 
 from __future__ import annotations
@@ -158,8 +158,11 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     """
     rows = checkpointed(pieces)
     blocks = max(1, -(-rows.count() // BLOCK_PIECES))
-    # The ids follow the stored partitions, so that a task run again deals alike.
-    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
+    # Each stored partition deals its pieces in turn, longest first, from a block of its own. Ties
+    # follow the stored order, so that a task run again deals alike.
+    turn = F.monotonically_increasing_id() + F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(blocks))
+    dealt = rows.sortWithinPartitions(F.desc(length_col), F.monotonically_increasing_id()).withColumn(
+        "_block", F.pmod(turn, F.lit(blocks)))
 
     def place(block: pd.DataFrame) -> pd.DataFrame:
         lengths = block[length_col].to_numpy()

@@ -119,8 +119,8 @@ def write_in_training_order(docs: DataFrame, tokenizer_file: str, folder: str, l
     """Write all documents' ids to shards in ``folder`` and return where each sequence is.
 
     Returns one row for each sequence: place (its number in training order, from
-    0), shard, offset (bytes in the shard), n_tokens (without filling), ids_crc32
-    and documents (the ids of the rows it has tokens of). Token ids are
+    0), shard, offset (bytes in the shard), n_tokens (without filling), ids_crc32,
+    documents (the ids of the rows it has tokens of) and file (that of its shard). Token ids are
     little-endian unsigned numbers of ``id_kind``, filled up with 0; a null text is empty, and its end is still marked. The
     order depends on ``key`` and on how the rows are partitioned. An empty table
     writes nothing.
@@ -165,9 +165,10 @@ def write_in_training_order(docs: DataFrame, tokenizer_file: str, folder: str, l
 
     shards = max(1, -(-count // SHARD_SEQUENCES))
     kind = cut.schema["documents"].dataType.simpleString()
-    return checkpointed(placed.select("place", "shard", "n_tokens", "documents", "ids").repartitionByRange(shards, "shard")
+    return checkpointed(placed.select("place", "shard", "n_tokens", "documents", "ids").repartitionById(shards, "shard")
                         .sortWithinPartitions("place").mapInArrow(
-        write, f"place long, shard int, offset long, n_tokens int, ids_crc32 long, documents {kind}"))
+        write, f"place long, shard int, offset long, n_tokens int, ids_crc32 long, documents {kind}")
+        .withColumn("file", F.format_string("%s/shard-%08d.bin", F.lit(folder), "shard")))
 
 
 def read_from(folder: str, place: int, count: int, length: int = 2048, kind: str = "<u2") -> Iterator[np.ndarray]:

@@ -100,6 +100,16 @@ def test_documents_are_packed_whole(spark, tokenizer_file):
     assert packing.pack_documents(without_rows(spark), tokenizer_file).count() == 0
 
 
+def test_blocks_get_their_share_of_every_length(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 500)
+    lengths = spark.range(0, 4000, numPartitions=4).select("id", F.when(F.rand(3) < 0.5, 1500).otherwise(548).alias("length"))
+    rows = packing.pack(lengths, 2048).collect()
+    assert sorted(r.id for r in rows) == list(range(4000))
+    long = sum(r.length == 1500 for r in rows)
+    fewest = long + max(0, -(-(4000 - 2 * long) // 3))
+    assert len({r.sequence_id for r in rows}) <= fewest + 4 * 8
+
+
 # -- token shards -------------------------------------------------------------
 def test_shards_hold_every_token_once(spark, tokenizer_file, tmp_path):
     texts = made_up_texts()
@@ -111,6 +121,7 @@ def test_shards_hold_every_token_once(spark, tokenizer_file, tmp_path):
         read.update(data[:r.n_tokens].tolist())
     assert read == Counter(i for t in texts for i in np.frombuffer(ids.document((t or "").encode(), 0), "<u4").tolist())
     assert {i for r in found for i in r.documents} == set(range(len(texts)))
+    assert {r.file for r in found} == {f"file://{tmp_path}/out/shard-00000000.bin"}
     later = next(iter(shards.read_from(f"{tmp_path}/out", 7, 1, 64)))
     assert zlib.crc32(later.tobytes()) == next(r.ids_crc32 for r in found if r.place == 7)
     assert shards.write_in_training_order(without_rows(spark), tokenizer_file, f"file://{tmp_path}/none").count() == 0
@@ -453,6 +464,17 @@ def test_vector_links_equal_comparing_all_pairs(spark, monkeypatch):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_near_lists_hold_nearly_all_links():
+    rng = np.random.default_rng(8)
+    old = vectors.unit(rng.normal(size=(20_000, 64)))
+    away = vectors.unit(rng.normal(size=old.shape)) * 0.19
+    new = vectors.unit(old + away)
+    quantiser = vectors.Quantiser.fit(old[:5000], 70)
+    near = quantiser.lists_within(old, 0.2)
+    found = near[np.arange(len(old)), vectors.nearest(new, quantiser.coarse)]
+    assert found.mean() > 0.9995 and near.mean() < 0.2
+
+
 # -- mixing -------------------------------------------------------------------
 def plain_targets(sizes, weights, most):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
