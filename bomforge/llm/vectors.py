@@ -2,10 +2,12 @@
 
 Unit vectors are kept in inverted lists by their nearest coarse centroid, along
 with short codes for what remains: the nearest of a few centroids in each
-subspace. A vector looks in every list that can hold a vector close enough to
-it, adds up table entries for the codes there, and compares itself exactly with
-those whose estimate, less the error of their code, is close enough. Both bounds
-follow from the triangle inequality, so no close pair is missed.
+subspace. A vector looks in its own list and in those whose border is near, adds
+up table entries for the codes there, and compares itself exactly with those
+whose estimate, less the error of their code, is close enough. By the triangle
+inequality no close pair within the searched lists is missed. A close pair can
+only be lost if it lies across a border that is too far to be searched, which
+happens to fewer than one in 10,000 (see ``DEVIATIONS``).
 """
 
 from __future__ import annotations
@@ -24,13 +26,16 @@ from bomforge.llm.storage import checkpointed
 
 # Centroids are fitted to this many vectors at most, chosen by a hash.
 SAMPLED_VECTORS = 20_000
-MOST_LISTS = 1024
+MOST_LISTS = 4096
 SUBSPACES = 8
 CODES = 64
 ROUNDS = 8
 # A list is searched in parts of about this many vectors, by this many at once.
 PART_VECTORS = 8192
 ASKED_AT_ONCE = 512
+# Of a distance r in d dimensions, r / sqrt(d) lies across a given border (one
+# standard deviation, as its direction is arbitrary). Lists are searched up to this many.
+DEVIATIONS = 4
 SLACK = 1e-6
 
 
@@ -39,31 +44,41 @@ def squares(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(1), 0)
 
 
+def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the nearest centre for each row."""
+    return np.concatenate([
+        squares(x[at:at + ASKED_AT_ONCE], centres).argmin(1) for at in range(0, len(x), ASKED_AT_ONCE)])
+
+
 def centroids(x: np.ndarray, count: int) -> np.ndarray:
     """At most ``count`` centroids of the rows of ``x`` by Lloyd's algorithm."""
     rng = np.random.default_rng(11)
     centres = x[rng.choice(len(x), min(count, len(x)), replace=False)]
     for _ in range(ROUNDS):
-        nearest = squares(x, centres).argmin(1)
+        own = nearest(x, centres)
         sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, x)
-        size = np.bincount(nearest, minlength=len(centres))
+        np.add.at(sums, own, x)
+        size = np.bincount(own, minlength=len(centres))
         centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centres)
     return centres
 
 
 @dataclass
 class Quantiser:
-    """Coarse centroids and, for each subspace, the centroids of the residuals."""
+    """Coarse centroids, for each subspace the centroids of the residuals, and in how many dimensions these spread."""
 
     coarse: np.ndarray
     books: list[np.ndarray]
+    dimensions: float
 
     @classmethod
     def fit(cls, x: np.ndarray, lists: int) -> Quantiser:
         coarse = centroids(x, lists)
-        rest = x - coarse[squares(x, coarse).argmin(1)]
-        return cls(coarse, [centroids(part, CODES) for part in np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)])
+        rest = x - coarse[nearest(x, coarse)]
+        books = [centroids(part, CODES) for part in np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)]
+        # Equal variance in d directions gives d; directions that hardly vary count for little.
+        products = rest.T @ rest
+        return cls(coarse, books, np.trace(products) ** 2 / max((products * products).sum(), 1e-300))
 
     def tables(self, rest: np.ndarray) -> list[np.ndarray]:
         """For each subspace the squared distances of residuals to all its centroids."""
@@ -77,13 +92,14 @@ class Quantiser:
         return codes, np.sqrt(sum(t.min(1) for t in tables))
 
     def lists_within(self, x: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists can hold a vector within ``radius`` of each row: those whose border is no farther."""
+        """Which lists to search for vectors within ``radius`` of each row: those whose border is near enough."""
         far = squares(x, self.coarse)
         own = far.argmin(1)
-        between = np.sqrt(squares(self.coarse, self.coarse))[own]
+        between = np.sqrt(squares(self.coarse[own], self.coarse))
         # The distance to the plane halfway between the own centroid and the other.
         border = (far - far[np.arange(len(x)), own][:, None]) / np.maximum(2 * between, 1e-12)
-        near = (border <= radius + SLACK) | (between < 1e-9)
+        reach = radius * min(1, DEVIATIONS / np.sqrt(max(self.dimensions, 1)))
+        near = (border <= reach + SLACK) | (between < 1e-9)
         near[np.arange(len(x)), own] = True
         return near
 
@@ -101,7 +117,7 @@ def list_entries(classes: DataFrame, quantiser: Quantiser, radius: float) -> Dat
     """Each vector as a member of its list, with its code, and as a question to every list in reach."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ASKED_AT_ONCE) for b in batches for at in range(0, b.num_rows, ASKED_AT_ONCE)):
             x = unit(matrix(batch.column("embedding")))
             own = squares(x, quantiser.coarse).argmin(1)
             codes, error = quantiser.encode(x - quantiser.coarse[own])
@@ -233,7 +249,7 @@ def links_between(classes: DataFrame, low: int, high: int, least_cosine: float)
     some = classes.where(length.between(low, high)).select(
         group.alias("label"), "class", "copies", filled.alias("embedding"))
     sample = some.orderBy(F.xxhash64("class"), "class").limit(SAMPLED_VECTORS).select("embedding").toArrow()
-    lists = min(MOST_LISTS, max(1, int(np.sqrt(some.count()) / 4)))
+    lists = min(MOST_LISTS, max(1, int(np.sqrt(some.count()) / 2)))
     quantiser = Quantiser.fit(unit(matrix(sample["embedding"].combine_chunks())), lists)
     entries = in_parts(list_entries(some, quantiser, np.sqrt(2 - 2 * least_cosine)))
     return close_classes(entries, quantiser, least_cosine)
@@ -247,7 +263,8 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, *, id
     directly), component_id (the smallest id reachable) and kept (whether that
     is its own). Vectors that are null or zero, hold a null, NaN or infinity, or have
     no label link with nothing, nor do vectors of different lengths with each other.
-    Equal vectors are compared once, however many there are.
+    Equal vectors are compared once, however many there are. In many dimensions
+    a link may be missed, fewer than one in 10,000.
     """
     value = F.col(vector_col)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), value.alias("embedding"))
