@@ -45,11 +45,12 @@ _CACHE_MODULE = "bomforge_model_cache"
 Decoder = Callable[[bytes], np.ndarray]
 Factory = Callable[[], object]
 
-# Decoded images that a model gets at once; a page at 300 dpi has about 26 MB.
-GROUP_BYTES = 256 << 20
-# Rows that a task returns at once.
+# Decoded images that a model gets at once; a page at 300 dpi has about 26 MB. An
+# executor holds this much for every core.
+GROUP_BYTES = 64 << 20
+# Rows that a task returns at once. While one batch is sent the next is built, each both as rows and as Arrow.
 OUTPUT_ROWS = 256
-OUTPUT_BYTES = 32 << 20
+OUTPUT_BYTES = 4 << 20
 ARROW = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(),
          "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32()),
          "array<array<double>>": pa.list_(pa.list_(pa.float64()))}

@@ -72,6 +72,26 @@ def test_groups_are_bounded_by_decoded_bytes(monkeypatch, most):
     assert max(sizes) <= max(most, 4 * 59 * 3) and (most > 1000 or len(sizes) > 9)
 
 
+def test_a_model_holds_few_large_pages_at_once():
+    held = []
+
+    class Model:
+        def predict(self, images):
+            held.append(sum(i.nbytes for i in images))
+            return [[] for _ in images]
+
+    page = np.zeros((1000, 1000, 3), np.uint8)
+    assert len(list(inf.predictions(Model(), (((k,), page, None) for k in range(60))))) == 60
+    assert sum(held) == 60 * page.nbytes and max(held) <= 64 << 20
+
+
+def test_images_are_returned_in_small_batches():
+    pixels = bytes(1 << 20)
+    batches = list(inf.batches_of((("p", k, pixels) for k in range(30)), "page_id string, det_idx int, pixels binary"))
+    assert [k for b in batches for k in b.column(1).to_pylist()] == list(range(30))
+    assert max(b.nbytes for b in batches) < 5 << 20
+
+
 def test_regions_and_cells_are_cut_from_one_page(spark):
     rng = np.random.default_rng(3)
     page = rng.integers(0, 256, (20, 30, 3), dtype=np.uint8)
