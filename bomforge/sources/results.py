@@ -19,47 +19,71 @@ from pyspark.sql import functions as F
 LABELS = r"^results/[^/]+/[^/]+/detect/labels\.txt$"
 STRUCTURES = r"^results/[^/]+/[^/]+/recognize/[^/]+/recognized\.csv$"
 ORIGINS = r"^results/[^/]+/[^/]+/detect/origin\.(png|jpg)$"
+# Files that a task returns at once.
+BATCH_ROWS = 256
+BATCH_BYTES = 4 << 20
 
 
 def files_below(spark: SparkSession, root: str, below: str, names: str) -> DataFrame:
     """path (relative to ``root``), content, modified_at and size_bytes of the files in a folder tree.
 
-    ``names`` is a glob for file names; files with other names aren't opened.
+    ``names`` is a glob for file names; files with other names aren't opened. Hidden
+    files and those in hidden folders are left out unless they are empty. Only the
+    folders right below ``below`` are listed here; tasks list the rest and open the
+    files, so the driver never holds a list of files.
     """
     root = root.rstrip("/")
-    # Paths come back with their scheme, whether or not the root has one.
-    plain = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", names).load(f"{root}/{below}")
-    path = F.regexp_extract("path", r"(?s)^.*?\Q" + plain + r"/\E(.*)$", 1)
-    found = files.select(path.alias("path"), "content", F.col("modificationTime").alias("modified_at"),
-                         F.col("length").alias("size_bytes"))
-    return found.unionByName(empty_files(spark, root, below, names))
-
-
-def empty_files(spark: SparkSession, root: str, below: str, names: str) -> DataFrame:
-    """The files without content, which Spark's file sources leave out. Each subfolder of ``below`` is listed by a task."""
     local = re.sub("^file:(//)?(?=/)", "", root)
     glob = re.sub(r"\{(.*?)\}", lambda m: f"({m[1].replace(',', '|')})", names.replace(".", r"\.").replace("*", ".*"))
 
-    def listed(path: str, recursive: bool) -> list[pa.fs.FileInfo]:
+    def listed(path: str, recursive: bool) -> tuple[pa.fs.FileSystem, list[tuple[str, pa.fs.FileInfo]]]:
+        """What is in a folder, with paths relative to ``root``."""
         system, top = (pa.fs.LocalFileSystem(), local) if local.startswith("/") else pa.fs.FileSystem.from_uri(root)
-        return system.get_file_info(pa.fs.FileSelector(f"{top}/{path}", recursive=recursive))
+        found = system.get_file_info(pa.fs.FileSelector(f"{top}/{path}", recursive=recursive))
+        return system, [(f.path[len(top) + 1:], f) for f in found]
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def folders_in(path: str) -> list[str]:
+        return [inside for inside, f in listed(path, False)[1] if f.type == pa.fs.FileType.Directory]
+
+    def subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder in batch.column(0).to_pylist():
-                found = [f for f in listed(f"{below}/{folder}", True)
-                         if f.type == pa.fs.FileType.File and not f.size and re.fullmatch(glob, f.base_name)]
-                inside = [f.path[f.path.rindex(f"/{below}/{folder}/") + 1:] for f in found]
+                inner = folders_in(folder)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(inside, pa.string()), pa.array([b""] * len(found), pa.binary()),
-                     pa.array([f.mtime for f in found], pa.timestamp("us", "UTC")), pa.array([0] * len(found), pa.int64())],
-                    names=["path", "content", "modified_at", "size_bytes"])
+                    [pa.array([folder, *inner]), pa.array([False] + [True] * len(inner))], names=["folder", "whole"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = pa.string(), pa.binary(), pa.timestamp("us", "UTC"), pa.int64()
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                              names=["path", "content", "modified_at", "size_bytes"])
 
-    folders = [(f.base_name,) for f in listed(below, False) if f.type == pa.fs.FileType.Directory]
-    return spark.createDataFrame(folders, "folder string").mapInArrow(
-        find, "path string, content binary, modified_at timestamp, size_bytes long")
+        rows, size = [], 0
+        for batch in batches:
+            for folder, whole in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                system, found = listed(folder, whole)
+                for path, f in found:
+                    hidden = re.search(r"/(\.|_[^/=]*(/|$))", path[len(below):])
+                    if f.type != pa.fs.FileType.File or not re.fullmatch(glob, f.base_name) or (f.size and hidden):
+                        continue
+                    content = b""
+                    if f.size:
+                        with system.open_input_stream(f.path) as data:
+                            content = data.read()
+                    rows.append((path, content, f.mtime, f.size))
+                    size += len(content)
+                    if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
+
+    tops = spark.createDataFrame([(f,) for f in folders_in(below)], "folder string").mapInArrow(
+        subfolders, "folder string, whole boolean")
+    # A folder's name says nothing of its files' size, so folders are dealt out evenly rather than by bytes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tops.union(spark.createDataFrame([(below, False)], tops.schema)).repartition(tasks).mapInArrow(
+        read, "path string, content binary, modified_at timestamp, size_bytes long")
 
 
 def text_files(spark: SparkSession, root: str, names: str, pattern: str) -> DataFrame:

@@ -22,8 +22,8 @@ NESTED_SCAN = r"^inbox/([^/]+)/(.+/)?([^/]+)$"
 def read_inbox(spark: SparkSession, root: str) -> DataFrame:
     """List an inbox folder tree as (path, size_bytes, modified_at, content).
 
-    Paths are made relative to ``root``. Spark's binary file source skips
-    names starting with '.' or '_'; such files cannot be scans of a page.
+    Paths are made relative to ``root``. Names starting with '.' or '_' are
+    skipped; such files cannot be scans of a page.
     """
     return files_below(spark, root, "inbox", "*").select("path", "size_bytes", "modified_at", "content")
 

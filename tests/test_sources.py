@@ -1,4 +1,4 @@
-"""Sources: an inbox folder read with Spark's binary file reader, and label-file parsing.
+"""Sources: folders of scans and results, and label-file parsing.
 
 The files and label lines here are made up for the tests.
 """
@@ -43,6 +43,8 @@ def test_results_folder_is_taken_over(spark, tmp_path):
     assert rows(results.label_files(spark, str(root)).select("path", "body")) == rows(listing.select("path", "body"))
     assert rows(det.read_detections(results.label_files(spark, f"file://{root}"))) == rows(det.read_detections(listing))
     assert read_structure_boxes(results.structure_files(spark, str(root))).count() == 4
+    # Tasks list the files; a list that the driver held would show here.
+    assert not results.label_files(spark, str(root)).inputFiles()
     expected = [("P1", "B1", 1, 1, 1, 2, True), ("P2", "B1", 0, 0, 0, 0, False), ("P3", "B2", None, None, 1, 2, False),
                 ("P4", "B2", None, None, 0, 0, True)]
     store = f"{tmp_path}/store"
