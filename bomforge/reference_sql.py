@@ -701,7 +701,7 @@ pages AS (
   SELECT DISTINCT regexp_extract(path, '^inbox/([^/]+)/([^/]+)$', 1) AS batch,
     regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)\.[^.]*$', 1) AS page_id
   FROM page_files
-  WHERE regexp_matches(path, '^inbox/([^/]+)/([^/]+)$')
+  WHERE regexp_matches(path, '^inbox/([^/]+)/[^./][^/]*$')
     AND regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\.([^.]*)$', 1) IN ('png', 'jpg')),
 labelled AS (
   SELECT DISTINCT nullif(regexp_extract(path, '^results/([^/]+)/([^/]+)/', 1), '') AS batch,
