@@ -47,10 +47,12 @@ Factory = Callable[[], object]
 
 # Decoded images that a model gets at once; a page at 300 dpi has about 26 MB. An
 # executor holds this much for every core.
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 32 << 20
 # Rows that a task returns at once. While one batch is sent the next is built, each both as rows and as Arrow.
 OUTPUT_ROWS = 256
 OUTPUT_BYTES = 4 << 20
+# Bytes of scans or crops that a task is handed at once. A worker holds two such batches beside its decoded images.
+INPUT_BYTES = 4 << 20
 ARROW = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(),
          "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32()),
          "array<array<double>>": pa.list_(pa.list_(pa.float64()))}
@@ -150,10 +152,20 @@ def batches_of(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
         yield batch(held)
 
 
+def in_small_batches(images: DataFrame) -> DataFrame:
+    """The same rows; from now on, this session hands Python workers at most ``INPUT_BYTES`` at a time.
+
+    Only a larger row goes alone. Without this, batches grow with the table up to Spark's own, far higher limit.
+    """
+    images.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(INPUT_BYTES))
+    return images
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
+        columns = batch.columns
         for row in range(batch.num_rows):
-            yield tuple(column[row].as_py() for column in batch.columns)
+            yield tuple(column[row].as_py() for column in columns)
 
 
 # -- detection ------------------------------------------------------------------
@@ -183,7 +195,7 @@ def detect_regions(scans: DataFrame, factory: Factory, decode: Decoder,
 
         yield from batches_of(rows(), DETECTIONS)
 
-    return scans.select("page_id", "batch", "content").mapInArrow(run, DETECTIONS, profile=profile)
+    return in_small_batches(scans.select("page_id", "batch", "content")).mapInArrow(run, DETECTIONS, profile=profile)
 
 
 def detections_as_label_files(detections: DataFrame) -> DataFrame:
@@ -269,7 +281,8 @@ def crop_images(scans: DataFrame, regions: DataFrame, cells: DataFrame | None, d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from batches_of((piece for row in rows_of(batches) for piece in pieces(*row)), CROPS)
 
-    return jobs.join(scans.select("page_id", "content"), "page_id", "left").select("page_id", "content", "boxes").mapInArrow(run, CROPS)
+    pages = jobs.join(scans.select("page_id", "content"), "page_id", "left").select("page_id", "content", "boxes")
+    return in_small_batches(pages).mapInArrow(run, CROPS)
 
 
 def pictures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray | None, str | None]]:
@@ -301,8 +314,9 @@ def recognize_structure(region_images: DataFrame, factory: Factory, profile: Res
 
         yield from batches_of(rows(), STRUCTURES)
 
-    return region_images.select(*TK, F.col("width").alias("w"), F.col("height").alias("h"), "label_id", "width", "height",
-                                "pixels", "error").mapInArrow(run, STRUCTURES, profile=profile)
+    images = region_images.select(*TK, F.col("width").alias("w"), F.col("height").alias("h"), "label_id", "width", "height",
+                                  "pixels", "error")
+    return in_small_batches(images).mapInArrow(run, STRUCTURES, profile=profile)
 
 
 def flatten_predictions(predicted: DataFrame, threshold: float = config.STRUCTURE_THRESHOLD) -> DataFrame:
@@ -364,7 +378,7 @@ def recognize_text(cell_images: DataFrame, factory: Factory, profile: ResourcePr
 
         yield from batches_of(rows(), LINES)
 
-    return cell_images.select(*CELL, "width", "height", "pixels", "error").mapInArrow(run, LINES, profile=profile)
+    return in_small_batches(cell_images.select(*CELL, "width", "height", "pixels", "error")).mapInArrow(run, LINES, profile=profile)
 
 
 def lines_as_reads(lines: DataFrame, cells: DataFrame, tables: DataFrame, run_id: int) -> DataFrame:

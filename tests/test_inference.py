@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -92,6 +93,20 @@ def test_images_are_returned_in_small_batches():
     assert max(b.nbytes for b in batches) < 5 << 20
 
 
+def test_scans_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64m")
+    try:
+        scans = spark.range(40, numPartitions=1).select(
+            F.col("id").cast("string").alias("page_id"), F.lit("B1").alias("batch"), F.expr("cast(repeat('x', 1000000) as binary)").alias("content"))
+        held = inf.in_small_batches(scans).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows], "size": [b.nbytes]}) for b in batches), "n long, size long").collect()
+        assert sum(r.n for r in held) == 40 and max(r.size for r in held) < 8 << 20
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_regions_and_cells_are_cut_from_one_page(spark):
     rng = np.random.default_rng(3)
     page = rng.integers(0, 256, (20, 30, 3), dtype=np.uint8)
