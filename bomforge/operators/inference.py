@@ -26,6 +26,7 @@ import sys
 import types
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -236,8 +237,37 @@ def region_of(page: np.ndarray, box: dict) -> np.ndarray:
     return cut(page, x0, y0, x1, y1)
 
 
+@dataclass(frozen=True)
+class UncutImages:
+    """Pages with the boxes to cut from them. A model's tasks cut them, so that only the scans pass through Spark."""
+
+    pages: DataFrame
+    decode: Decoder
+
+
+def pieces(decode: Decoder, page_id: str, data: bytes | None, boxes: list[dict]) -> Iterator[tuple]:
+    """(page_id, det_idx, row_idx, col_idx, label_id), width, height, image and error of every box of a page."""
+    page, error = decoded(decode, data)
+    here, region = None, None
+    for box in boxes:
+        key = page_id, box["det_idx"], box["row_idx"], box["col_idx"], box["label_id"]
+        if page is None or box["region"] is None:
+            yield key, None, None, None, error or "no_region"
+            continue
+        try:
+            # Boxes come by region.
+            if here != box["det_idx"]:
+                here, region = box["det_idx"], region_of(page, box["region"])
+            piece = region if box["row_idx"] is None else cut(region, *(box[c] for c in ("x0", "y0", "x1", "y1")))
+        except Exception as e:
+            yield key, None, None, None, failure("crop_failed", e)
+            continue
+        height, width = piece.shape[:2]
+        yield (key, width, height, piece, None) if piece.size else (key, width, height, None, "empty_box")
+
+
 def crop_images(scans: DataFrame, regions: DataFrame, cells: DataFrame | None, decode: Decoder,
-                size: int = config.ROWS_PER_CHUNK) -> DataFrame:
+                size: int = config.ROWS_PER_CHUNK, uncut: bool = False) -> DataFrame | UncutImages:
     """Cut regions from pages or, if ``cells`` are given, both regions and cells, as raw RGB pixels.
 
     ``scans`` has page_id and content, one row a page; ``regions`` has TK,
@@ -247,6 +277,9 @@ def crop_images(scans: DataFrame, regions: DataFrame, cells: DataFrame | None, d
     Returns one row for each region (row_idx and col_idx NULL) and cell. What
     can't be cut has no pixels but an error. A page is decoded once for all its
     boxes, or once for every ``size`` rows of a very long table.
+
+    Pixels take far more room than scans. With ``uncut``, the model step that gets
+    the result cuts the images where it runs, and none are stored or sent.
     """
     region = F.struct("cx", "cy", "w", "h").alias("region")
     none = F.lit(None).cast("int")
@@ -259,30 +292,13 @@ def crop_images(scans: DataFrame, regions: DataFrame, cells: DataFrame | None, d
     jobs = boxes.groupBy("page_id", "chunk").agg(F.sort_array(F.collect_list(F.struct(
         "det_idx", "row_idx", "col_idx", "label_id", "region", "x0", "y0", "x1", "y1"))).alias("boxes"))
 
-    def pieces(page_id: str, data: bytes | None, boxes: list[dict]) -> Iterator[tuple]:
-        page, error = decoded(decode, data)
-        here, region = None, None
-        for box in boxes:
-            key = page_id, box["det_idx"], box["row_idx"], box["col_idx"], box["label_id"]
-            if page is None or box["region"] is None:
-                yield (*key, None, None, None, error or "no_region")
-                continue
-            try:
-                # Boxes come by region.
-                if here != box["det_idx"]:
-                    here, region = box["det_idx"], region_of(page, box["region"])
-                piece = region if box["row_idx"] is None else cut(region, *(box[c] for c in ("x0", "y0", "x1", "y1")))
-            except Exception as e:
-                yield (*key, None, None, None, failure("crop_failed", e))
-                continue
-            height, width = piece.shape[:2]
-            yield (*key, width, height, piece.tobytes(), None) if piece.size else (*key, width, height, None, "empty_box")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from batches_of((piece for row in rows_of(batches) for piece in pieces(*row)), CROPS)
+        yield from batches_of(
+            ((*key, width, height, None if piece is None else piece.tobytes(), error)
+             for row in rows_of(batches) for key, width, height, piece, error in pieces(decode, *row)), CROPS)
 
-    pages = jobs.join(scans.select("page_id", "content"), "page_id", "left").select("page_id", "content", "boxes")
-    return in_small_batches(pages).mapInArrow(run, CROPS)
+    pages = in_small_batches(jobs.join(scans.select("page_id", "content"), "page_id", "left").select("page_id", "content", "boxes"))
+    return UncutImages(pages, decode) if uncut else pages.mapInArrow(run, CROPS)
 
 
 def pictures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray | None, str | None]]:
@@ -297,13 +313,21 @@ STRUCTURES = ("page_id string, det_idx int, width int, height int, scores array<
               "boxes array<array<double>>, error string")
 
 
-def recognize_structure(region_images: DataFrame, factory: Factory, profile: ResourceProfile | None = None) -> DataFrame:
+def recognize_structure(region_images: DataFrame | UncutImages, factory: Factory, profile: ResourceProfile | None = None) -> DataFrame:
     """The structure model's prediction for every region image, or the region's error."""
     named = named_factory(factory)
+    decode = region_images.decode if isinstance(region_images, UncutImages) else None
+
+    def cut_here(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray | None, str | None]]:
+        for row in rows_of(batches):
+            for (page, det, _, _, label), width, height, piece, error in pieces(decode, *row):
+                yield (page, det, width, height, label), piece, error
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        images = cut_here(batches) if decode else pictures(batches)
+
         def rows() -> Iterator[tuple]:
-            for (*key, _), found, error in predictions(cached_model(named), pictures(batches), hints=True):
+            for (*key, _), found, error in predictions(cached_model(named), images, hints=True):
                 if error is None:
                     try:
                         arrays = ([float(s) for s in found["scores"]], [int(x) for x in found["labels"]],
@@ -314,6 +338,8 @@ def recognize_structure(region_images: DataFrame, factory: Factory, profile: Res
 
         yield from batches_of(rows(), STRUCTURES)
 
+    if decode:
+        return region_images.pages.mapInArrow(run, STRUCTURES, profile=profile)
     images = region_images.select(*TK, F.col("width").alias("w"), F.col("height").alias("h"), "label_id", "width", "height",
                                   "pixels", "error")
     return in_small_batches(images).mapInArrow(run, STRUCTURES, profile=profile)
@@ -356,17 +382,27 @@ LINES = ("page_id string, det_idx int, row_idx int, col_idx int, block_idx int,
          "error string")
 
 
-def recognize_text(cell_images: DataFrame, factory: Factory, profile: ResourceProfile | None = None) -> DataFrame:
+def recognize_text(cell_images: DataFrame | UncutImages, factory: Factory, profile: ResourceProfile | None = None) -> DataFrame:
     """One row per line of text in every cell image, by block and line.
 
     A cell without text gives no row; a cell that could not be cut or read gives
-    one row with its error alone.
+    one row with its error alone. Of uncut images only the cells are read; a region
+    that can't be cut still gives its error, without row_idx.
     """
     named = named_factory(factory)
+    decode = cell_images.decode if isinstance(cell_images, UncutImages) else None
+
+    def cut_here(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray | None, str | None]]:
+        for row in rows_of(batches):
+            for (*key, _), _, _, piece, error in pieces(decode, *row):
+                if key[2] is not None or error is not None:
+                    yield tuple(key), piece, error
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        images = cut_here(batches) if decode else pictures(batches)
+
         def rows() -> Iterator[tuple]:
-            for key, blocks, error in predictions(cached_model(named), pictures(batches)):
+            for key, blocks, error in predictions(cached_model(named), images):
                 lines = []
                 if error is None:
                     try:
@@ -378,6 +414,8 @@ def recognize_text(cell_images: DataFrame, factory: Factory, profile: ResourcePr
 
         yield from batches_of(rows(), LINES)
 
+    if decode:
+        return cell_images.pages.mapInArrow(run, LINES, profile=profile)
     return in_small_batches(cell_images.select(*CELL, "width", "height", "pixels", "error")).mapInArrow(run, LINES, profile=profile)
 
 

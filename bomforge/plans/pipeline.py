@@ -90,11 +90,13 @@ def recognize_pages(page_files: DataFrame, models: Models, run_id: int = 1,
         regions = _bom_regions(regions)
     regions = materialize(regions)
     predicted = materialize(inf.recognize_structure(
-        inf.crop_images(scans, regions, None, models.decode), models.structure, models.profile))
+        inf.crop_images(scans, regions, None, models.decode, uncut=not models.profile), models.structure, models.profile))
     boxes = inf.flatten_predictions(predicted)
     cell_boxes = materialize(geo.build_cell_grid(geo.rank_bands(geo.select_bands(boxes))))
-    images = inf.crop_images(scans, regions, cell_boxes, models.decode).where("row_idx IS NOT NULL")
-    lines = materialize(inf.recognize_text(images, models.reader, models.profile))
+    images = inf.crop_images(scans, regions, cell_boxes, models.decode, uncut=not models.profile)
+    if models.profile:
+        images = images.where("row_idx IS NOT NULL")
+    lines = materialize(inf.recognize_text(images, models.reader, models.profile).where("row_idx IS NOT NULL"))
     tables = regions.select(*TK, "batch", "table_name")
     reads = inf.lines_as_reads(lines, cell_boxes, tables, run_id).union(
         inf.tables_without_cells_as_reads(tables, cell_boxes, predicted.where("error IS NOT NULL"), run_id))

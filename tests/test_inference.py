@@ -132,6 +132,34 @@ def test_regions_and_cells_are_cut_from_one_page(spark):
                       ("p1", 2, None, None): "empty_box", ("p3", 0, None, None): "undecodable: ValueError: not a raw image"}
 
 
+class SizeStructure:
+    """One box whose label is the region's class and whose score is its mean intensity."""
+
+    def predict(self, images, classes):
+        return [{"scores": [im.mean()], "labels": [c], "boxes": [[0.5, 0.5, 1.0, 1.0]]} for im, c in zip(images, classes, strict=True)]
+
+
+def test_models_cut_their_own_images(spark):
+    """The same results as from stored images, but no pixels pass through Spark."""
+    page = np.random.default_rng(5).integers(0, 256, (20, 30, 3), dtype=np.uint8)
+    scans = spark.createDataFrame([("p1", raw_image(page)), ("p3", b"broken")], "page_id string, content binary")
+    regions = spark.createDataFrame([("p1", 0, 1, 0.5, 0.5, 0.5, 0.5), ("p1", 1, 2, 0.0, 0.1, 0.2, 0.2), ("p1", 2, 5, 0.5, 0.5, 0.0, 0.5),
+                                     ("p2", 0, 0, 0.5, 0.5, 0.5, 0.5), ("p3", 0, 0, 0.5, 0.5, 0.5, 0.5)],
+                                    "page_id string, det_idx int, label_id int, cx double, cy double, w double, h double")
+    cells = spark.createDataFrame([("p1", 0, r, c, 7 * c, 2 * r, 7 * c + 7, 2 * r + 3) for r in range(5) for c in range(2)] + [("p3", 0, 0, 0, 0, 0, 1, 1)],
+                                  "page_id string, det_idx int, row_idx int, col_idx int, x0 int, y0 int, x1 int, y1 int")
+
+    def found(uncut):
+        tables = inf.recognize_structure(inf.crop_images(scans, regions, None, decode_raw, uncut=uncut), SizeStructure)
+        images = inf.crop_images(scans, regions, cells, decode_raw, size=2, uncut=uncut)
+        lines = inf.recognize_text(images if uncut else images.where("row_idx IS NOT NULL OR error IS NOT NULL"), MeanReader)
+        if uncut:
+            assert "pixels" not in tables._jdf.queryExecution().toString() + lines._jdf.queryExecution().toString()
+        return sorted(map(str, tables.collect())), sorted(map(str, lines.collect()))
+
+    assert found(uncut=True) == found(uncut=False)
+
+
 def test_cells_are_read_and_stored(spark):
     page = np.zeros((6, 4, 3), np.uint8)
     page[:, 2:] = 255
