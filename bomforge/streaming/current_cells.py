@@ -85,6 +85,12 @@ def cells_as_reads(cells: DataFrame) -> DataFrame:
     return cells.select(*[F.col(f"cur.{c}").alias(c) for c in READ_COLUMNS])
 
 
+def cell_texts(cells: DataFrame) -> DataFrame:
+    """Stored current cells with their texts, as ``grid.assemble_cell_text`` gives them for reads."""
+    current = cells.select(*CELL_KEY, *[f"cur.{c}" for c in ("batch", "table_name", "run_id", "texts", "error")])
+    return grid.cells_from_current(current.withColumn("failed", F.col("texts").isNull()))
+
+
 class CellStore:
     """The merge-on-read store of one streaming maintenance job."""
 
@@ -143,6 +149,18 @@ class CellStore:
                 keyed, ["bucket", *keys.columns], "left_semi")
         return cells.groupBy(*CELL_KEY).agg(F.max("cur").alias("cur"))
 
+    def with_earlier(self, changed: DataFrame, epoch: int, keys: DataFrame) -> DataFrame:
+        """The latest version of every cell of the pages or tables in ``keys``, which hold all cells ``changed`` in ``epoch``.
+
+        In the store's first micro-batch, often a whole archive, those are the changed cells.
+        """
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/cells")
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if [st.getPath().getName() for st in fs.listStatus(p)] == [f"epoch={epoch}"]:
+            return changed
+        return self.latest_cells(keys)
+
     def write_epoch(self, kind: str, df: DataFrame, epoch: int) -> DataFrame:
         """Write ``df`` as the ``kind`` output of one epoch and read it back."""
         path = f"{self.root}/{kind}/epoch={epoch}"
@@ -165,8 +183,7 @@ class CellStore:
 def update_grids(store: CellStore, changed: DataFrame, epoch: int) -> None:
     """Rebuild and store the grids of the tables whose cells changed in this epoch."""
     touched = changed.select(*TK).distinct()
-    cells = grid.cells_from_current(grid.current_reads(cells_as_reads(
-        store.latest_cells(touched))))
+    cells = cell_texts(store.with_earlier(changed, epoch, touched))
     grids = grid.grids_from_cells(cells).select(*TK, "table_name", "row_idx", "cells")
     store.write_epoch("grids", grids, epoch)
     # Last, so that a reader finds the old grids until the new ones are there.

@@ -14,21 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomforge.functions import paths
+from bomforge.operators.grid import assemble_cell_text
 from bomforge.plans.bom import BomBuild
 from bomforge.sources.archive import SCHEMAS
-from bomforge.streaming.current_cells import CellStore, cells_as_reads, run_stream
+from bomforge.streaming.current_cells import CellStore, cell_texts, run_stream
 
 BASELINE_EPOCH = -1
 STATUS_COLUMNS = ("page_id", "status", "type2_status", "n_lines")
 
 
-def _statuses(page_dirs: DataFrame, detect_files: DataFrame, reads: DataFrame,
+def _statuses(page_dirs: DataFrame, detect_files: DataFrame, cells: DataFrame,
               term_map: DataFrame, pages: DataFrame | None) -> DataFrame:
     if pages is not None:
         page_dirs = page_dirs.join(pages, "page_id", "left_semi")
         detect_files = (detect_files.withColumn("page_id", paths.result_page(F.col("path")))
                         .join(pages, "page_id", "left_semi").drop("page_id"))
-    return BomBuild(page_dirs, detect_files, reads, term_map).page_status.select(*STATUS_COLUMNS)
+    return BomBuild(page_dirs, detect_files, None, term_map, cells=cells).page_status.select(*STATUS_COLUMNS)
 
 
 def maintain_page_status(reads: DataFrame, root: str, page_dirs: DataFrame,
@@ -38,14 +39,14 @@ def maintain_page_status(reads: DataFrame, root: str, page_dirs: DataFrame,
     spark = reads.sparkSession
     store = CellStore(spark, root)
     if store.latest_by_epoch("status", ["page_id"], "pages") is None:
-        no_reads = spark.createDataFrame([], SCHEMAS["ocr_reads"])
-        base = store.write_epoch("status", _statuses(page_dirs, detect_files, no_reads, term_map,
+        no_cells = assemble_cell_text(spark.createDataFrame([], SCHEMAS["ocr_reads"]))
+        base = store.write_epoch("status", _statuses(page_dirs, detect_files, no_cells, term_map,
                                                      None), BASELINE_EPOCH)
         store.write_epoch("pages", base.select("page_id"), BASELINE_EPOCH)
 
     def update(changed: DataFrame, epoch: int) -> None:
         pages = changed.select("page_id").distinct()
-        current = cells_as_reads(store.latest_cells(pages))
+        current = cell_texts(store.with_earlier(changed, epoch, pages))
         store.write_epoch("status", _statuses(page_dirs, detect_files, current, term_map, pages),
                           epoch)
         # Last, so that a reader finds the old outcomes until the new ones are there.

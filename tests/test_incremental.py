@@ -96,6 +96,21 @@ def test_stream_grids_survive_restart(spark, archive):
     same(got, want, ["page_id", "det_idx", "table_name", "row_idx", "cells"])
 
 
+def test_the_first_batch_is_not_read_back(spark):
+    """Its cells are all there are; later batches get the latest version of every cell of their pages."""
+    store = current_cells.CellStore(spark, tempfile.mkdtemp(prefix="cells-"))
+
+    def texts(epoch, grid, start):
+        reads = ocr_reads_df(spark, reads_of_grid("P1", "Bracket_Need_Type1-0", grid, start=start))
+        changed = store.write_epoch("cells", current_cells.current_cell_updates(reads), epoch)
+        cells = store.with_earlier(changed, epoch, changed.select("page_id").distinct())
+        assert (cells is changed) == (epoch == 0)
+        return rows_of(current_cells.cell_texts(cells), ["row_idx", "col_idx", "text", "failed"])
+
+    assert texts(0, [["a", None]], T0) == [(0, 0, "a", False), (0, 1, None, True)]
+    assert texts(1, [["b"]], T0 + timedelta(days=1)) == [(0, 0, "b", False), (0, 1, None, True)]
+
+
 def test_stream_page_status_equals_batch(spark, archive):
     folder = tempfile.mkdtemp(prefix="reads-")
     arrive(split_reads(spark, archive, 3, folder), f"{folder}/inbox")
