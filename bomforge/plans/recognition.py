@@ -97,7 +97,7 @@ def resume_recognition(archive: Archive, models: Models, folder: str, run_id: in
         new_pages, PAGE, "left_anti").select(*structured.columns)
     missing = regions.join(structured_tables(before.union(structured)), TABLE, "left_anti")
     predicted = materialize(inf.recognize_structure(
-        inf.crop_images(scans_of(missing), missing, None, models.decode), models.structure, models.profile))
+        inf.crop_images(scans_of(missing), missing, None, models.decode, uncut=not models.profile), models.structure, models.profile))
     structured = own.add("structure_files", inf.structures_as_files(predicted, tables))
     new_tables = structured_tables(structured)
 
@@ -109,10 +109,11 @@ def resume_recognition(archive: Archive, models: Models, folder: str, run_id: in
     known = earlier.select(*TABLE, "row_idx", "col_idx").union(with_tables(read).select(*TABLE, "row_idx", "col_idx")).distinct()
     unread = materialize(cells.join(known, [*TABLE, "row_idx", "col_idx"], "left_anti").select(*TABLE).distinct())
     again = cells.join(unread, TABLE, "left_semi")
-    images = inf.crop_images(scans_of(unread), regions.join(unread, TABLE, "left_semi"), again, models.decode)
+    images = inf.crop_images(scans_of(unread), regions.join(unread, TABLE, "left_semi"), again, models.decode, uncut=not models.profile)
     # A region's own image isn't read, but if there is none, that is the table's error.
-    lines = materialize(inf.recognize_text(
-        images.where("row_idx IS NOT NULL OR error IS NOT NULL"), models.reader, models.profile))
+    if models.profile:
+        images = images.where("row_idx IS NOT NULL OR error IS NOT NULL")
+    lines = materialize(inf.recognize_text(images, models.reader, models.profile))
     failed = materialize(predicted.where("error IS NOT NULL").select(*inf.TK, "error").union(
         lines.where("row_idx IS NULL").select(*inf.TK, "error")))
     readable = again.join(failed, inf.TK, "left_anti")

@@ -75,6 +75,19 @@ def test_a_page_that_cannot_be_decoded_is_listed(spark):
     assert [(r.page_id, r.error) for r in found.page_errors.collect()] == [("P2", "undecodable: ValueError: not a raw image")]
 
 
+def test_no_images_are_stored_between_steps(spark, monkeypatch):
+    made, crop = [], inf.crop_images
+
+    def spy(*args, **kwargs):
+        made.append(crop(*args, **kwargs))
+        return made[-1]
+
+    monkeypatch.setattr(inf, "crop_images", spy)
+    models = pipeline.Models(decode_raw, detector([0]), lambda: Model(ONE_CELL), lambda: Model(lambda image: [[("x", 0.9)]]))
+    assert [list(r.cells) for r in pipeline.recognize_pages(scans(spark, ["P1"]), models).grids.collect()] == [["x"]]
+    assert [type(images) for images in made] == [inf.UncutImages] * 2
+
+
 def ONE_CELL(image):
     return {"scores": [1.0, 1.0], "labels": [1, 2], "boxes": [[0.5, 0.5, 1.0, 1.0]] * 2}
 
