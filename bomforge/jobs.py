write_stage: compute the cells and the rerun's rows once

Symptom: write_stage shuffled 220 MB to store the grids of 723,425 OCR reads (13 MB of Parquet) and scanned the reads six times.
Evidence: the sink computed all its rows a second time to learn which of the named batches had any, and the job assembled the cells again for each use of their batches; each time that shuffled all reads (32 MB).
Fix: the write itself now reports the batches it wrote, and the job stores the assembled cells once and takes grids and batches from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1122 -> 722 s, shuffle 2.54 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.21 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 187 -> 151 MB; at 6 GB of input CPU 5327 -> 2353 s, shuffle 15.73 -> 7.36 GB, spill 0.07 -> 0.00 GB, read 4.46 -> 1.28 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1284 -> 659 s, shuffle 2.54 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.21 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 187 -> 151 MB.

@@ -288,7 +288,8 @@ def write_stage(spark: SparkSession, root: str) -> DataFrame:
     """Store grids by batch, then rerun the even batches on earlier reads only."""
     reads = Archive(spark, root).ocr_reads
     out = work_folder(spark, "stage")
-    cells = grid.assemble_cell_text(reads)
+    # Both runs and the result need the cells or their batches.
+    cells = materialize(grid.assemble_cell_text(reads))
     first = grid.grids_from_cells(cells).select("batch", *TK, "table_name", "row_idx", "cells")
     sinks.write_stage(first, out)
     batches = cells.select("batch").distinct()

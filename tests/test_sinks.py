@@ -6,11 +6,13 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from bomforge import config
+from bomforge import config, jobs
 from bomforge.plans import sinks
+from tests.conftest import T0, ocr_reads_df, reads_of_grid
 
 LINE_SCHEMA = ", ".join(f"{c} string" for c in config.EXPORT_COLUMNS if c != "page_id")
 
@@ -53,6 +55,36 @@ def test_write_stage_replaces_only_the_batches_written(spark):
     assert got == [("B1", "p1", 10), ("B2", "p3", 3)]
 
 
+def test_write_stage_computes_its_rows_once_when_told_which_batches_to_replace(spark):
+    out = tempfile.mkdtemp(prefix="stage-")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batch):
+        seen.add(1)
+        return batch
+
+    rows = spark.createDataFrame([("B1", 1), ("B1", 2), (None, 3)], "batch string, v int").withColumn(
+        "batch", F.udf(counted).asNondeterministic()("batch"))
+    sinks.write_stage(rows, out, ["B1", "B2"])
+    assert seen.value == 3
+    # A rerun without any rows empties what it names and leaves the rest.
+    sinks.write_stage(spark.createDataFrame([], rows.schema), out, ["B1"])
+    assert [r.v for r in sinks.read_stage(spark, out, rows.schema).collect()] == [3]
+
+
+def test_stored_grids_are_counted_without_reading_the_reads_again(spark):
+    root, later = tempfile.mkdtemp(prefix="archive-"), datetime(2026, 7, 1, tzinfo=timezone.utc)
+    reads = [read for batch, page, start in (("B-1", "p1", T0), ("B-2", "p2", T0), ("B-4", "p4", later), ("B-3", "p3", later))
+             for read in reads_of_grid(page, "Bracket_Need_Type1-0", [["a"], ["b"]], batch, start=start)]
+    # A later run read a third row; exact repeats and unnamed cells change nothing.
+    reads += reads_of_grid("p2", "Bracket_Need_Type1-0", [["a"], ["b"], ["c"]], "B-2", 2, later) + reads[:2]
+    reads += [(None, 1, ["x"], [0.9], None, T0)]
+    ocr_reads_df(spark, reads).write.parquet(f"{root}/ocr_reads.parquet")
+    counts = jobs.write_stage(spark, root)
+    assert "ocr_reads" not in counts._jdf.queryExecution().toString()
+    assert {tuple(r) for r in counts.collect()} == {("B-1", 2), ("B-2", 2), ("B-3", 2), ("B-4", 0)}
+
+
 def test_dataset_splits_replace_every_earlier_split(spark):
     out = tempfile.mkdtemp(prefix="splits-")
     schema = "image_path string, label_path string, ext string, split string, split_idx long"
