ocr_review_queue: take doubts and lines from one pass over the reads

Symptom: ocr_review_queue shuffled 120 MB for 723,425 OCR reads (13 MB of Parquet).
Evidence: the current read of each cell was found twice, once for the bill of materials (32 MB shuffled) and once more for the scores (49 MB, with the image path of every cell).
Fix: the cells are assembled once with their scores, and the bill of materials and the doubtful rows both use them; only doubtful reads carry their image path.
Effect: at 1 GB of input CPU 824 -> 543 s, shuffle 1.42 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 218 -> 172 MB; at 6 GB of input CPU 2641 -> 1858 s, shuffle 9.00 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.80 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 751 -> 556 s, shuffle 1.42 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 218 -> 172 MB.

@@ -61,20 +61,21 @@ def current_reads(reads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.col("cur.texts").isNull().alias("failed"), *[F.col(f"cur.{c}").alias(c) for c in carry])
 
 
-def assemble_cell_text(reads: DataFrame) -> DataFrame:
+def assemble_cell_text(reads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One text per cell from its current read, fragments joined with no separator.
 
     An empty fragment list gives ''; a failed current read gives NULL text
-    and keeps its error. Fragments are not trimmed or normalised.
+    and keeps its error. Fragments are not trimmed or normalised. The ``carry``
+    columns are those of the current read.
     """
-    return cells_from_current(current_reads(reads))
+    return cells_from_current(current_reads(reads, carry), carry)
 
 
-def cells_from_current(current: DataFrame) -> DataFrame:
+def cells_from_current(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return current.select(
         "batch", "page_id", "det_idx", "table_name", "row_idx", "col_idx",
         F.when(~F.col("failed"), F.array_join("texts", "")).alias("text"),
-        "run_id", "error", "failed")
+        "run_id", "error", "failed", *carry)
 
 
 def table_extents(cells: DataFrame) -> DataFrame:
